@@ -7,6 +7,7 @@ from edgemeter.functions.lines import (
     file_window_start,
     is_status_class,
     line_status,
+    period_bound,
     pop_of,
     signed_bigint,
     tokens,
@@ -20,6 +21,7 @@ __all__ = [
     "file_window_start",
     "is_status_class",
     "line_status",
+    "period_bound",
     "pop_of",
     "signed_bigint",
     "tokens",

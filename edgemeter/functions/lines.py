@@ -73,7 +73,11 @@ def pop_of(file_name: Column) -> Column:
 def file_window_start(file_name: Column) -> Column:
     """Start of the hour a log file covers, from the yyyymmddhh after 'access_'."""
     stamp = F.regexp_extract(file_name, r"access_([0-9]{10})", 1)
-    return F.when(stamp != "", F.to_timestamp_ntz(stamp, F.lit("yyyyMMddHH")))
+    text = F.concat(
+        F.substring(stamp, 1, 4), F.lit("-"), F.substring(stamp, 5, 2), F.lit("-"),
+        F.substring(stamp, 7, 2), F.lit(" "), F.substring(stamp, 9, 2), F.lit(":00:00"),
+    )
+    return F.when(stamp != "", text.try_cast("timestamp_ntz"))
 
 
 def is_status_class(status: Column, first_digit: str) -> Column:
@@ -109,3 +113,13 @@ def line_status(
         .when(bytes_.isNull(), F.lit(C.BAD_BYTES))
         .otherwise(F.lit(C.OK))
     )
+
+
+def period_bound(text: Column) -> Column:
+    """A period text ``YYYY-MM-DDTHH:MM:SSZ`` as a zone-less timestamp, else null.
+
+    The ``Z`` is a literal letter here, not a zone designator.
+    """
+    shaped = text.rlike(_UNIX_LINES + r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z")
+    wall_clock = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8))
+    return F.when(shaped, wall_clock.try_cast("timestamp_ntz"))
