@@ -64,8 +64,13 @@ def request_count_events(summary: DataFrame, regions: tuple[str, ...] = C.REGION
     return _metric_events(summary, C.METRIC_REQUESTS, "request_count", regions)
 
 
-def usage_events(summary: DataFrame, regions: tuple[str, ...] = C.REGIONS) -> DataFrame:
-    """Both metrics for every summary row and region in a single pass over the summary."""
+def usage_events(
+    summary: DataFrame, regions: tuple[str, ...] = C.REGIONS, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Both metrics for every summary row and region in a single pass over the summary.
+
+    ``carry`` names further summary columns copied onto every event.
+    """
     per_region = F.array(
         *[
             F.struct(
@@ -84,12 +89,16 @@ def usage_events(summary: DataFrame, regions: tuple[str, ...] = C.REGIONS) -> Da
         "domain",
         "project_id",
         F.coalesce(F.col("ssl_type"), F.lit("")).alias("ssl_type"),
+        *carry,
         F.inline(per_region),
-    ).select("metric", "domain", "project_id", "ssl_type", "region", "quantity")
+    ).select("metric", "domain", "project_id", "ssl_type", "region", "quantity", *carry)
 
 
 def event_envelope(
-    events: DataFrame, period: C.BillingPeriod, offer_model: str = C.DEFAULT_OFFER_MODEL
+    events: DataFrame,
+    period: C.BillingPeriod,
+    offer_model: str = C.DEFAULT_OFFER_MODEL,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Stamp the offer model and the period texts, exactly as given, in event order."""
     return events.select(
@@ -102,10 +111,11 @@ def event_envelope(
         "region",
         "ssl_type",
         "quantity",
+        *carry,
     )
 
 
-def event_ids(envelope: DataFrame) -> DataFrame:
+def event_ids(envelope: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Add two fresh random UUIDs to every event row.
 
     ``uuid()`` draws a version-4 UUID per row and per call, so the two columns and
@@ -124,4 +134,5 @@ def event_ids(envelope: DataFrame) -> DataFrame:
         "region",
         "ssl_type",
         "quantity",
+        *carry,
     )

@@ -53,12 +53,17 @@ def zero_region_map(regions: tuple[str, ...] = C.REGIONS) -> Column:
     return region_map([F.lit(0).cast("bigint") for _ in regions], regions)
 
 
-def dense_usage_by_domain(totals: DataFrame, regions: tuple[str, ...] = C.REGIONS) -> DataFrame:
+def dense_usage_by_domain(
+    totals: DataFrame,
+    regions: tuple[str, ...] = C.REGIONS,
+    keys: tuple[str, ...] = ("domain",),
+) -> DataFrame:
     """One row per active domain with bytes and requests for all regions, 0 where unused.
 
-    ``totals`` holds (domain, region, bytes, requests). The reshape is one
-    aggregation with a conditional sum per region, which the planner runs as a
-    partial and final hash aggregate.
+    ``totals`` holds (``keys``, region, bytes, requests); ``keys`` is the domain,
+    optionally with further grouping columns such as a period name. The reshape
+    is one aggregation with a conditional sum per region, which the planner runs
+    as a partial and final hash aggregate.
     """
     sums = []
     for i, region in enumerate(regions):
@@ -67,10 +72,10 @@ def dense_usage_by_domain(totals: DataFrame, regions: tuple[str, ...] = C.REGION
             F.sum(F.when(hit, F.col("bytes"))).alias(f"_b{i}"),
             F.sum(F.when(hit, F.col("requests"))).alias(f"_r{i}"),
         ]
-    wide = totals.groupBy("domain").agg(*sums)
+    wide = totals.groupBy(*keys).agg(*sums)
     zero = F.lit(0).cast("bigint")
     return wide.select(
-        "domain",
+        *keys,
         region_map([F.coalesce(F.col(f"_b{i}"), zero) for i in range(len(regions))], regions).alias(
             "bandwidth"
         ),
@@ -127,20 +132,27 @@ def union_usage(active: DataFrame, idle_rows: DataFrame) -> DataFrame:
 
 
 def all_domain_usage(
-    registry: DataFrame, dense: DataFrame, regions: tuple[str, ...] = C.REGIONS
+    registry: DataFrame,
+    dense: DataFrame,
+    regions: tuple[str, ...] = C.REGIONS,
+    keys: tuple[str, ...] = ("domain",),
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """The usage summary: one row per registry row, idle and duplicate rows included.
 
     Equal to ``union_usage(active_domain_usage, zero_usage_rows(idle_domains))``
-    but planned as a single left join from the registry with zero fill.
+    but planned as a single left join from the registry with zero fill. ``keys``
+    are the join columns and ``carry`` extra registry columns to keep.
     """
-    joined = registry.join(dense, "domain", "left")
+    joined = registry.join(dense, list(keys), "left")
     zero = zero_region_map(regions)
     return joined.select(
+        *[k for k in keys if k != "domain"],
         "domain",
         "account_id",
         "project_id",
         "ssl_type",
+        *carry,
         F.coalesce(F.col("bandwidth"), zero).alias("bandwidth"),
         F.coalesce(F.col("request_count"), zero).alias("request_count"),
     )

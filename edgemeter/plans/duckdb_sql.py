@@ -513,6 +513,55 @@ AUDIT_CANDIDATE_LINES = _with(
     """SELECT domain, file_name, line_no, value FROM ok WHERE domain IN (SELECT domain FROM reg_domains)"""
 )
 
+REGISTRY_LINKED_GROUPS = """WITH RECURSIVE links AS (
+  SELECT DISTINCT a.domain AS x, b.domain AS y FROM domain_registry a
+  JOIN domain_registry b ON a.account_id = b.account_id OR a.project_id = b.project_id
+),
+reach(x, y) AS (SELECT x, y FROM links UNION SELECT r.x, l.y FROM reach r JOIN links l ON l.x = r.y)
+SELECT x AS domain, min(y) AS group_id, count(DISTINCT y) AS group_size FROM reach GROUP BY x"""
+_BACKFILL_CTES = """, p AS (
+  SELECT period_name, start_text, end_text,
+         strptime(start_text, '%Y-%m-%dT%H:%M:%SZ') AS s, strptime(end_text, '%Y-%m-%dT%H:%M:%SZ') AS e
+  FROM billing_periods
+),
+precs AS (
+  SELECT p.period_name,
+         CASE WHEN c.any_time_status = 'ok' THEN c.domain ELSE 'Invalid/Error' END AS domain,
+         CASE WHEN c.any_time_status = 'ok' THEN coalesce(m.region, 'None') ELSE 'None' END AS region,
+         CASE WHEN c.any_time_status = 'ok' THEN c.bytes ELSE 0 END AS bytes
+  FROM classified c JOIN p ON c.ts BETWEEN p.s AND p.e
+  LEFT JOIN cmap m ON m.country_code = c.country_code
+  WHERE c.any_time_status IN ('ok', 'too_few_fields', 'no_domain')
+),
+ptotals AS (
+  SELECT period_name, domain, region, CAST(sum(bytes) AS BIGINT) AS bytes, count(*) AS requests
+  FROM precs GROUP BY ALL
+),
+metrics AS (SELECT * FROM (VALUES ('bandwidthOut'), ('requestCount')) m(metric))"""
+BACKFILL_EVENTS_WITHOUT_IDS = _with(
+    _BACKFILL_CTES
+    + """
+SELECT mm.metric, r.project_id, r.domain, 'CDN' AS offer_model, p.start_text AS period_start,
+       p.end_text AS period_end, g.region, coalesce(r.ssl_type, '') AS ssl_type,
+       CASE WHEN mm.metric = 'bandwidthOut' THEN coalesce(t.bytes, 0) ELSE coalesce(t.requests, 0) END AS quantity,
+       p.period_name
+FROM registry r CROSS JOIN p CROSS JOIN regions g CROSS JOIN metrics mm
+LEFT JOIN ptotals t ON t.period_name = p.period_name AND t.domain = r.domain AND t.region = g.region"""
+)
+BILLING_LEDGER = _with(
+    _BACKFILL_CTES
+    + """,
+tuples AS (
+  SELECT domain, account_id, project_id, coalesce(ssl_type, '') AS ssl_type, count(*) AS registrations
+  FROM domain_registry GROUP BY ALL
+)
+SELECT p.period_name, mm.metric, g.region, r.domain, r.account_id, r.project_id, r.ssl_type,
+       CASE WHEN mm.metric = 'bandwidthOut' THEN coalesce(t.bytes, 0) ELSE coalesce(t.requests, 0) END AS quantity,
+       r.registrations
+FROM tuples r CROSS JOIN p CROSS JOIN regions g CROSS JOIN metrics mm
+LEFT JOIN ptotals t ON t.period_name = p.period_name AND t.domain = r.domain AND t.region = g.region"""
+)
+
 # Statements by the name of the query they describe.
 BY_QUERY: dict[str, str] = {
     "scan_access_logs": SCAN_ACCESS_LOGS,
@@ -552,6 +601,8 @@ BY_QUERY: dict[str, str] = {
     "unmapped_country_codes": UNMAPPED_COUNTRY_CODES,
     "usage_by_country": USAGE_BY_COUNTRY,
     "registry_duplicates": REGISTRY_DUPLICATES,
+    "registry_linked_groups": REGISTRY_LINKED_GROUPS,
+    "billing_ledger_upsert": BILLING_LEDGER,
     "country_map_conflicts": COUNTRY_MAP_CONFLICTS,
     "top_domains_by_bytes": TOP_DOMAINS_BY_BYTES,
     "top_uris_by_domain": TOP_URIS_BY_DOMAIN,

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import pytest
 
-from edgemeter.plans import billing, billing_steps, files, reports, traffic
+from edgemeter.plans import backfill, billing, billing_steps, files, graph, reports, traffic
 from edgemeter.plans.duckdb_sql import BY_QUERY
 
 from .compare import assert_same, duck
 
 PLANS = {}
-for module in (billing_steps, billing, reports, traffic, files):
+for module in (billing_steps, billing, reports, traffic, files, graph, backfill):
     for name in BY_QUERY:
         if hasattr(module, name) and name not in PLANS:
             PLANS[name] = getattr(module, name)
 PLANS["ingest_access_logs"] = billing_steps.ingest_access_logs_written
 
 
+def test_every_statement_has_a_plan():
+    assert sorted(PLANS) == sorted(BY_QUERY)
+
+
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_plan_matches_sql(spark, data_root, name, scale):
