@@ -614,6 +614,7 @@ BY_QUERY: dict[str, str] = {
     "repeated_request_lines": REPEATED_REQUEST_LINES,
     "latency_percentiles_by_pop": LATENCY_PERCENTILES_BY_POP,
     "daily_domain_usage": DAILY_DOMAIN_USAGE,
+    "daily_usage_incremental_merge": DAILY_DOMAIN_USAGE,
     "hourly_region_usage": HOURLY_REGION_USAGE,
     "pop_hourly_usage": POP_HOURLY_USAGE,
     "burstable_95th_percentile": BURSTABLE_95TH_PERCENTILE,

@@ -90,3 +90,30 @@ def test_ledger_rerun_is_idempotent(spark, sf01):
     once = backfill.billing_ledger_upsert(spark, sf01, runs=1)
     twice = backfill.billing_ledger_upsert(spark, sf01, runs=2)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_resumed_run_equals_one_run(spark, sf01):
+    from edgemeter.plans import incremental
+
+    events = incremental.billing_run_resume(spark, sf01, batches_per_start=3)
+    assert_same(_without_ids(events), duck(sf01), EVENT_ENVELOPE, "billing_run_resume")
+    _check_ids(events)
+
+
+def test_redone_batch_does_not_count_twice(spark, sf01, scratch_dir):
+    from edgemeter.plans import incremental
+    from edgemeter.plans.duckdb_sql import DAILY_DOMAIN_USAGE
+
+    tables = Tables(spark, sf01)
+    state = os.path.join(scratch_dir, "daily")
+    assert incremental.merge_daily_usage(spark, tables, state, max_batches=2) is None
+    # Drop the commit of the last batch, as if the job died after writing its version.
+    committed = spark.read.parquet(os.path.join(state, "committed_files"))
+    last = committed.agg(F.max("batch")).collect()[0][0]
+    import shutil
+
+    shutil.rmtree(os.path.join(state, "committed_files", f"batch={last}"))
+    table = None
+    while table is None:
+        table = incremental.merge_daily_usage(spark, tables, state, max_batches=3)
+    assert_same(table.select("domain", "day", "bytes", "requests"), duck(sf01), DAILY_DOMAIN_USAGE, "daily")
