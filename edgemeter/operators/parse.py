@@ -42,18 +42,31 @@ def parse_lines(lines: DataFrame, domain_pattern: str = C.DEFAULT_DOMAIN_PATTERN
     """Add every parsed attribute of a line: its fields, time, bytes and domain.
 
     Adds ``n_fields``, the twelve named fields (null when absent), ``ts``,
-    ``bytes`` and ``domain``. Unused columns are pruned by the optimizer, so plans
-    pay only for what they select.
+    ``bytes`` and ``domain``, each computed once per line (see ``evaluated_once``).
     """
     toks = LF.tokens("value")
     named = [LF.field(toks, i + 1).alias(name) for i, name in enumerate(FIELD_NAMES)]
     with_fields = lines.select("*", F.size(toks).alias("n_fields"), *named)
-    return with_fields.select(
+    parsed = with_fields.select(
         "*",
         F.when(F.col("n_fields") >= 2, LF.event_time(F.col("log_date"), F.col("log_time"))).alias("ts"),
         LF.signed_bigint(F.col("bytes_raw")).alias("bytes"),
         F.when(F.col("n_fields") >= 5, LF.domain_of(F.col("uri"), domain_pattern)).alias("domain"),
     )
+    return evaluated_once(parsed)
+
+
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-row-per-row ``Generate`` so later filters see plain columns.
+
+    Catalyst pushes a filter below the projection that computes its columns by
+    substituting their expressions; a filter on the line status would then redo
+    the whole parse (splits and regular expressions) per row, outside common
+    subexpression elimination. Filters on a generator's output cannot move below
+    it, so the parse runs once per row and filters test ready values. The
+    generator stays inside the same code-generated stage.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def with_line_status(

@@ -215,15 +215,17 @@ def fatal_line_counts(
 def billing_run_strict(
     spark: SparkSession, tables_dir: str, period: C.BillingPeriod = C.DEFAULT_PERIOD
 ) -> DataFrame:
-    """Run the period strictly and return the fatal line counts that stopped it.
+    """Validate the period in strict mode and return the fatal line counts found.
 
-    With fatal lines the run aborts before writing; without them it bills as
-    usual. Either way the returned frame lists one row per fatal status found.
+    The fatal lines are counted first, in one pass; if there are any the run stops
+    there and writes nothing. Otherwise it bills the period as usual, writing to a
+    fresh folder under the shared checkpoint folder, and the result is empty.
     """
     t = Tables(spark, tables_dir)
+    counts = fatal_line_counts(t.log_lines, period)
+    found = counts.collect()
+    if found:
+        return spark.createDataFrame(found, counts.schema)
     paths = BillingPaths.under(fresh_dir(spark, "billing-strict"))
-    try:
-        run_billing(t.log_lines, t.domain_registry, t.country_map, period, paths, on_error="fail")
-    except FatalLinesError:
-        pass
-    return fatal_line_counts(t.log_lines, period)
+    run_billing(t.log_lines, t.domain_registry, t.country_map, period, paths, on_error="fail")
+    return counts
