@@ -309,14 +309,14 @@ def audit_sample_lines(
     seed; the lines with the smallest keys form a uniform sample without
     replacement. The key is a function of the data, so a recomputed task draws
     the same lines, and the two-step ranking keeps a hot domain out of one task.
+    Samples are drawn for every domain and only then matched to the registry.
     """
     t = Tables(spark, tables_dir)
     seed = run_seed() if seed is None else seed
     lines = ok_lines(t, period, "domain", "value")
-    registered = lines.join(D.registered_domains(t.domain_registry), "domain", "left_semi")
-    keyed = registered.withColumn("_key", F.xxhash64("file_name", "line_no", F.lit(seed)))
+    keyed = lines.withColumn("_key", F.xxhash64("file_name", "line_no", F.lit(seed)))
     sample = salted_top_k(keyed, "domain", [F.col("_key").asc()], per_domain, spread_by="_key")
-    return sample.select("domain", "file_name", "line_no", "value")
+    return D.only_registered(sample, t.domain_registry).select("domain", "file_name", "line_no", "value")
 
 
 # -- request mix -------------------------------------------------------------------------

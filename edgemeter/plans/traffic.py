@@ -278,20 +278,22 @@ def client_sessions(
     """Sessions of each client (address plus user agent) on each registered domain.
 
     Uses Spark's ``session_window`` on the zone-less time: each line opens a
-    window of the gap length and overlapping windows merge. Line times are whole seconds, so a window of
+    window of the gap length and overlapping windows merge. Sessions are built
+    for every domain and then kept for registered domains. Line times are whole seconds, so a window of
     ``gap + 1`` seconds merges lines exactly when they are at most ``gap`` apart.
     """
     t = Tables(spark, tables_dir)
     lines = ok_lines(t, period, "domain", "client_ip", "user_agent", "ts", "bytes")
-    registered = lines.join(D.registered_domains(t.domain_registry), "domain", "left_semi")
     window = F.session_window(F.col("ts"), f"{gap_seconds + 1} seconds")
-    sessions = registered.groupBy("domain", "client_ip", "user_agent", window).agg(
+    sessions = lines.groupBy("domain", "client_ip", "user_agent", window).agg(
         F.min("ts").alias("session_start"),
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("requests"),
         F.sum("bytes").alias("bytes"),
     )
-    return sessions.select(
+    # Sessions are keyed by client, which spreads a hot domain over many tasks;
+    # only the far smaller session rows meet the registry.
+    return D.only_registered(sessions, t.domain_registry).select(
         "domain", "client_ip", "user_agent", "session_start", "session_end", "requests", "bytes"
     )
 
