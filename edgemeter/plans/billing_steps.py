@@ -108,18 +108,21 @@ def write_request_table(requests: DataFrame, path: str) -> None:
 
 
 def ingest_access_logs_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the logs into a date-partitioned table and read it back.
+    """Ingest the logs into a date-partitioned request table and read it back.
 
-    Also reports how many lines had unparseable times or byte counts.
+    Next to the table (``<path>_quality``) it stores how many request lines had
+    an unparseable time, byte count or domain, counted on the written table.
     """
     typed = ingest_access_logs(spark, tables_dir)
     path = fresh_dir(spark, "requests")
     write_request_table(typed, path)
-    return spark.read.parquet(path).select(*typed.columns)
+    written = spark.read.parquet(path).select(*typed.columns)
+    unparseable_counts(written).write.parquet(f"{path}_quality")
+    return written
 
 
 def unparseable_counts(requests: DataFrame) -> DataFrame:
-    """Counts of request lines whose time, bytes or domain did not parse."""
+    """Counts of request lines in all and with a time, bytes or domain that did not parse."""
     return requests.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("ts").isNull()).alias("bad_time"),
