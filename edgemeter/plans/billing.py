@@ -32,7 +32,7 @@ from edgemeter.operators.dimensions import country_map_last_wins, project_regist
 from edgemeter.operators.events import event_envelope, event_ids, usage_events
 from edgemeter.operators.parse import classified_lines
 from edgemeter.operators.usage import all_domain_usage, dense_usage_by_domain
-from edgemeter.session import fresh_dir
+from edgemeter.session import cut_lineage, fresh_dir
 from edgemeter.sources.sinks import (
     read_billing_events,
     sink_billing_events,
@@ -137,8 +137,17 @@ def usage_totals_of(outcomes: DataFrame, country_regions: DataFrame) -> DataFram
 def usage_summary_of(
     outcomes: DataFrame, registry: DataFrame, country_regions: DataFrame
 ) -> DataFrame:
-    """One summary row per registry row with its eight-region bytes and requests."""
-    dense = dense_usage_by_domain(usage_totals_of(outcomes, country_regions))
+    """One summary row per registry row with its eight-region bytes and requests.
+
+    The eight-region reshape sums its input, so it takes per-(domain, country)
+    totals with their regions directly, without a per-(domain, region) step.
+    """
+    billed = (
+        outcomes.filter(F.col("line_status").isin(*C.BILLABLE_STATUSES))
+        .groupBy("domain", "country_code")
+        .agg(F.sum("bytes").alias("bytes"), F.sum("lines").alias("requests"))
+    )
+    dense = dense_usage_by_domain(region_lookup(billed, country_regions))
     return all_domain_usage(project_registry(registry), dense)
 
 
@@ -222,10 +231,9 @@ def billing_run_strict(
     fresh folder under the shared checkpoint folder, and the result is empty.
     """
     t = Tables(spark, tables_dir)
-    counts = fatal_line_counts(t.log_lines, period)
-    found = counts.collect()
-    if found:
-        return spark.createDataFrame(found, counts.schema)
+    counts = cut_lineage(fatal_line_counts(t.log_lines, period))
+    if not counts.isEmpty():
+        return counts
     paths = BillingPaths.under(fresh_dir(spark, "billing-strict"))
     run_billing(t.log_lines, t.domain_registry, t.country_map, period, paths, on_error="fail")
     return counts

@@ -17,6 +17,7 @@ from edgemeter.operators.parse import billable_projection, classified_lines
 from edgemeter.operators.usage import long_usage
 from edgemeter.plans.billing import line_outcomes, usage_summary_of
 from edgemeter.plans.common import ok_lines, run_seed, salted_top_k
+from edgemeter.session import cut_lineage
 from edgemeter.sources.tables import Tables, distinct_positions
 
 Period = C.BillingPeriod
@@ -535,10 +536,11 @@ def heavy_hitter_uris_approx(
     Requests are counted per URI with a partial (map-side) aggregation, so each
     task's memory is bounded by spilling rather than by the number of URIs, and
     the threshold is applied to exact counts: every URI at or above the share is
-    listed and none below it. The total is a single number fetched first.
+    listed and none below it. The per-URI counts are checkpointed once; the
+    total is their sum, so the logs are read once.
     """
     t = Tables(spark, tables_dir)
     lines = ok_lines(t, period, "uri")
-    per_uri = lines.groupBy("uri").agg(F.count(F.lit(1)).alias("requests"))
-    total = lines.count()
+    per_uri = cut_lineage(lines.groupBy("uri").agg(F.count(F.lit(1)).alias("requests")))
+    total = per_uri.agg(F.sum("requests")).collect()[0][0] or 0
     return per_uri.filter(F.col("requests") >= F.lit(total * share)).select("uri", "requests")
