@@ -228,3 +228,34 @@ def billing_ledger_upsert(spark: SparkSession, tables_dir: str, runs: int = 2) -
         "quantity",
         "registrations",
     )
+
+
+def period_comparison(
+    spark: SparkSession,
+    tables_dir: str,
+    first: str = "2026-03-w2",
+    second: str = "2026-03-w3",
+) -> DataFrame:
+    """Billed bytes and requests of two listed periods side by side, per registered
+    domain and region with traffic in either, and the change in bytes.
+
+    Both periods are billed in the same single pass over the logs.
+    """
+    t = Tables(spark, tables_dir)
+    chosen = [(name, p) for name, p in load_periods(t.billing_periods) if name in (first, second)]
+    if {name for name, _ in chosen} != {first, second}:
+        raise ValueError(f"billing_periods has no period named {first!r} or {second!r}")
+    totals = period_usage_totals(t.log_lines, t.country_map, chosen)
+    registered = totals.join(t.domain_registry.select("domain").distinct(), "domain", "left_semi")
+    zero = F.lit(0).cast("bigint")
+
+    def pick(name: str, col: str):
+        return F.coalesce(F.sum(F.when(F.col("period_name") == name, F.col(col))), zero)
+
+    wide = registered.groupBy("domain", "region").agg(
+        pick(first, "bytes").alias("first_bytes"),
+        pick(second, "bytes").alias("second_bytes"),
+        pick(first, "requests").alias("first_requests"),
+        pick(second, "requests").alias("second_requests"),
+    )
+    return wide.withColumn("bytes_change", F.col("second_bytes") - F.col("first_bytes"))

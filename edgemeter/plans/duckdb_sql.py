@@ -562,6 +562,26 @@ FROM tuples r CROSS JOIN p CROSS JOIN regions g CROSS JOIN metrics mm
 LEFT JOIN ptotals t ON t.period_name = p.period_name AND t.domain = r.domain AND t.region = g.region"""
 )
 
+REJECTS_BY_FILE_AND_REASON = _with(
+    """SELECT file_name, regexp_extract(file_name, 'edge-([^-]*)', 1) AS pop, line_status AS reason,
+       count(*) AS lines
+FROM classified WHERE line_status IN ('too_few_fields', 'no_domain', 'blank_line', 'bad_timestamp', 'bad_bytes')
+GROUP BY ALL"""
+)
+PERIOD_COMPARISON = _with(
+    _BACKFILL_CTES
+    + """
+SELECT domain, region,
+       CAST(coalesce(sum(bytes) FILTER (WHERE period_name = '2026-03-w2'), 0) AS BIGINT) AS first_bytes,
+       CAST(coalesce(sum(bytes) FILTER (WHERE period_name = '2026-03-w3'), 0) AS BIGINT) AS second_bytes,
+       CAST(coalesce(sum(requests) FILTER (WHERE period_name = '2026-03-w2'), 0) AS BIGINT) AS first_requests,
+       CAST(coalesce(sum(requests) FILTER (WHERE period_name = '2026-03-w3'), 0) AS BIGINT) AS second_requests,
+       CAST(coalesce(sum(bytes) FILTER (WHERE period_name = '2026-03-w3'), 0)
+            - coalesce(sum(bytes) FILTER (WHERE period_name = '2026-03-w2'), 0) AS BIGINT) AS bytes_change
+FROM ptotals WHERE period_name IN ('2026-03-w2', '2026-03-w3') AND domain IN (SELECT domain FROM reg_domains)
+GROUP BY domain, region"""
+)
+
 # Statements by the name of the query they describe.
 BY_QUERY: dict[str, str] = {
     "scan_access_logs": SCAN_ACCESS_LOGS,
@@ -634,4 +654,6 @@ BY_QUERY: dict[str, str] = {
     "files_with_fatal_lines": FILES_WITH_FATAL_LINES,
     "reject_reason_counts": REJECT_REASON_COUNTS,
     "late_usage_adjustments": LATE_USAGE_ADJUSTMENTS,
+    "rejects_by_file_and_reason": REJECTS_BY_FILE_AND_REASON,
+    "period_comparison": PERIOD_COMPARISON,
 }

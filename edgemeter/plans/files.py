@@ -173,3 +173,16 @@ def reject_monitor_counts(lines: DataFrame, period: Period) -> DataFrame:
         F.count(F.lit(1)).alias("lines")
     )
 
+
+
+def rejects_by_file_and_reason(
+    spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
+) -> DataFrame:
+    """Rejected and fatal lines of the period per log file and reason, with the
+    file's edge location: tells edge operations which files to fix or resend."""
+    t = Tables(spark, tables_dir)
+    rejected = classified_lines(t.log_lines, period).filter(F.col("line_status").isin(*C.REJECT_STATUSES))
+    once = distinct_positions(rejected.select("file_name", "line_no", "line_status"))
+    return once.groupBy("file_name", F.col("line_status").alias("reason")).agg(
+        F.count(F.lit(1)).alias("lines")
+    ).select("file_name", pop_of(F.col("file_name")).alias("pop"), "reason", "lines")

@@ -27,3 +27,26 @@ def test_plan_matches_sql(spark, data_root, name, scale):
     tables_dir = f"{data_root}/{scale}"
     df = PLANS[name](spark, tables_dir)
     assert_same(df, duck(tables_dir), BY_QUERY[name], name)
+
+
+TIME_SENSITIVE = [
+    "file_arrival_lag",
+    "late_usage_adjustments",
+    "hourly_region_usage",
+    "weekly_account_growth",
+    "late_lines_by_file",
+    "client_sessions",
+    "boundary_second_lines",
+    "peak_five_minute_bandwidth",
+    "classify_log_lines",
+]
+
+
+@pytest.mark.parametrize("name", TIME_SENSITIVE)
+def test_results_do_not_depend_on_session_time_zone(spark, data_root, name):
+    tables_dir = f"{data_root}/sf0.01"
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(PLANS[name](spark, tables_dir), duck(tables_dir), BY_QUERY[name], name)
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
