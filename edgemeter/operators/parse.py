@@ -65,8 +65,14 @@ def evaluated_once(df: DataFrame) -> DataFrame:
     subexpression elimination. Filters on a generator's output cannot move below
     it, so the parse runs once per row and filters test ready values. The
     generator stays inside the same code-generated stage.
+
+    The line position (``file_name``, ``line_no``) passes beside the generator
+    unchanged, so a log table bucketed by ``file_name`` keeps its partitioning
+    and removing redelivered copies needs no shuffle.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    keys = [c for c in ("file_name", "line_no") if c in df.columns]
+    rest = [c for c in df.columns if c not in keys]
+    return df.select(*keys, F.inline(F.array(F.struct(*[F.col(c) for c in rest]))))
 
 
 def with_line_status(

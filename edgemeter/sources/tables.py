@@ -39,13 +39,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The metering inputs of one folder, read lazily."""
+    """The metering inputs of one folder, read lazily.
+
+    ``log_table`` names a catalog table to read the log lines from instead of
+    ``<root>/log_lines.parquet``, such as one written by ``store_bucketed_log_lines``.
+    """
 
     spark: SparkSession
     root: str
+    log_table: str | None = None
 
     @property
     def log_lines(self) -> DataFrame:
+        if self.log_table is not None:
+            return self.spark.table(self.log_table).select("file_name", "line_no", "value")
         return read_table(self.spark, self.root, "log_lines")
 
     @property
@@ -65,6 +72,28 @@ class Tables:
         return read_table(self.spark, self.root, "billing_periods")
 
 
+def store_bucketed_log_lines(
+    lines: DataFrame, table: str, buckets: int, path: str | None = None
+) -> None:
+    """Store log lines as a catalog table bucketed and sorted by file.
+
+    All copies of a line position then sit in the same bucket, so every later
+    de-duplication by position runs inside the scan's tasks with no shuffle.
+    Pick ``buckets`` so one bucket is a few hundred MB; ``path`` puts the data
+    in shared storage.
+    """
+    writer = (
+        lines.select("file_name", "line_no", "value")
+        .write.bucketBy(buckets, "file_name")
+        .sortBy("file_name", "line_no")
+        .mode("overwrite")
+        .format("parquet")
+    )
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
+
+
 def distinct_positions(lines: DataFrame) -> DataFrame:
     """Collapse rows that share (file_name, line_no): a redelivered file counts once.
 

@@ -52,3 +52,18 @@ def test_status_filter_does_not_repeat_the_parse(spark, sf01):
     filters = [line for line in text.splitlines() if "Filter" in line]
     assert filters, "the status filter is in the plan"
     assert not any("regexp_extract" in f or "split(" in f or "RLIKE" in f for f in filters)
+
+
+def test_bucketed_log_table_removes_the_dedup_shuffle(spark, sf01, scratch_dir):
+    from edgemeter.sources.tables import store_bucketed_log_lines
+
+    plain = Tables(spark, sf01)
+    store_bucketed_log_lines(plain.log_lines, "log_lines_by_file", 4, path=f"{scratch_dir}/bucketed")
+    bucketed = Tables(spark, sf01, log_table="log_lines_by_file")
+    outcomes = line_outcomes(bucketed.log_lines, C.DEFAULT_PERIOD)
+    outcomes.count()
+    text = plan_text(outcomes)
+    # Only the final aggregation by status, domain and country shuffles.
+    assert text.count("Exchange hashpartitioning") == 1
+    expected = sorted(map(tuple, line_outcomes(plain.log_lines, C.DEFAULT_PERIOD).collect()), key=repr)
+    assert sorted(map(tuple, outcomes.collect()), key=repr) == expected
