@@ -115,18 +115,42 @@ def event_envelope(
     )
 
 
-def event_ids(envelope: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Add two fresh random UUIDs to every event row.
+def _hash_uuid(salt: str, columns: list[str]):
+    """A UUID-shaped text from the md5 of a salt and the event's fields."""
+    digest = F.md5(F.concat_ws("\u001f", F.lit(salt), *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]))
+    return F.concat_ws(
+        "-",
+        F.substring(digest, 1, 8),
+        F.substring(digest, 9, 4),
+        F.substring(digest, 13, 4),
+        F.substring(digest, 17, 4),
+        F.substring(digest, 21, 12),
+    )
+
+
+def event_ids(envelope: DataFrame, carry: tuple[str, ...] = (), id_mode: str = "random") -> DataFrame:
+    """Add two identifiers to every event row.
 
-    ``uuid()`` draws a version-4 UUID per row and per call, so the two columns and
-    all rows differ, identical registry rows included. The values change whenever
-    the rows are recomputed; write the result once and read the written copy.
+    ``id_mode="random"`` (the default) draws fresh version-4 UUIDs with
+    ``uuid()``, per row and per call, so the two columns and all rows differ,
+    identical registry rows included. The values change whenever the rows are
+    recomputed; write the result once and read the written copy.
+    ``id_mode="hash"`` derives repeatable UUID-shaped identifiers from the md5 of
+    the event's other fields (with a different salt per column), for comparing
+    runs; identical registry rows then share identifiers.
     """
+    if id_mode == "random":
+        first, second = F.expr("uuid()"), F.expr("uuid()")
+    elif id_mode == "hash":
+        fields = list(ENVELOPE_COLUMNS) + list(carry)
+        first, second = _hash_uuid("event_id", fields), _hash_uuid("secondary_id", fields)
+    else:
+        raise ValueError("id_mode must be 'random' or 'hash'")
     return envelope.select(
         "metric",
-        F.expr("uuid()").alias("event_id"),
+        first.alias("event_id"),
         "project_id",
-        F.expr("uuid()").alias("secondary_id"),
+        second.alias("secondary_id"),
         "domain",
         "offer_model",
         "period_start",

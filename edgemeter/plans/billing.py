@@ -152,10 +152,47 @@ def usage_summary_of(
 
 
 def events_of(
-    summary: DataFrame, period: C.BillingPeriod, offer_model: str = C.DEFAULT_OFFER_MODEL
+    summary: DataFrame,
+    period: C.BillingPeriod,
+    offer_model: str = C.DEFAULT_OFFER_MODEL,
+    id_mode: str = "random",
 ) -> DataFrame:
-    """Sixteen stamped events per summary row, with fresh identifiers."""
-    return event_ids(event_envelope(usage_events(summary), period, offer_model))
+    """Sixteen stamped events per summary row, with identifiers (see ``event_ids``)."""
+    return event_ids(event_envelope(usage_events(summary), period, offer_model), id_mode=id_mode)
+
+
+@dataclass(frozen=True)
+class BillingFrames:
+    """The three relations of a billing run, as lazy DataFrames."""
+
+    summary: DataFrame
+    events: DataFrame
+    rejects: DataFrame
+    fatal_counts: DataFrame
+
+
+def billing_frames(
+    lines: DataFrame,
+    registry: DataFrame,
+    country_map: DataFrame,
+    period: C.BillingPeriod,
+    domain_pattern: str = C.DEFAULT_DOMAIN_PATTERN,
+    offer_model: str = C.DEFAULT_OFFER_MODEL,
+    id_mode: str = "random",
+) -> BillingFrames:
+    """Plan a billing run without writing: summary, events, rejects and fatal counts.
+
+    All four share one line-outcome plan; persist it (or use ``run_billing``)
+    when more than one of them is computed.
+    """
+    outcomes = line_outcomes(lines, period, domain_pattern)
+    summary = usage_summary_of(outcomes, registry, country_map_last_wins(country_map))
+    return BillingFrames(
+        summary=summary,
+        events=events_of(summary, period, offer_model, id_mode),
+        rejects=rejects_of(outcomes),
+        fatal_counts=fatal_counts_of(outcomes),
+    )
 
 
 def run_billing(

@@ -117,3 +117,16 @@ def test_redone_batch_does_not_count_twice(spark, sf01, scratch_dir):
     while table is None:
         table = incremental.merge_daily_usage(spark, tables, state, max_batches=3)
     assert_same(table.select("domain", "day", "bytes", "requests"), duck(sf01), DAILY_DOMAIN_USAGE, "daily")
+
+
+def test_hash_ids_are_repeatable_and_frames_match_the_run(spark, sf01):
+    from edgemeter.plans.billing import billing_frames
+
+    t = Tables(spark, sf01)
+    frames = billing_frames(t.log_lines, t.domain_registry, t.country_map, C.DEFAULT_PERIOD, id_mode="hash")
+    a = sorted(map(tuple, frames.events.collect()))
+    b = sorted(map(tuple, frames.events.collect()))
+    assert a == b
+    assert all(UUID.match(r[1]) and UUID.match(r[3]) for r in a)
+    assert_same(_without_ids(frames.events), duck(sf01), EVENT_ENVELOPE, "billing_frames")
+    assert frames.summary.count() == t.domain_registry.count()
