@@ -130,3 +130,12 @@ def test_hash_ids_are_repeatable_and_frames_match_the_run(spark, sf01):
     assert all(UUID.match(r[1]) and UUID.match(r[3]) for r in a)
     assert_same(_without_ids(frames.events), duck(sf01), EVENT_ENVELOPE, "billing_frames")
     assert frames.summary.count() == t.domain_registry.count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reconciliation_difference_is_zero(spark, data_root, scale):
+    from edgemeter.plans import reports
+
+    rows = reports.period_reconciliation(spark, f"{data_root}/{scale}").collect()
+    assert {r["metric"] for r in rows} == {C.METRIC_BANDWIDTH, C.METRIC_REQUESTS}
+    assert all(r["difference"] == 0 for r in rows)
