@@ -139,3 +139,13 @@ def test_reconciliation_difference_is_zero(spark, data_root, scale):
     rows = reports.period_reconciliation(spark, f"{data_root}/{scale}").collect()
     assert {r["metric"] for r in rows} == {C.METRIC_BANDWIDTH, C.METRIC_REQUESTS}
     assert all(r["difference"] == 0 for r in rows)
+
+
+def test_command_line_bill(spark, sf01, scratch_dir):
+    from edgemeter.__main__ import main
+
+    out = os.path.join(scratch_dir, "cli")
+    args = ["bill", "--tables", sf01, "--start", "2026-03-08T00:00:00Z", "--end", "2026-03-22T00:00:00Z", "--out", out]
+    assert main(args) == 2 and not os.path.exists(out)
+    assert main(args + ["--on-error", "quarantine"]) == 0
+    assert read_billing_events(spark, os.path.join(out, "events")).count() == 16 * Tables(spark, sf01).domain_registry.count()
