@@ -277,22 +277,43 @@ def client_sessions(
 ) -> DataFrame:
     """Sessions of each client (address plus user agent) on each registered domain.
 
-    Uses Spark's ``session_window`` on the zone-less time: each line opens a
-    window of the gap length and overlapping windows merge. Sessions are built
-    for every domain and then kept for registered domains. Line times are whole seconds, so a window of
-    ``gap + 1`` seconds merges lines exactly when they are at most ``gap`` apart.
+    Built in two steps so that one very busy client never lands in a single task:
+
+    1. Local sessions per client and hour of the line time, with Spark's
+       ``session_window`` on the zone-less time (line times are whole seconds,
+       so a window of ``gap + 1`` seconds merges lines at most ``gap`` apart).
+       The hour is part of the grouping key, which spreads a hot client over as
+       many tasks as it has active hours.
+    2. Stitching: per client, local sessions ordered by start join the previous
+       one when they begin at most ``gap`` seconds after it ended. This window
+       sees a handful of rows per active hour, not the client's lines.
+
+    Sessions are built for every domain and then kept for registered domains.
     """
     t = Tables(spark, tables_dir)
     lines = ok_lines(t, period, "domain", "client_ip", "user_agent", "ts", "bytes")
+    client = ["domain", "client_ip", "user_agent"]
     window = F.session_window(F.col("ts"), f"{gap_seconds + 1} seconds")
-    sessions = lines.groupBy("domain", "client_ip", "user_agent", window).agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
+    local = lines.groupBy(*client, _hour(F.col("ts")).alias("_hour"), window).agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("requests"),
         F.sum("bytes").alias("bytes"),
     )
-    # Sessions are keyed by client, which spreads a hot domain over many tasks;
-    # only the far smaller session rows meet the registry.
+    order = Window.partitionBy(*client).orderBy("first_ts", "last_ts")
+    previous_end = F.max("last_ts").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts_new = (
+        previous_end.isNull() | (seconds_between(previous_end, F.col("first_ts")) > gap_seconds)
+    ).cast("int")
+    numbered = local.withColumn("_new", starts_new).withColumn(
+        "_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    sessions = numbered.groupBy(*client, "_session").agg(
+        F.min("first_ts").alias("session_start"),
+        F.max("last_ts").alias("session_end"),
+        F.sum("requests").alias("requests"),
+        F.sum("bytes").alias("bytes"),
+    )
     return D.only_registered(sessions, t.domain_registry).select(
         "domain", "client_ip", "user_agent", "session_start", "session_end", "requests", "bytes"
     )

@@ -174,3 +174,31 @@ def test_partitioning_does_not_change_totals(spark, sf01):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     b = {tuple(r) for r in billing_steps.bandwidth_by_region(spark, sf01).collect()}
     assert a == b
+
+
+def test_sessions_span_hours_and_split_on_long_gaps(spark, scratch_dir):
+    import datetime as dt
+    import os
+
+    from edgemeter.plans import traffic
+
+    start = dt.datetime(2026, 3, 10, 9, 50, 0)
+    # Made-up client activity: every 20 minutes for five hours (crossing hour
+    # boundaries), then exactly 1800 s later (same session), then 1801 s later.
+    times = [start + dt.timedelta(minutes=20 * i) for i in range(16)]
+    times.append(times[-1] + dt.timedelta(seconds=1800))
+    times.append(times[-1] + dt.timedelta(seconds=1801))
+    values = [line(date=t.strftime("%Y-%m-%d"), time=t.strftime("%H:%M:%S"), bytes_="10") for t in times]
+    lines = spark.createDataFrame(
+        [("edge-x1-0001/access_2026031009.log.gz", i + 1, v) for i, v in enumerate(values)],
+        "file_name string, line_no bigint, value string",
+    )
+    lines.write.parquet(os.path.join(scratch_dir, "log_lines.parquet"))
+    spark.createDataFrame([("a.test", "1", "p", None)], "domain string, account_id string, project_id string, ssl_type string") \
+        .write.parquet(os.path.join(scratch_dir, "domain_registry.parquet"))
+    period = C.BillingPeriod("2026-03-10T00:00:00Z", "2026-03-11T00:00:00Z")
+    got = sorted(
+        (r["session_start"], r["session_end"], r["requests"], r["bytes"])
+        for r in traffic.client_sessions(spark, scratch_dir, period).collect()
+    )
+    assert got == [(times[0], times[16], 17, 170), (times[17], times[17], 1, 10)]
