@@ -280,8 +280,8 @@ def client_sessions(
     Built in two steps so that one very busy client never lands in a single task:
 
     1. Local sessions per client and hour of the line time, with Spark's
-       ``session_window`` on the zone-less time (line times are whole seconds,
-       so a window of ``gap + 1`` seconds merges lines at most ``gap`` apart).
+       ``session_window`` on the zone-less time; a line joins the session when
+       it comes at most ``gap`` seconds after the session's last line.
        The hour is part of the grouping key, which spreads a hot client over as
        many tasks as it has active hours.
     2. Stitching: per client, local sessions ordered by start join the previous
@@ -293,7 +293,7 @@ def client_sessions(
     t = Tables(spark, tables_dir)
     lines = ok_lines(t, period, "domain", "client_ip", "user_agent", "ts", "bytes")
     client = ["domain", "client_ip", "user_agent"]
-    window = F.session_window(F.col("ts"), f"{gap_seconds + 1} seconds")
+    window = F.session_window(F.col("ts"), f"{gap_seconds} seconds")
     local = lines.groupBy(*client, _hour(F.col("ts")).alias("_hour"), window).agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
