@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from edgemeter.plans import reports
 from edgemeter.plans.duckdb_sql import (
     AUDIT_CANDIDATE_LINES,
@@ -56,18 +58,25 @@ def test_approx_latency_quantiles(spark, sf01):
         assert _within_rank(values, r["p99_ms"], 0.99)
 
 
-def test_heavy_hitters(spark, data_root):
+@pytest.mark.parametrize("share", [0.001, 0.0002])
+def test_heavy_hitters(spark, data_root, share):
     tables_dir = f"{data_root}/sf0.01"
     con = duck(tables_dir)
     n = con.execute(f"WITH {LINE_CTES} SELECT count(*) FROM ok").fetchone()[0]
     counts = dict(con.execute(f"WITH {LINE_CTES} SELECT uri, count(*) FROM ok GROUP BY uri").fetchall())
-    must = {u for u, c in counts.items() if c >= 0.001 * n}
-    got = {r["uri"]: r["requests"] for r in reports.heavy_hitter_uris_approx(spark, tables_dir).collect()}
+    must = {u for u, c in counts.items() if c >= share * n}
+    got = {
+        r["uri"]: r["requests"]
+        for r in reports.heavy_hitter_uris_approx(spark, tables_dir, share=share).collect()
+    }
+    if share < 0.001:
+        assert must, "a lower share finds URIs in the test tables"
     assert must <= set(got)
-    assert all(counts[u] >= 0.0005 * n for u in got)
-    assert all(abs(c - counts[u]) <= 0.0005 * n for u, c in got.items())
-    exact = {r[0] for r in con.execute(HEAVY_HITTER_URIS_EXACT).fetchall()}
-    assert exact == must
+    assert all(counts[u] >= share / 2 * n for u in got)
+    assert all(abs(c - counts[u]) <= share / 2 * n for u, c in got.items())
+    if share == 0.001:
+        exact = {r[0] for r in con.execute(HEAVY_HITTER_URIS_EXACT).fetchall()}
+        assert exact == must
 
 
 def test_audit_sample(spark, sf01):

@@ -50,3 +50,12 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root, name):
         assert_same(PLANS[name](spark, tables_dir), duck(tables_dir), BY_QUERY[name], name)
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
+
+
+@pytest.mark.parametrize("name", ["hourly_traffic_anomalies", "client_sessions", "burstable_95th_percentile"])
+def test_sparse_plans_match_sql_at_larger_scale(spark, data_root, name):
+    tables_dir = f"{data_root}/sf0.1"
+    df = PLANS[name](spark, tables_dir)
+    if name == "hourly_traffic_anomalies":
+        assert df.count() > 0, "the larger tables hold flagged hours"
+    assert_same(df, duck(tables_dir), BY_QUERY[name], name)
