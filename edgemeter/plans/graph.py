@@ -8,77 +8,82 @@ keeps the edge count linear in the registry: no pair of domains is ever
 emitted, however many domains share one account.
 
 Components are found by minimum-label propagation: every domain starts with its
-own text as label, and each round every node takes the smallest label among
-itself and its neighbours. After as many rounds as the graph's diameter no label
-changes, and each domain's label is the smallest domain of its component. Each
-round is a join and a combinable ``min`` aggregation; labels are checkpointed
-to the shared folder every round so lineage never grows with the iterations.
+own text as label, and each round every domain takes the smallest label among
+the domains it shares a key with. Once no label changes, each domain's label is
+the smallest domain of its component. Each round is two joins and two
+combinable ``min`` aggregations (a key shared by a third of all domains
+aggregates map-side first); labels are checkpointed to the shared folder every
+few rounds so lineage stays short.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemeter.session import cut_lineage
 from edgemeter.sources.tables import Tables
 
-# Node kinds; a node is (kind, text) so that equal texts of different kinds differ.
-DOMAIN, ACCOUNT, PROJECT = 0, 1, 2
+# Key kinds, so that an account and a project with equal texts stay apart.
+ACCOUNT, PROJECT = 1, 2
 
 
-def registry_edges(registry: DataFrame) -> DataFrame:
-    """Undirected edges (src, dst) between domain nodes and account/project nodes."""
-    domain = F.struct(F.lit(DOMAIN).alias("kind"), F.col("domain").alias("text"))
+def registry_links(registry: DataFrame) -> DataFrame:
+    """Distinct (domain, key) links: each registry row links its domain to its
+    account and to its project."""
     account = F.struct(F.lit(ACCOUNT).alias("kind"), F.col("account_id").alias("text"))
     project = F.struct(F.lit(PROJECT).alias("kind"), F.col("project_id").alias("text"))
-    one_way = registry.select(
-        domain.alias("src"), F.explode(F.array(account, project)).alias("dst")
-    ).filter(F.col("dst.text").isNotNull())
-    both = one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.distinct()
+    links = registry.select("domain", F.explode(F.array(account, project)).alias("key"))
+    return links.filter(F.col("domain").isNotNull() & F.col("key.text").isNotNull()).distinct()
 
 
-def connected_domain_groups(registry: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_domain_groups(
+    registry: DataFrame, max_rounds: int = 10_000, checkpoint_every: int = 4
+) -> DataFrame:
     """(domain, group_id, group_size): each distinct domain with its component.
 
     ``group_id`` is the smallest domain text (binary order) of the component.
-    Raises if the labels have not settled after ``max_rounds`` rounds rather
-    than return a partial grouping.
+    Each round moves labels a full step, domain to key to domain: every key takes
+    the smallest label of its domains, then every domain the smallest label of
+    its keys. Only domains carry labels between rounds. Labels are persisted each
+    round and checkpointed to the shared folder every ``checkpoint_every``
+    rounds, so a lost executor replays at most that many rounds. Raises if the
+    labels have not settled after ``max_rounds`` rounds rather than return a
+    partial grouping.
     """
-    edges = cut_lineage(registry_edges(registry))
-    nodes = edges.select(F.col("src").alias("node")).distinct()
-    labels = cut_lineage(
-        nodes.select(
-            "node",
-            F.when(F.col("node.kind") == DOMAIN, F.col("node.text")).alias("label"),
-        )
-    )
-    for _ in range(max_rounds):
+    links = cut_lineage(registry_links(registry))
+    domains = registry.select("domain").filter(F.col("domain").isNotNull()).distinct()
+    labels = cut_lineage(domains.select("domain", F.col("domain").alias("label")))
+    held = []
+    for round_no in range(1, max_rounds + 1):
+        per_key = links.join(labels, "domain").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = (
-            edges.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
+            links.join(per_key, "key")
+            .groupBy("domain")
+            .agg(F.min("key_label").alias("offer"))
         )
-        updated = labels.join(offered, "node", "left").select(
-            "node",
+        updated = labels.join(offered, "domain", "left").select(
+            "domain",
             F.least(F.col("label"), F.col("offer")).alias("label"),
-            (
-                F.col("offer").isNotNull()
-                & (F.col("label").isNull() | (F.col("offer") < F.col("label")))
-            ).alias("changed"),
+            (F.col("offer") < F.col("label")).alias("changed"),
         )
-        updated = cut_lineage(updated)
-        labels = updated.select("node", "label")
-        if updated.filter("changed").isEmpty():
+        if round_no % checkpoint_every == 0:
+            updated = cut_lineage(updated)
+        else:
+            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(updated)
+        labels = updated.select("domain", "label")
+        settled = updated.filter("changed").isEmpty()
+        if settled:
             break
     else:
         raise RuntimeError(f"registry groups did not settle within {max_rounds} rounds")
-    domains = labels.filter(F.col("node.kind") == DOMAIN).select(
-        F.col("node.text").alias("domain"), F.col("label").alias("group_id")
-    )
-    sizes = domains.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return domains.join(sizes, "group_id").select("domain", "group_id", "group_size")
+    result = cut_lineage(labels.withColumnRenamed("label", "group_id"))
+    for frame in held:
+        frame.unpersist()
+    sizes = result.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return result.join(sizes, "group_id").select("domain", "group_id", "group_size")
 
 
 def registry_linked_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
