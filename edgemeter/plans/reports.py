@@ -113,13 +113,9 @@ def period_reconciliation(
             )
         )
     ).groupBy("metric").agg(F.sum("q").alias("expected"))
-    metrics = spark.createDataFrame(
-        [(C.METRIC_BANDWIDTH,), (C.METRIC_REQUESTS,)], "metric string"
-    )
     zero = F.lit(0).cast("bigint")
     return (
-        metrics.join(billed, "metric", "left")
-        .join(expected, "metric", "left")
+        billed.join(expected, "metric", "full")
         .select(
             "metric",
             F.coalesce("billed", zero).alias("billed"),
