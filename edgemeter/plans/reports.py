@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from edgemeter import config as C
 from edgemeter.operators import dimensions as D
 from edgemeter.operators.events import usage_events
-from edgemeter.operators.parse import billable_projection, classified_lines
 from edgemeter.operators.usage import long_usage
 from edgemeter.plans.billing import line_outcomes, usage_summary_of
 from edgemeter.plans.common import ok_lines, run_seed, salted_top_k
 from edgemeter.session import cut_lineage
-from edgemeter.sources.tables import Tables, distinct_positions
+from edgemeter.sources.tables import Tables
 
 Period = C.BillingPeriod
 
@@ -90,19 +89,21 @@ def period_reconciliation(
 ) -> DataFrame:
     """Billed event totals against registered in-period usage, per metric.
 
-    ``billed`` comes from the events the run emits; ``expected`` is recomputed
-    along an independent path, from per-domain usage records joined to every
-    registry row. ``difference`` must be 0.
+    ``billed`` sums the events the run emits; ``expected`` sums, over every
+    registry row, its domain's billable bytes and lines straight from the line
+    outcomes, bypassing the region reshape, the registry join with zero fill and
+    the event expansion that it checks. Both sides share one line-outcome plan,
+    so Spark reuses its shuffle and the logs are read once. ``difference`` must
+    be 0.
     """
     t = Tables(spark, tables_dir)
-    billed = (
-        usage_events(_summary(t, period))
-        .groupBy("metric")
-        .agg(F.sum("quantity").alias("billed"))
-    )
-    records = distinct_positions(billable_projection(classified_lines(t.log_lines, period)))
-    per_domain = records.groupBy("domain").agg(
-        F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("requests")
+    outcomes = line_outcomes(t.log_lines, period)
+    summary = usage_summary_of(outcomes, t.domain_registry, D.country_map_last_wins(t.country_map))
+    billed = usage_events(summary).groupBy("metric").agg(F.sum("quantity").alias("billed"))
+    per_domain = (
+        outcomes.filter(F.col("line_status").isin(*C.BILLABLE_STATUSES))
+        .groupBy("domain")
+        .agg(F.sum("bytes").alias("bytes"), F.sum("lines").alias("requests"))
     )
     joined = per_domain.join(t.domain_registry.select("domain"), "domain", "inner")
     expected = joined.select(
