@@ -80,9 +80,11 @@ def test_existing_summary_path_fails_before_events(spark, sf01, scratch_dir):
     assert sorted(os.listdir(paths.events)) == events_before
 
 
-def test_backfill_matches_separate_periods(spark, sf01):
-    events = backfill.billing_backfill_periods(spark, sf01)
-    assert_same(_without_ids(events), duck(sf01), BACKFILL_EVENTS_WITHOUT_IDS, "backfill")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_backfill_matches_separate_periods(spark, data_root, scale):
+    tables_dir = f"{data_root}/{scale}"
+    events = backfill.billing_backfill_periods(spark, tables_dir)
+    assert_same(_without_ids(events), duck(tables_dir), BACKFILL_EVENTS_WITHOUT_IDS, "backfill")
     _check_ids(events)
 
 
@@ -92,11 +94,13 @@ def test_ledger_rerun_is_idempotent(spark, sf01):
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
 
 
-def test_resumed_run_equals_one_run(spark, sf01):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_resumed_run_equals_one_run(spark, data_root, scale):
     from edgemeter.plans import incremental
 
-    events = incremental.billing_run_resume(spark, sf01, batches_per_start=3)
-    assert_same(_without_ids(events), duck(sf01), EVENT_ENVELOPE, "billing_run_resume")
+    tables_dir = f"{data_root}/{scale}"
+    events = incremental.billing_run_resume(spark, tables_dir, batches_per_start=3)
+    assert_same(_without_ids(events), duck(tables_dir), EVENT_ENVELOPE, "billing_run_resume")
     _check_ids(events)
 
 
