@@ -3,10 +3,12 @@
     spark-submit --py-files edgemeter.zip edgemeter/__main__.py bill --tables DIR --start 2026-03-08T00:00:00Z \
         --end 2026-03-22T00:00:00Z --out DIR [--on-error quarantine]
     spark-submit --py-files edgemeter.zip edgemeter/__main__.py backfill --tables DIR --out DIR
+    spark-submit --py-files edgemeter.zip edgemeter/__main__.py ingest --tables DIR --out DIR
 
 ``bill`` writes the usage summary, rejects and events under ``--out`` and exits
 with status 2 when a strict run meets fatal lines (nothing is written then).
 ``backfill`` writes the events of every ``billing_periods`` row as Parquet.
+``ingest`` writes the typed request table, partitioned by event date.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import SparkSession
 from edgemeter import BillingPeriod
 from edgemeter.plans.backfill import backfill_events, load_periods
 from edgemeter.plans.billing import BillingPaths, FatalLinesError, run_billing
+from edgemeter.plans.billing_steps import ingest_request_table
 from edgemeter.sources.tables import Tables
 
 
@@ -34,6 +37,9 @@ def main(argv: list[str] | None = None) -> int:
     backfill = sub.add_parser("backfill", help="bill every period of billing_periods")
     backfill.add_argument("--tables", required=True)
     backfill.add_argument("--out", required=True)
+    ingest = sub.add_parser("ingest", help="write the typed request table")
+    ingest.add_argument("--tables", required=True)
+    ingest.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"edgemeter-{args.command}").getOrCreate()
@@ -51,6 +57,9 @@ def main(argv: list[str] | None = None) -> int:
         for reason, lines in sorted(fatal.items()):
             print(f"quarantined {lines} {reason} lines", file=sys.stderr)
         return 0
+    if args.command == "ingest":
+        ingest_request_table(t.log_lines, args.out)
+        return 0
     events = backfill_events(t.log_lines, t.domain_registry, t.country_map, load_periods(t.billing_periods))
     events.write.mode("errorifexists").parquet(args.out)
     return 0

@@ -149,7 +149,7 @@ def backfill_events(
 
 def billing_backfill_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bill every listed period in one run; events are written once and read back."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     periods = load_periods(t.billing_periods)
     events = backfill_events(t.log_lines, t.domain_registry, t.country_map, periods)
     path = fresh_dir(spark, "backfill-events")
@@ -210,7 +210,7 @@ def billing_ledger_upsert(spark: SparkSession, tables_dir: str, runs: int = 2) -
 
     The second run replaces each period's rows, leaving the ledger unchanged.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     periods = load_periods(t.billing_periods)
     ledger_path = fresh_dir(spark, "billing-ledger")
     for _ in range(runs):
@@ -241,7 +241,7 @@ def period_comparison(
 
     Both periods are billed in the same single pass over the logs.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     chosen = [(name, p) for name, p in load_periods(t.billing_periods) if name in (first, second)]
     if {name for name, _ in chosen} != {first, second}:
         raise ValueError(f"billing_periods has no period named {first!r} or {second!r}")

@@ -241,7 +241,7 @@ def billing_run(
 
     Outputs go to a fresh folder under the session's shared checkpoint folder.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     paths = BillingPaths.under(fresh_dir(spark, "billing-run"))
     run_billing(t.log_lines, t.domain_registry, t.country_map, period, paths, on_error="quarantine")
     return read_billing_events(spark, paths.events)
@@ -267,7 +267,7 @@ def billing_run_strict(
     there and writes nothing. Otherwise it bills the period as usual, writing to a
     fresh folder under the shared checkpoint folder, and the result is empty.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     counts = cut_lineage(fatal_line_counts(t.log_lines, period))
     if not counts.isEmpty():
         return counts

@@ -36,17 +36,17 @@ Period = C.BillingPeriod
 
 def scan_access_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered log line once per position; fails when there is none."""
-    return _scan_access_logs(Tables(spark, tables_dir).log_lines)
+    return _scan_access_logs(Tables.of(spark, tables_dir).log_lines)
 
 
 def scan_domain_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The registry as given, duplicates included."""
-    return _scan_domain_registry(Tables(spark, tables_dir).domain_registry)
+    return _scan_domain_registry(Tables.of(spark, tables_dir).domain_registry)
 
 
 def scan_country_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The country map with positions; fails on a region outside the eight."""
-    return _scan_country_map(Tables(spark, tables_dir).country_map)
+    return _scan_country_map(Tables.of(spark, tables_dir).country_map)
 
 
 # -- line-level steps ------------------------------------------------------------------
@@ -54,46 +54,56 @@ def scan_country_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_comment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log lines without '#' headers, wherever the headers sit."""
-    return distinct_positions(P.drop_comment_lines(Tables(spark, tables_dir).log_lines))
+    return distinct_positions(P.drop_comment_lines(Tables.of(spark, tables_dir).log_lines))
 
 
 def parse_log_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field count and fields f1..f12 of each non-header line."""
-    return distinct_positions(P.parse_log_fields(Tables(spark, tables_dir).log_lines))
+    return distinct_positions(P.parse_log_fields(Tables.of(spark, tables_dir).log_lines))
 
 
 def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone-less time of each request line, null when invalid."""
-    return distinct_positions(P.parse_event_time(Tables(spark, tables_dir).log_lines))
+    return distinct_positions(P.parse_event_time(Tables.of(spark, tables_dir).log_lines))
 
 
 def filter_billing_period(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
 ) -> DataFrame:
     """Lines whose valid time lies within the period, bounds included."""
-    return distinct_positions(P.filter_billing_period(Tables(spark, tables_dir).log_lines, period))
+    return distinct_positions(P.filter_billing_period(Tables.of(spark, tables_dir).log_lines, period))
 
 
 def extract_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer domain named by each request URI."""
-    return distinct_positions(P.extract_domain(Tables(spark, tables_dir).log_lines))
+    return distinct_positions(P.extract_domain(Tables.of(spark, tables_dir).log_lines))
 
 
 def parse_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte count of each line with at least seven fields."""
-    return distinct_positions(P.parse_bytes(Tables(spark, tables_dir).log_lines))
+    return distinct_positions(P.parse_bytes(Tables.of(spark, tables_dir).log_lines))
 
 
 def classify_log_lines(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
 ) -> DataFrame:
     """Status of every log line for the period."""
-    return distinct_positions(P.classify_log_lines(Tables(spark, tables_dir).log_lines, period))
+    return distinct_positions(P.classify_log_lines(Tables.of(spark, tables_dir).log_lines, period))
 
 
 def ingest_access_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed request table of every request line, in any period."""
-    return distinct_positions(P.ingest_access_logs(Tables(spark, tables_dir).log_lines))
+    return distinct_positions(P.ingest_access_logs(Tables.of(spark, tables_dir).log_lines))
+
+
+def ingest_request_table(lines: DataFrame, path: str) -> None:
+    """Parse raw log lines once into the typed request table at ``path``.
+
+    One row per line position, partitioned by event date. Reports read it
+    through ``Tables(spark, root, requests=path)`` instead of parsing the raw
+    lines again, with the period's dates pruning partitions at the scan.
+    """
+    write_request_table(distinct_positions(P.ingest_access_logs(lines)), path)
 
 
 def write_request_table(requests: DataFrame, path: str) -> None:
@@ -132,11 +142,11 @@ def unparseable_counts(requests: DataFrame) -> DataFrame:
 
 
 def _classified(spark: SparkSession, tables_dir: str, period: Period) -> DataFrame:
-    return P.classified_lines(Tables(spark, tables_dir).log_lines, period)
+    return P.classified_lines(Tables.of(spark, tables_dir).log_lines, period)
 
 
 def _country_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.country_map_last_wins(Tables(spark, tables_dir).country_map)
+    return D.country_map_last_wins(Tables.of(spark, tables_dir).country_map)
 
 
 def usage_records(
@@ -163,7 +173,7 @@ def region_lookup(
 ) -> DataFrame:
     """Billing region of every in-period line with twelve fields and a valid time."""
     start, end = P.period_bounds(period)
-    parsed = P.parse_lines(Tables(spark, tables_dir).log_lines)
+    parsed = P.parse_lines(Tables.of(spark, tables_dir).log_lines)
     in_period = parsed.filter(
         ~F.col("value").startswith("#")
         & (F.col("n_fields") >= C.LOG_FIELD_COUNT)
@@ -181,19 +191,19 @@ def region_lookup(
 
 def project_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry fields in their billing roles."""
-    return D.project_registry(Tables(spark, tables_dir).domain_registry)
+    return D.project_registry(Tables.of(spark, tables_dir).domain_registry)
 
 
 def country_map_last_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One region per country code, the latest line winning."""
-    return D.country_map_last_wins(Tables(spark, tables_dir).country_map)
+    return D.country_map_last_wins(Tables.of(spark, tables_dir).country_map)
 
 
 # -- usage ---------------------------------------------------------------------------
 
 
 def _outcomes(spark: SparkSession, tables_dir: str, period: Period) -> DataFrame:
-    return line_outcomes(Tables(spark, tables_dir).log_lines, period)
+    return line_outcomes(Tables.of(spark, tables_dir).log_lines, period)
 
 
 def _totals(spark: SparkSession, tables_dir: str, period: Period) -> DataFrame:
@@ -225,7 +235,7 @@ def idle_domains(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
 ) -> DataFrame:
     """Registry rows whose domain had no usage record in the period."""
-    registry = D.project_registry(Tables(spark, tables_dir).domain_registry)
+    registry = D.project_registry(Tables.of(spark, tables_dir).domain_registry)
     return U.idle_domains(registry, _totals(spark, tables_dir, period))
 
 
@@ -233,7 +243,7 @@ def attach_domain_details(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
 ) -> DataFrame:
     """Per-region totals of each registry row with traffic."""
-    registry = D.project_registry(Tables(spark, tables_dir).domain_registry)
+    registry = D.project_registry(Tables.of(spark, tables_dir).domain_registry)
     return U.attach_domain_details(_totals(spark, tables_dir, period), registry)
 
 
@@ -248,7 +258,7 @@ def all_domain_usage(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
 ) -> DataFrame:
     """The usage summary: one row per registry row."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     return usage_summary_of(
         _outcomes(spark, tables_dir, period), t.domain_registry, _country_regions(spark, tables_dir)
     )

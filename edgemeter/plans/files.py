@@ -33,7 +33,7 @@ def file_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     The newest line time is a maximum, which repeated rows cannot change, so the
     lines are not de-duplicated first.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     newest = (
         parse_lines(t.log_lines.select("file_name", "value"))
         .filter((F.col("value") != "") & ~F.col("value").startswith("#"))
@@ -52,7 +52,7 @@ def file_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose time is before the start of the hour their file covers."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     parsed = parse_lines(t.log_lines).filter(
         (F.col("value") != "") & ~F.col("value").startswith("#")
     )
@@ -65,7 +65,7 @@ def late_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files delivered more than once, by the manifest or by repeated line positions."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     per_position = t.log_lines.groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("copies"))
     per_file = per_position.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("copies").alias("_rows")
@@ -84,7 +84,7 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def header_only_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose every line is empty or a '#' header: delivered but without requests."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     header = (F.col("value") == "") | F.col("value").startswith("#")
     per_file = distinct_positions(t.log_lines.select("file_name", "line_no", header.alias("_h")))
     return (
@@ -99,7 +99,7 @@ def files_with_fatal_lines(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
 ) -> DataFrame:
     """Files holding lines that would stop a strict billing run, counted per reason."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     fatal = classified_lines(t.log_lines, period).filter(F.col("line_status").isin(*C.FATAL_STATUSES))
     once = distinct_positions(fatal.select("file_name", "line_no", "line_status"))
     return once.groupBy("file_name").agg(
@@ -113,7 +113,7 @@ def reject_reason_counts(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
 ) -> DataFrame:
     """Lines of the logs per status for the period: the first health check of a run."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     once = distinct_positions(
         classified_lines(t.log_lines, period).select("file_name", "line_no", "line_status")
     )
@@ -132,7 +132,7 @@ def late_usage_adjustments(
     recorded as delivered. Lines are totalled per (file, domain, country) first,
     so the join with the per-file arrivals sees one row per such group.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     outcomes = classified_lines(t.log_lines, period)
     status = F.col("line_status")
     ok = status == C.OK
@@ -180,7 +180,7 @@ def rejects_by_file_and_reason(
 ) -> DataFrame:
     """Rejected and fatal lines of the period per log file and reason, with the
     file's edge location: tells edge operations which files to fix or resend."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     rejected = classified_lines(t.log_lines, period).filter(F.col("line_status").isin(*C.REJECT_STATUSES))
     once = distinct_positions(rejected.select("file_name", "line_no", "line_status"))
     return once.groupBy("file_name", F.col("line_status").alias("reason")).agg(

@@ -88,4 +88,4 @@ def connected_domain_groups(
 
 def registry_linked_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected groups of registry domains linked by shared accounts or projects."""
-    return connected_domain_groups(Tables(spark, tables_dir).domain_registry)
+    return connected_domain_groups(Tables.of(spark, tables_dir).domain_registry)

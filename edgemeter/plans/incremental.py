@@ -193,7 +193,7 @@ def billing_run_resume(
 ) -> DataFrame:
     """Run the period as a job that stops every ``batches_per_start`` batches and is
     restarted until done; returns the final events, read back."""
-    tables = Tables(spark, tables_dir)
+    tables = Tables.of(spark, tables_dir)
     state_dir = fresh_dir(spark, "billing-resume-state")
     output_dir = fresh_dir(spark, "billing-resume-output")
     while not resume_billing(spark, tables, period, state_dir, output_dir, batches_per_start):
@@ -261,7 +261,7 @@ def daily_usage_incremental_merge(
     spark: SparkSession, tables_dir: str, batches_per_start: int = 2
 ) -> DataFrame:
     """Build the daily usage table batch by batch, restarting every few batches."""
-    tables = Tables(spark, tables_dir)
+    tables = Tables.of(spark, tables_dir)
     state_dir = fresh_dir(spark, "daily-usage-state")
     while True:
         table = merge_daily_usage(spark, tables, state_dir, batches_per_start)

@@ -93,7 +93,7 @@ def daily_traffic_forecast(
     Columns: domain, day, forecast_bytes (never below 0), low and high (forecast
     minus and plus two residual standard deviations, low clipped at 0).
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     daily = registered_daily_bytes(t)
     line, seasonal = fit_daily_trend(daily)
     last_day = daily.agg(F.max("day")).collect()[0][0]
@@ -166,7 +166,7 @@ def domain_traffic_clusters(
     requests), main_region (region with most bytes), distance (to the cluster
     centre). Spark ML's k-means runs distributed over the profiles.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     profiles = traffic_profiles(t).withColumn("vector", array_to_vector("features")).cache()
     n = profiles.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="vector", predictionCol="cluster").fit(profiles)
@@ -212,7 +212,7 @@ def learned_traffic_anomalies(
     ``(requests - mean) / max(std, sqrt(mean), 1)`` exceeds ``threshold`` and it
     has at least ``min_requests`` requests.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     lines = ok_lines(t, None, "domain", _hour(F.col("ts")).alias("hour_start"))
     hourly = D.only_registered(
         lines.groupBy("domain", "hour_start").agg(F.count(F.lit(1)).alias("requests")), t.domain_registry

@@ -38,7 +38,7 @@ def account_usage_by_region(
 
     A domain registered twice counts twice, as it is billed twice.
     """
-    rows = long_usage(_summary(Tables(spark, tables_dir), period))
+    rows = long_usage(_summary(Tables.of(spark, tables_dir), period))
     return rows.groupBy("account_id", "region").agg(
         F.sum("bytes").alias("bytes"), F.sum("requests").alias("requests")
     )
@@ -53,7 +53,7 @@ def project_usage_totals(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
 ) -> DataFrame:
     """Billed bytes and requests per project over all regions, and its domain count."""
-    summary = _summary(Tables(spark, tables_dir), period)
+    summary = _summary(Tables.of(spark, tables_dir), period)
     return summary.groupBy("project_id").agg(
         F.sum(_map_total(F.col("bandwidth"))).alias("bytes"),
         F.sum(_map_total(F.col("request_count"))).alias("requests"),
@@ -78,7 +78,7 @@ def usage_rollup_account_region(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
 ) -> DataFrame:
     """Bytes and requests by account and region with account, region and grand totals."""
-    rows = long_usage(_summary(Tables(spark, tables_dir), period))
+    rows = long_usage(_summary(Tables.of(spark, tables_dir), period))
     return rows.cube("account_id", "region").agg(
         F.sum("bytes").alias("bytes"), F.sum("requests").alias("requests")
     )
@@ -96,7 +96,7 @@ def period_reconciliation(
     so Spark reuses its shuffle and the logs are read once. ``difference`` must
     be 0.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     outcomes = line_outcomes(t.log_lines, period)
     summary = usage_summary_of(outcomes, t.domain_registry, D.country_map_last_wins(t.country_map))
     billed = usage_events(summary).groupBy("metric").agg(F.sum("quantity").alias("billed"))
@@ -141,7 +141,7 @@ def unregistered_domain_traffic(
 ) -> DataFrame:
     """Traffic of unregistered domains; ``near_match`` flags registry entries equal up
     to surrounding white space and letter case."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     per_domain = (
         ok_lines(t, period, "domain", "bytes")
         .groupBy("domain")
@@ -162,7 +162,7 @@ def unmapped_country_codes(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
 ) -> DataFrame:
     """Edge country codes of billed traffic that the country map lacks."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     per_code = (
         ok_lines(t, period, "country_code", "bytes")
         .groupBy("country_code")
@@ -176,7 +176,7 @@ def usage_by_country(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
 ) -> DataFrame:
     """Billed bytes and requests per edge country code, with the region it bills to."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     per_code = (
         ok_lines(t, period, "country_code", "bytes")
         .groupBy("country_code")
@@ -192,7 +192,7 @@ def usage_by_country(
 
 def registry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Domains on two or more registry rows; ``identical`` when all rows are equal."""
-    reg = Tables(spark, tables_dir).domain_registry
+    reg = Tables.of(spark, tables_dir).domain_registry
     row = F.struct("domain", "account_id", "ssl_type", "project_id")
     return (
         reg.groupBy("domain")
@@ -208,7 +208,7 @@ def registry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_map_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country codes on more than one map line, and the region that wins."""
-    cm = Tables(spark, tables_dir).country_map
+    cm = Tables.of(spark, tables_dir).country_map
     return (
         cm.groupBy("country_code")
         .agg(
@@ -231,7 +231,7 @@ def top_domains_by_bytes(
     ``orderBy().limit()`` plans a per-partition top-k followed by a merge of at
     most ``k`` rows per partition; the final rank is over those ``k`` rows only.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     per_domain = (
         ok_lines(t, period, "domain", "bytes")
         .groupBy("domain")
@@ -250,7 +250,7 @@ def top_uris_by_domain(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD, k: int = 10
 ) -> DataFrame:
     """The ``k`` most requested URIs of each registered domain."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     per_uri = (
         ok_lines(t, period, "domain", "uri", "bytes")
         .groupBy("domain", "uri")
@@ -278,7 +278,7 @@ def top_referer_hosts_by_domain(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD, k: int = 5
 ) -> DataFrame:
     """The ``k`` referring hosts that send the most requests to each registered domain."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     lines = ok_lines(t, period, "domain", "referer")
     host = referer_host("referer")
     per_host = (
@@ -309,7 +309,7 @@ def audit_sample_lines(
     the same lines, and the two-step ranking keeps a hot domain out of one task.
     Samples are drawn for every domain and only then matched to the registry.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     seed = run_seed() if seed is None else seed
     lines = ok_lines(t, period, "domain", "value")
     keyed = lines.withColumn("_key", F.xxhash64("file_name", "line_no", F.lit(seed)))
@@ -326,7 +326,7 @@ def status_class_mix(
     """Billed requests per registered domain by HTTP status class."""
     from edgemeter.functions import is_status_class
 
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     lines = ok_lines(t, period, "domain", "status")
     classes = [F.count_if(is_status_class(F.col("status"), d)).alias(f"s{d}xx") for d in "2345"]
     per_domain = lines.groupBy("domain").agg(F.count(F.lit(1)).alias("requests"), *classes)
@@ -342,7 +342,7 @@ def bot_traffic_share(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
 ) -> DataFrame:
     """Share of each registered domain's requests and bytes from self-declared robots."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     lines = ok_lines(t, period, "domain", "user_agent", "bytes")
     bot = F.lower(F.col("user_agent")).rlike("bot|crawler|spider")
     per_domain = lines.groupBy("domain").agg(
@@ -363,7 +363,7 @@ def distinct_clients_by_domain(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
 ) -> DataFrame:
     """Exact distinct client addresses and requests per registered domain."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     lines = ok_lines(t, period, "domain", "client_ip")
     per_domain = lines.groupBy("domain").agg(
         F.count_distinct("client_ip").alias("clients"), F.count(F.lit(1)).alias("requests")
@@ -383,7 +383,7 @@ def approx_distinct_clients_by_domain(
     is constant however many clients it has. ``relative_sd=0.01`` keeps estimates
     well inside a 5% error. Requests are counted exactly.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     lines = ok_lines(t, period, "domain", "client_ip")
     per_domain = lines.groupBy("domain").agg(
         F.approx_count_distinct("client_ip", rsd=relative_sd).alias("clients"),
@@ -400,7 +400,7 @@ def response_size_histogram(
     The bucket of a positive size is its bit length minus one, computed exactly on
     64-bit integers rather than through a floating-point logarithm.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     lines = ok_lines(t, period, "bytes")
     bucket = F.when(F.col("bytes") >= 1, F.length(F.bin("bytes")) - 1).otherwise(F.lit(-1))
     return (
@@ -414,7 +414,7 @@ def repeated_request_lines(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
 ) -> DataFrame:
     """Billed lines whose text repeats at another position of the same file."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     lines = ok_lines(t, period, "domain", "value", "bytes")
     copies = lines.groupBy("file_name", "value", "domain", "bytes").agg(
         F.count(F.lit(1)).alias("copies")
@@ -440,7 +440,7 @@ def approx_bytes_quantiles_by_region(
     ``percentile_approx`` keeps a bounded, mergeable summary per group with rank
     error about 1/``accuracy``; requests are counted exactly.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     lines = ok_lines(t, period, "country_code", "bytes")
     with_region = D.region_lookup(lines, D.country_map_last_wins(t.country_map))
     q = F.percentile_approx("bytes", [0.25, 0.5, 0.75], accuracy)
@@ -482,7 +482,7 @@ def latency_percentiles_by_pop(
     """
     from edgemeter.functions import pop_of
 
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     lines = _latency_lines(t, period, "file_name")
     counted = (
         lines.select(pop_of(F.col("file_name")).alias("pop"), "latency_ms")
@@ -511,7 +511,7 @@ def approx_latency_quantiles_by_domain(
     accuracy: int = 10_000,
 ) -> DataFrame:
     """Approximate median and 99th percentile response time per registered domain."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     lines = _latency_lines(t, period, "domain")
     per_domain = lines.groupBy("domain").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -536,7 +536,7 @@ def heavy_hitter_uris_approx(
     listed and none below it. The per-URI counts are checkpointed once; the
     total is their sum, so the logs are read once.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     lines = ok_lines(t, period, "uri")
     per_uri = cut_lineage(lines.groupBy("uri").agg(F.count(F.lit(1)).alias("requests")))
     total = per_uri.agg(F.sum("requests")).collect()[0][0] or 0

@@ -55,7 +55,7 @@ def _registered_daily(t: Tables) -> DataFrame:
 
 def daily_domain_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and requests per registered domain and calendar day, all usable traffic."""
-    return _registered_daily(Tables(spark, tables_dir)).select("domain", "day", "bytes", "requests")
+    return _registered_daily(Tables.of(spark, tables_dir)).select("domain", "day", "bytes", "requests")
 
 
 def hourly_region_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def hourly_region_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Lines are totalled per (country, hour) before the region lookup.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     lines = ok_lines(t, None, "country_code", _hour(F.col("ts")).alias("hour_start"), "bytes")
     per_code = lines.groupBy("country_code", "hour_start").agg(
         F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("requests")
@@ -76,7 +76,7 @@ def hourly_region_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pop_hourly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and requests per edge location (from the file path) and hour."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     lines = ok_lines(
         t, None, pop_of(F.col("file_name")).alias("pop"), _hour(F.col("ts")).alias("hour_start"), "bytes"
     )
@@ -104,7 +104,7 @@ def burstable_95th_percentile(
     (empty buckets are 0), the value at position floor(0.05 N) + 1 is billed.
     Each domain holds at most N bucket sums, a bound set by the period length.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     span = int((period.end - period.start).total_seconds())
     n_buckets = span // FIVE_MINUTES + 1 if span >= 0 else 0
     position = n_buckets // 20 + 1
@@ -131,7 +131,7 @@ def peak_five_minute_bandwidth(
     Ties go to the earliest interval: the maximum of (bytes, -bucket) picks it in a
     single hash aggregation.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     start, _ = period_bounds(period)
     per_bucket = _five_minute_buckets(t, period)
     best = per_bucket.groupBy("domain").agg(
@@ -147,7 +147,7 @@ def peak_five_minute_bandwidth(
 
 def rolling_7day_domain_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing seven-day bytes per registered domain on each day it had traffic."""
-    daily = _registered_daily(Tables(spark, tables_dir))
+    daily = _registered_daily(Tables.of(spark, tables_dir))
     day_no = F.datediff(F.col("day"), F.lit("1970-01-01").cast("date"))
     w = Window.partitionBy("domain").orderBy(day_no).rangeBetween(-6, 0)
     return daily.select(
@@ -174,7 +174,7 @@ def hourly_traffic_anomalies(
     running sums of the count and its square over a range window, so silent
     hours need no rows; variance is formed from exact integer sums.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     lines = ok_lines(t, None, "domain", _hour(F.col("ts")).alias("hour_start"))
     hourly = D.only_registered(
         lines.groupBy("domain", "hour_start").agg(F.count(F.lit(1)).alias("requests")),
@@ -208,7 +208,7 @@ def hourly_traffic_anomalies(
 
 def weekly_account_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Week-over-week change in bytes per account (weeks start on Monday)."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     lines = ok_lines(t, None, "domain", _week_start(F.col("ts")).alias("week_start"), "bytes")
     weekly = lines.groupBy("domain", "week_start").agg(F.sum("bytes").alias("bytes"))
     accounts = t.domain_registry.select("account_id", "domain").distinct()
@@ -240,7 +240,7 @@ def first_seen_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     Minimum, maximum and distinct days cannot change with repeated rows, so this
     report skips the de-duplicating shuffle.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     lines = ok_lines_any_copy(t, None, "domain", "ts")
     per_domain = lines.groupBy("domain").agg(
         F.min("ts").alias("first_seen"),
@@ -252,7 +252,7 @@ def first_seen_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Server-error (5xx) rate per registered domain and day."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     lines = ok_lines(t, None, "domain", F.to_date("ts").alias("day"), "status")
     daily = lines.groupBy("domain", "day").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -290,7 +290,7 @@ def client_sessions(
 
     Sessions are built for every domain and then kept for registered domains.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     lines = ok_lines(t, period, "domain", "client_ip", "user_agent", "ts", "bytes")
     client = ["domain", "client_ip", "user_agent"]
     window = F.session_window(F.col("ts"), f"{gap_seconds} seconds")
@@ -341,7 +341,7 @@ def boundary_second_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     short parameter list, so the boundary set is small and size-checked before it
     is broadcast against the lines.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     periods = t.billing_periods.select(
         "period_name",
         period_bound(F.col("start_text")).alias("start"),

@@ -43,11 +43,21 @@ class Tables:
 
     ``log_table`` names a catalog table to read the log lines from instead of
     ``<root>/log_lines.parquet``, such as one written by ``store_bucketed_log_lines``.
+    ``requests`` is the path of a typed request table written by
+    ``write_request_table``; reports over billable lines then read it, pruned to
+    the period's event dates and to the columns they use, instead of parsing
+    the raw lines again.
     """
 
     spark: SparkSession
     root: str
     log_table: str | None = None
+    requests: str | None = None
+
+    @staticmethod
+    def of(spark: SparkSession, tables: "str | Tables") -> "Tables":
+        """``tables`` itself if it is a ``Tables``, else the tables of that folder."""
+        return tables if isinstance(tables, Tables) else Tables(spark, tables)
 
     @property
     def log_lines(self) -> DataFrame:
