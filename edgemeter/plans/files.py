@@ -83,16 +83,22 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def header_only_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Files whose every line is empty or a '#' header: delivered but without requests."""
+    """Files whose every line is empty or a '#' header: delivered but without requests.
+
+    Whether all lines are headers cannot change with repeated rows, so candidate
+    files are found with a map-side-combined per-file aggregate over all lines;
+    only the lines of those few files are then de-duplicated to count positions.
+    """
     t = Tables.of(spark, tables_dir)
     header = (F.col("value") == "") | F.col("value").startswith("#")
-    per_file = distinct_positions(t.log_lines.select("file_name", "line_no", header.alias("_h")))
-    return (
-        per_file.groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("lines"), F.bool_and("_h").alias("_all"))
+    candidates = (
+        t.log_lines.groupBy("file_name")
+        .agg(F.bool_and(header).alias("_all"))
         .filter(F.col("_all"))
-        .select("file_name", "lines")
+        .select("file_name")
     )
+    lines = t.log_lines.select("file_name", "line_no").join(candidates, "file_name", "left_semi")
+    return distinct_positions(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def files_with_fatal_lines(
