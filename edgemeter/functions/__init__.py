@@ -5,6 +5,7 @@ from edgemeter.functions.lines import (
     event_time,
     field,
     file_window_start,
+    hour_start,
     is_status_class,
     line_status,
     period_bound,
@@ -12,6 +13,7 @@ from edgemeter.functions.lines import (
     signed_bigint,
     tokens,
     unsigned_bigint,
+    week_start,
 )
 
 __all__ = [
@@ -19,6 +21,7 @@ __all__ = [
     "event_time",
     "field",
     "file_window_start",
+    "hour_start",
     "is_status_class",
     "line_status",
     "period_bound",
@@ -26,4 +29,5 @@ __all__ = [
     "signed_bigint",
     "tokens",
     "unsigned_bigint",
+    "week_start",
 ]

@@ -123,3 +123,20 @@ def period_bound(text: Column) -> Column:
     shaped = text.rlike(_UNIX_LINES + r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z")
     wall_clock = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8))
     return F.when(shaped, wall_clock.try_cast("timestamp_ntz"))
+
+
+def hour_start(ts: Column) -> Column:
+    """A zone-less timestamp truncated to its hour, with no time-zone round trip.
+
+    ``date_trunc`` passes through the session time zone, which can move times
+    that fall in a daylight-saving gap; rebuilding from the fields cannot.
+    """
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
+    )
+
+
+def week_start(ts: Column) -> Column:
+    """The Monday on or before the day of ``ts``."""
+    day = F.to_date(ts)
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemeter import config as C
+from edgemeter.functions import hour_start
 from edgemeter.operators import dimensions as D
 from edgemeter.plans.common import ok_lines
 from edgemeter.sources.tables import Tables
@@ -33,10 +34,6 @@ def _day_no(day):
     return F.datediff(day, F.lit("1970-01-01").cast("date"))
 
 
-def _hour(ts):
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
-
-
 def registered_daily_bytes(t: Tables) -> DataFrame:
     """(domain, day, bytes) over every day from the first to the last day of data,
     silent days included as 0, for registered domains with traffic."""
@@ -213,7 +210,7 @@ def learned_traffic_anomalies(
     has at least ``min_requests`` requests.
     """
     t = Tables.of(spark, tables_dir)
-    lines = ok_lines(t, None, "domain", _hour(F.col("ts")).alias("hour_start"))
+    lines = ok_lines(t, None, "domain", hour_start(F.col("ts")).alias("hour_start"))
     hourly = D.only_registered(
         lines.groupBy("domain", "hour_start").agg(F.count(F.lit(1)).alias("requests")), t.domain_registry
     ).withColumn("hour_of_day", F.hour("hour_start"))

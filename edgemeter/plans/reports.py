@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgemeter import config as C
+from edgemeter.functions import is_status_class, pop_of, unsigned_bigint
 from edgemeter.operators import dimensions as D
 from edgemeter.operators.events import usage_events
 from edgemeter.operators.usage import long_usage
@@ -324,8 +325,6 @@ def status_class_mix(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
 ) -> DataFrame:
     """Billed requests per registered domain by HTTP status class."""
-    from edgemeter.functions import is_status_class
-
     t = Tables.of(spark, tables_dir)
     lines = ok_lines(t, period, "domain", "status")
     classes = [F.count_if(is_status_class(F.col("status"), d)).alias(f"s{d}xx") for d in "2345"]
@@ -458,8 +457,6 @@ def approx_bytes_quantiles_by_region(
 
 
 def _latency_lines(t: Tables, period: Period, *columns: str) -> DataFrame:
-    from edgemeter.functions import unsigned_bigint
-
     lines = ok_lines(t, period, *columns, "time_taken")
     return lines.withColumn("latency_ms", unsigned_bigint(F.col("time_taken"))).filter(
         F.col("latency_ms").isNotNull()
@@ -480,8 +477,6 @@ def latency_percentiles_by_pop(
     running count over the distinct values of each location, so no task ever
     holds the raw lines of a location.
     """
-    from edgemeter.functions import pop_of
-
     t = Tables.of(spark, tables_dir)
     lines = _latency_lines(t, period, "file_name")
     counted = (

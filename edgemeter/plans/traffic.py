@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgemeter import config as C
-from edgemeter.functions import is_status_class, period_bound, pop_of
+from edgemeter.functions import hour_start, is_status_class, period_bound, pop_of, week_start
 from edgemeter.operators import dimensions as D
 from edgemeter.operators.parse import period_bounds
 from edgemeter.plans.common import ok_lines, ok_lines_any_copy, seconds_between
@@ -28,23 +28,6 @@ def _ntz(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def _hour(ts: Column) -> Column:
-    """Zone-less timestamp truncated to the hour, without any time-zone round trip.
-
-    ``date_trunc`` passes through the session time zone, which can move times
-    that fall in a daylight-saving gap; rebuilding from the fields cannot.
-    """
-    return F.make_timestamp_ntz(
-        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
-    )
-
-
-def _week_start(ts: Column) -> Column:
-    """The Monday on or before the day of ``ts``."""
-    day = F.to_date(ts)
-    return F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
-
-
 def _registered_daily(t: Tables) -> DataFrame:
     lines = ok_lines(t, None, "domain", F.to_date("ts").alias("day"), "bytes")
     daily = lines.groupBy("domain", "day").agg(
@@ -64,7 +47,7 @@ def hourly_region_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     Lines are totalled per (country, hour) before the region lookup.
     """
     t = Tables.of(spark, tables_dir)
-    lines = ok_lines(t, None, "country_code", _hour(F.col("ts")).alias("hour_start"), "bytes")
+    lines = ok_lines(t, None, "country_code", hour_start(F.col("ts")).alias("hour_start"), "bytes")
     per_code = lines.groupBy("country_code", "hour_start").agg(
         F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("requests")
     )
@@ -78,7 +61,7 @@ def pop_hourly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and requests per edge location (from the file path) and hour."""
     t = Tables.of(spark, tables_dir)
     lines = ok_lines(
-        t, None, pop_of(F.col("file_name")).alias("pop"), _hour(F.col("ts")).alias("hour_start"), "bytes"
+        t, None, pop_of(F.col("file_name")).alias("pop"), hour_start(F.col("ts")).alias("hour_start"), "bytes"
     )
     return lines.groupBy("pop", "hour_start").agg(
         F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("requests")
@@ -175,7 +158,7 @@ def hourly_traffic_anomalies(
     hours need no rows; variance is formed from exact integer sums.
     """
     t = Tables.of(spark, tables_dir)
-    lines = ok_lines(t, None, "domain", _hour(F.col("ts")).alias("hour_start"))
+    lines = ok_lines(t, None, "domain", hour_start(F.col("ts")).alias("hour_start"))
     hourly = D.only_registered(
         lines.groupBy("domain", "hour_start").agg(F.count(F.lit(1)).alias("requests")),
         t.domain_registry,
@@ -209,7 +192,7 @@ def hourly_traffic_anomalies(
 def weekly_account_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Week-over-week change in bytes per account (weeks start on Monday)."""
     t = Tables.of(spark, tables_dir)
-    lines = ok_lines(t, None, "domain", _week_start(F.col("ts")).alias("week_start"), "bytes")
+    lines = ok_lines(t, None, "domain", week_start(F.col("ts")).alias("week_start"), "bytes")
     weekly = lines.groupBy("domain", "week_start").agg(F.sum("bytes").alias("bytes"))
     accounts = t.domain_registry.select("account_id", "domain").distinct()
     per_account = (
@@ -294,7 +277,7 @@ def client_sessions(
     lines = ok_lines(t, period, "domain", "client_ip", "user_agent", "ts", "bytes")
     client = ["domain", "client_ip", "user_agent"]
     window = F.session_window(F.col("ts"), f"{gap_seconds} seconds")
-    local = lines.groupBy(*client, _hour(F.col("ts")).alias("_hour"), window).agg(
+    local = lines.groupBy(*client, hour_start(F.col("ts")).alias("_hour"), window).agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("requests"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemeter import config as C
-from edgemeter.functions import pop_of
+from edgemeter.functions import hour_start, pop_of
 from edgemeter.operators.dimensions import country_map_last_wins, only_registered, region_lookup
 from edgemeter.operators.parse import classified_lines
 from edgemeter.sources.tables import distinct_positions
@@ -23,10 +23,6 @@ from edgemeter.streaming.deliveries import DeliveryStream
 ARRIVAL_GRACE_HOURS = 3
 
 
-def _hour(ts):
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
-
-
 # -- running usage totals -----------------------------------------------------------
 
 
@@ -87,13 +83,13 @@ def hourly_usage_cutoff_stream(state_dir: str, grace_hours: int = ARRIVAL_GRACE_
 
     def per_batch(lines: DataFrame) -> DataFrame:
         usable = classified_lines(lines, None).filter(F.col("line_status") == C.OK)
-        hour_start = _hour(F.col("ts"))
+        hour = hour_start(F.col("ts"))
         in_time = usable.filter(
             F.col("delivered_at").isNotNull()
-            & (F.col("delivered_at") <= F.timestamp_add("HOUR", F.lit(grace_hours), hour_start))
+            & (F.col("delivered_at") <= F.timestamp_add("HOUR", F.lit(grace_hours), hour))
         )
         once = distinct_positions(
-            in_time.select("file_name", "line_no", "domain", hour_start.alias("hour_start"), "bytes")
+            in_time.select("file_name", "line_no", "domain", hour.alias("hour_start"), "bytes")
         )
         return once.groupBy("domain", "hour_start").agg(
             F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("requests")
