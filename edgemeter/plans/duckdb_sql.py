@@ -458,7 +458,7 @@ FILE_ARRIVAL_LAG = _with(
   WHERE value <> '' AND NOT starts_with(value, '#') GROUP BY file_name
 )
 SELECT f.file_name, f.deliveries, f.first_arrived_at, n.newest_line,
-       CAST(epoch(f.first_arrived_at) - epoch(n.newest_line) AS BIGINT) AS lag_seconds
+       CAST(trunc(epoch(f.first_arrived_at) - epoch(n.newest_line)) AS BIGINT) AS lag_seconds
 FROM (SELECT file_name, count(*) AS deliveries, min(arrived_at) AS first_arrived_at
       FROM log_files GROUP BY file_name) f
 LEFT JOIN newest n ON n.file_name = f.file_name"""
