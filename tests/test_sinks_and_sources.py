@@ -122,3 +122,39 @@ def test_short_registry_line_fails(spark, scratch_dir):
         f.write("a.test\t1\tnull\tp\n\n")
     with pytest.raises(MalformedDimensionError):
         read_domain_registry_file(spark, path)
+
+
+def test_ingest_records_unparseable_counts(spark, sf01):
+    from edgemeter.plans.duckdb_sql import INGEST_ACCESS_LOGS
+
+    from .compare import duck
+
+    typed = billing_steps.ingest_access_logs_written(spark, sf01)
+    path = typed.inputFiles()[0].split("/event_date=")[0]
+    quality = spark.read.parquet(f"{path}_quality").collect()[0]
+    rows = duck(sf01).execute(
+        f"SELECT count(*), count(*) FILTER (WHERE ts IS NULL), count(*) FILTER (WHERE bytes IS NULL), "
+        f"count(*) FILTER (WHERE domain IS NULL) FROM ({INGEST_ACCESS_LOGS})"
+    ).fetchone()
+    assert tuple(quality) == rows
+
+
+def test_missing_log_table_fails(spark, scratch_dir):
+    with pytest.raises(Exception):
+        billing_steps.scan_access_logs(spark, scratch_dir).count()
+
+
+def test_country_map_file_keeps_positions_and_last_wins(spark, scratch_dir):
+    from edgemeter.operators.dimensions import country_map_last_wins
+
+    path = os.path.join(scratch_dir, "cmap.tsv")
+    # Made-up map: "CA" listed twice, the later line wins; NA is a real key.
+    with open(path, "w") as f:
+        f.write('"US"\tNorth America\n"CA"\tEMEA\n"NA"\tAPAC\n"CA"\tNorth America\n')
+    cm = read_country_map_file(spark, path)
+    assert [tuple(r) for r in cm.orderBy("line_no").collect()] == [
+        (1, '"US"', "North America"), (2, '"CA"', "EMEA"), (3, '"NA"', "APAC"), (4, '"CA"', "North America"),
+    ]
+    assert dict(map(tuple, country_map_last_wins(cm).collect())) == {
+        '"US"': "North America", '"CA"': "North America", '"NA"': "APAC",
+    }
