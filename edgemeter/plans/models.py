@@ -25,6 +25,7 @@ from edgemeter import config as C
 from edgemeter.functions import hour_start
 from edgemeter.operators import dimensions as D
 from edgemeter.plans.common import ok_lines
+from edgemeter.session import cut_lineage
 from edgemeter.sources.tables import Tables
 
 FORECAST_DAYS = 7
@@ -164,7 +165,9 @@ def domain_traffic_clusters(
     centre). Spark ML's k-means runs distributed over the profiles.
     """
     t = Tables.of(spark, tables_dir)
-    profiles = traffic_profiles(t).withColumn("vector", array_to_vector("features")).cache()
+    # One row per registered domain, checkpointed: k-means reads it once per
+    # iteration and the returned result reads it again, without a new log scan.
+    profiles = cut_lineage(traffic_profiles(t).withColumn("vector", array_to_vector("features")))
     n = profiles.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="vector", predictionCol="cluster").fit(profiles)
     centres = spark.createDataFrame(
@@ -188,7 +191,6 @@ def domain_traffic_clusters(
             )
         ).alias("distance"),
     )
-    profiles.unpersist()
     return result
 
 
