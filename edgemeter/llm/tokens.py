@@ -1,67 +1,87 @@
 """Token numbers of whole texts with a byte-level BPE tokenizer.
 
 Such a tokenizer never joins bytes across the places where it splits a text
-first. The pieces used here (one white-space character with the run behind it)
-are unions of its own splits, so a text's tokens are those of its pieces in a
-row. Each different piece is encoded once and remembered, which spares most of
-the work on natural text.
+first. The parts used here are unions of its own splits, so a text's tokens are
+those of its parts in a row. Each different part is encoded once and remembered,
+which spares most of the work on natural text.
 """
 
 from __future__ import annotations
 
 import functools
 import json
+import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Unicode white space.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_PIECE = re.compile(f"[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])")
-#: Pieces remembered by a worker; bounds its memory.
-_REMEMBERED = 400_000
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: Plain words before white space or a mark, then any other run, then white space.
+_PART = re.compile(
+    rf"[{_SPACE}]?[{_LETTER}]+(?=[{_SPACE}.,;:!?|%&$#*]|$)|[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])"
+)
+#: Words and parts that a worker remembers of each; bounds its memory.
+_REMEMBERED = 500_000
 
 
 class TextEncoder:
     """Encodes texts; strings that look like special tokens count as ordinary text."""
 
     def __init__(self, tokenizer_file: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
         with open(tokenizer_file, encoding="utf-8") as f:
             spec = json.load(f)
         first = spec.get("pre_tokenizer") or {}
-        self._in_pieces = (
+        self._in_parts = (
             first.get("type") == "ByteLevel"
             and not first.get("add_prefix_space")
             and first.get("use_regex", True)
             and not spec.get("normalizer")
         )
-        self._known: dict[str, bytes] = {}
+        self._parts: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}
+        self._line_break = len(self._raw(["\n"])[0]) if self._in_parts else 0
 
     def encode(self, text: str) -> np.ndarray:
         """The token numbers of one text, as unsigned 32-bit integers."""
-        if not self._in_pieces:
-            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        known = self._known
-        pieces = _PIECE.findall(text)
+        if not self._in_parts:
+            return np.frombuffer(self._raw([text])[0], dtype="<u4")
+        if " ".join(text.split()) != text.replace("\n", " "):
+            return np.frombuffer(self._by_parts([text])[0], dtype="<u4")
+        # Single blanks and line breaks only: each word with what precedes it is a
+        # whole number of parts. The line break put in front is cut off again.
+        words = f"\n{text}".replace("\n", " \n").split(" ")[1:]
+        known = self._words
         try:
-            found = b"".join([known[p] for p in pieces])
+            found = b"".join([known[w] for w in words])
         except KeyError:
             if len(known) > _REMEMBERED:
                 known.clear()
-            new = list({p for p in pieces if p not in known})
-            for at in range(0, len(new), 4096):
-                part = new[at : at + 4096]
-                encoded = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-                known.update(zip(part, (np.array(e.ids, dtype="<u4").tobytes() for e in encoded), strict=True))
-            missing = {p for p in pieces if p not in known}
-            if missing:
-                raise RuntimeError("pieces were not encoded")
-            found = b"".join([known[p] for p in pieces])
-        return np.frombuffer(found, dtype="<u4")
+            new = [w for w in set(words) if w not in known]
+            known.update(zip(new, self._by_parts([w if w[:1] == "\n" else f" {w}" for w in new]), strict=True))
+            found = b"".join([known[w] for w in words])
+        return np.frombuffer(found, dtype="<u4", offset=self._line_break)
+
+    def _by_parts(self, texts: list[str]) -> list[bytes]:
+        split = [_PART.findall(t) for t in texts]
+        known = self._parts
+        if len(known) > _REMEMBERED:
+            known.clear()
+        new = [p for p in {p for parts in split for p in parts} if p not in known]
+        for at in range(0, len(new), 4096):
+            known.update(zip(new[at : at + 4096], self._raw(new[at : at + 4096]), strict=True))
+        return [b"".join([known[p] for p in parts]) for parts in split]
+
+    def _raw(self, texts: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
 
 @functools.lru_cache(maxsize=2)
@@ -70,8 +90,13 @@ def encoder(tokenizer_file: str) -> TextEncoder:
     return TextEncoder(tokenizer_file)
 
 
-def encoded(texts: Iterator[str | None], tokenizer_file: str, end: int) -> Iterator[np.ndarray]:
-    """Token numbers of each text (null: empty) with the end token."""
+def encoded_texts(texts: pa.Array, tokenizer_file: str, end: int) -> Iterator[np.ndarray]:
+    """Token numbers of each text (null: empty) with the end token behind them."""
     encode = encoder(tokenizer_file).encode
     for text in texts:
-        yield np.append(encode(text or ""), np.uint32(end)).astype("<u4")
+        yield np.append(encode(text.as_py() or ""), np.uint32(end)).astype("<u4")
+
+
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
