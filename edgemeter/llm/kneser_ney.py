@@ -32,6 +32,14 @@ def count_of_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5]
 
 
+def merge_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys with their summed counts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
+    return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
+
+
 @dataclass
 class Level:
     """One n-gram length: own share of each n-gram, and what each context leaves to shorter ones."""

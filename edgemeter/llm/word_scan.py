@@ -7,13 +7,15 @@ buffer of an Arrow string column and each gets a 64-bit hash there.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes looked at together; bounds the memory of a scan whatever a text's length.
-_SPAN = 1 << 21
+_SPAN = 1 << 17
 
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
@@ -127,3 +129,13 @@ def _safe_end(data: np.ndarray, offsets: np.ndarray, at: int) -> int:
             return text_start
         end += 4096
     return len(data)
+
+
+def slices_by_bytes(batch: pa.RecordBatch, column: int, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in stretches of rows with about ``most`` bytes of text, one row at least."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)
+    part = (np.cumsum(sizes) - sizes) // most
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+    for start, end in zip(cuts, cuts[1:], strict=False):
+        if end > start:
+            yield batch.slice(start, end - start)
