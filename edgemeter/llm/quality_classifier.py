@@ -133,17 +133,17 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def learned_quality_rules(spark: SparkSession, tables: str) -> RuleEnsemble:
-    """Rules learned from the labelled documents of a folder, without the held-out ones."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "quality")
-    return fit_rules(docs.join(labels.where(~held_out(F.col("doc_id"))), "doc_id"))
+def learned_quality_rules(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
+    """Rules learned from the documents that have a quality label, without the held-out ones."""
+    labels = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
+    return fit_rules(docs.select("doc_id", "text").join(labels, "doc_id"))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Quality score of every document; scores of 0.3 and more predict label 1."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    return score_quality(docs, learned_quality_rules(spark, tables)).select(
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    return score_quality(docs, learned_quality_rules(docs, labels)).select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
         "score",

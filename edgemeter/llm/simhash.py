@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgemeter.operators.components import connected_components
@@ -196,3 +196,18 @@ def simhash_groups(
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return simhash_groups(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def drop_near_duplicates(docs: DataFrame, max_bits: int = 3, shingle_words: int = 3) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``.
+
+    Repeated ids keep one row. Rows without an id cannot stand for a group and
+    all stay.
+    """
+    groups = simhash_groups(docs, max_bits, shingle_words)
+    keepers = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("keeper")).distinct()
+    kept = docs.join(keepers, F.col("doc_id") == F.col("keeper")).drop("keeper")
+    # The join has left equal ids side by side, so this needs no further shuffle.
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    kept = kept.withColumn("simhash_row", first).where("simhash_row = 1").drop("simhash_row")
+    return kept.union(docs.where(F.col("doc_id").isNull()))
