@@ -154,7 +154,7 @@ def read_token_files(files: DataFrame, docs_per_read: int = 4096) -> DataFrame:
     stretches = files.select(
         "file", "n_docs", "tokens_before", F.explode(F.sequence(F.lit(0), F.col("n_docs") - 1, F.lit(docs_per_read))).alias("first")
     )
-    return stretches.repartition("file", "first").mapInArrow(read, "doc_id long, start long, n_tokens long, tokens binary")
+    return stretches.repartition(max(1, files.count()), "file", "first").mapInArrow(read, "doc_id long, start long, n_tokens long, tokens binary")
 
 
 def token_file_report(spark: SparkSession, tables: str) -> DataFrame:

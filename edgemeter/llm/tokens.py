@@ -26,7 +26,7 @@ _PART = re.compile(
     rf"[{_SPACE}]?[{_LETTER}]+(?=[{_SPACE}.,;:!?|%&$#*]|$)|[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])"
 )
 #: Words and parts that a worker remembers of each; bounds its memory.
-_REMEMBERED = 500_000
+_REMEMBERED = 800_000
 
 
 class TextEncoder:
@@ -47,7 +47,7 @@ class TextEncoder:
         )
         self._parts: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
-        self._line_break = len(self._raw(["\n"])[0]) if self._in_parts else 0
+        self._line_break = self._raw(["\n"])[0] if self._in_parts else b""
 
     def encode(self, text: str) -> np.ndarray:
         """The token numbers of one text, as unsigned 32-bit integers."""
@@ -67,7 +67,7 @@ class TextEncoder:
             new = [w for w in set(words) if w not in known]
             known.update(zip(new, self._by_parts([w if w[:1] == "\n" else f" {w}" for w in new]), strict=True))
             found = b"".join([known[w] for w in words])
-        return np.frombuffer(found, dtype="<u4", offset=self._line_break)
+        return np.frombuffer(found, dtype="<u4", offset=len(self._line_break))
 
     def _by_parts(self, texts: list[str]) -> list[bytes]:
         split = [_PART.findall(t) for t in texts]
@@ -75,10 +75,22 @@ class TextEncoder:
         if len(known) > _REMEMBERED:
             known.clear()
         new = [p for p in {p for parts in split for p in parts} if p not in known]
-        for at in range(0, len(new), 4096):
-            known.update(zip(new[at : at + 4096], self._raw(new[at : at + 4096]), strict=True))
+        # Plain words are encoded as the lines of one text, which costs less than as many texts.
+        plain = [p for p in new if p.removeprefix(" ").isalpha()]
+        for at in range(0, len(plain), 1024):
+            lines = plain[at : at + 1024]
+            known.update(zip(lines, self._lines(lines), strict=True))
+        other = [p for p in new if p not in known]
+        known.update(zip(other, self._raw(other), strict=True))
         return [b"".join([known[p] for p in parts]) for parts in split]
 
+    def _lines(self, lines: list[str]) -> list[bytes]:
+        """Token numbers of texts without line breaks, which a single token stands for."""
+        found = np.frombuffer(self._raw(["\n".join(lines)])[0], dtype="<u4")
+        breaks = np.flatnonzero(found == np.frombuffer(self._line_break, dtype="<u4")[0]).tolist()
+        data = found.tobytes()
+        return [data[4 * a : 4 * b] for a, b in zip([0, *(x + 1 for x in breaks)], [*breaks, len(found)], strict=True)]
+
     def _raw(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
