@@ -29,9 +29,9 @@ from edgemeter.session import fresh_dir
 #: Hash that stands for the end of a text; counted as a word.
 _END = 0x2545F4914F6CDD1D
 #: Word pairs, about, in one file of the model.
-_FILE_PAIRS = 4_000_000
+_FILE_PAIRS = 2_000_000
 #: Entries that a task collects before it merges them.
-_COLLECTED = 2_000_000
+_COLLECTED = 1_000_000
 
 
 @dataclass

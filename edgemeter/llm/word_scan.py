@@ -131,7 +131,7 @@ def _safe_end(data: np.ndarray, offsets: np.ndarray, at: int) -> int:
     return len(data)
 
 
-def slices_by_bytes(batch: pa.RecordBatch, column: int, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices_by_bytes(batch: pa.RecordBatch, column: int, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in stretches of rows with about ``most`` bytes of text, one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)
     part = (np.cumsum(sizes) - sizes) // most
