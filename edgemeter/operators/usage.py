@@ -66,8 +66,12 @@ def dense_usage_by_domain(
     as a partial and final hash aggregate.
     """
     sums = []
+    # A region without a column would lose its traffic, so it fails the job.
+    known = F.when(F.col("region").isin(*regions), F.col("region")).otherwise(
+        F.raise_error(F.concat(F.lit("not a billing region: "), F.coalesce("region", F.lit("null"))))
+    )
     for i, region in enumerate(regions):
-        hit = F.col("region") == region
+        hit = known == region
         sums += [
             F.sum(F.when(hit, F.col("bytes"))).alias(f"_b{i}"),
             F.sum(F.when(hit, F.col("requests"))).alias(f"_r{i}"),

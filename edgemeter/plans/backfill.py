@@ -21,23 +21,12 @@ from edgemeter.operators.usage import all_domain_usage, dense_usage_by_domain
 from edgemeter.session import fresh_dir
 from edgemeter.sources.tables import Tables, distinct_positions
 
-# Most periods one backfill takes; beyond this, split the periods table.
-MAX_PERIODS = 1000
-
 _PERIOD_KEYS = ("period_name", "domain")
 
 
-def load_periods(
-    billing_periods: DataFrame, max_periods: int = MAX_PERIODS
-) -> list[tuple[str, C.BillingPeriod]]:
+def load_periods(billing_periods: DataFrame) -> list[tuple[str, C.BillingPeriod]]:
     """The (name, period) pairs of a periods table, validated, in name order."""
-    rows = (
-        billing_periods.select("period_name", "start_text", "end_text")
-        .limit(max_periods + 1)
-        .collect()
-    )
-    if len(rows) > max_periods:
-        raise ValueError(f"more than {max_periods} billing periods; split the backfill")
+    rows = billing_periods.select("period_name", "start_text", "end_text").collect()
     return sorted((r["period_name"], C.BillingPeriod(r["start_text"], r["end_text"])) for r in rows)
 
 
@@ -213,11 +202,11 @@ def billing_ledger_upsert(spark: SparkSession, tables_dir: str, runs: int = 2) -
     t = Tables.of(spark, tables_dir)
     periods = load_periods(t.billing_periods)
     ledger_path = fresh_dir(spark, "billing-ledger")
+    rows = ledger_rows(t.log_lines, t.domain_registry, t.country_map, periods)
     for _ in range(runs):
-        upsert_ledger(
-            ledger_rows(t.log_lines, t.domain_registry, t.country_map, periods), ledger_path
-        )
-    return spark.read.parquet(ledger_path).select(
+        upsert_ledger(rows, ledger_path)
+    # With the rows' own types: a period's name in a folder name may look like a number.
+    return spark.read.schema(rows.schema).parquet(ledger_path).select(
         "period_name",
         "metric",
         "region",

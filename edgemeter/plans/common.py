@@ -106,4 +106,5 @@ def run_seed() -> int:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, both zone-less timestamps."""
-    return F.timestamp_diff("SECOND", start, end)
+    # Their plain difference: timestamp_diff would go through the session time zone.
+    return (end - start).cast("interval second").cast("bigint")

@@ -7,26 +7,19 @@ per registry row and key. Routing links through the account and project nodes
 keeps the edge count linear in the registry: no pair of domains is ever
 emitted, however many domains share one account.
 
-Components are found by minimum-label propagation: every domain starts with its
-own text as label, and each round every domain takes the smallest label among
-the domains it shares a key with. Once no label changes, each domain's label is
-the smallest domain of its component. Each round is two joins and two
-combinable ``min`` aggregations (a key shared by a third of all domains
-aggregates map-side first); labels are checkpointed to the shared folder every
-few rounds so lineage stays short.
+The number of rounds grows with the logarithm of the longest chain of domains.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgemeter.session import cut_lineage
+from edgemeter.operators.components import connected_components
 from edgemeter.sources.tables import Tables
 
 # Key kinds, so that an account and a project with equal texts stay apart.
-ACCOUNT, PROJECT = 1, 2
+DOMAIN, ACCOUNT, PROJECT = 0, 1, 2
 
 
 def registry_links(registry: DataFrame) -> DataFrame:
@@ -38,50 +31,22 @@ def registry_links(registry: DataFrame) -> DataFrame:
     return links.filter(F.col("domain").isNotNull() & F.col("key.text").isNotNull()).distinct()
 
 
-def connected_domain_groups(
-    registry: DataFrame, max_rounds: int = 10_000, checkpoint_every: int = 4
-) -> DataFrame:
+def connected_domain_groups(registry: DataFrame) -> DataFrame:
     """(domain, group_id, group_size): each distinct domain with its component.
 
     ``group_id`` is the smallest domain text (binary order) of the component.
-    Each round moves labels a full step, domain to key to domain: every key takes
-    the smallest label of its domains, then every domain the smallest label of
-    its keys. Only domains carry labels between rounds. Labels are persisted each
-    round and checkpointed to the shared folder every ``checkpoint_every``
-    rounds, so a lost executor replays at most that many rounds. Raises if the
-    labels have not settled after ``max_rounds`` rounds rather than return a
-    partial grouping.
     """
-    links = cut_lineage(registry_links(registry))
+    # Domains are the lowest kind of node, so a component's smallest node is a domain.
+    as_node = F.struct(F.lit(DOMAIN).alias("kind"), F.col("domain").alias("text"))
+    found = connected_components(registry_links(registry).select(as_node.alias("domain"), "key"))
+    grouped = found.filter(F.col("node.kind") == DOMAIN).select(
+        F.col("node.text").alias("linked"), F.col("component.text").alias("group_id")
+    )
     domains = registry.select("domain").filter(F.col("domain").isNotNull()).distinct()
-    labels = cut_lineage(domains.select("domain", F.col("domain").alias("label")))
-    held = []
-    for round_no in range(1, max_rounds + 1):
-        per_key = links.join(labels, "domain").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = (
-            links.join(per_key, "key")
-            .groupBy("domain")
-            .agg(F.min("key_label").alias("offer"))
-        )
-        updated = labels.join(offered, "domain", "left").select(
-            "domain",
-            F.least(F.col("label"), F.col("offer")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        )
-        if round_no % checkpoint_every == 0:
-            updated = cut_lineage(updated)
-        else:
-            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(updated)
-        labels = updated.select("domain", "label")
-        settled = updated.filter("changed").isEmpty()
-        if settled:
-            break
-    else:
-        raise RuntimeError(f"registry groups did not settle within {max_rounds} rounds")
-    result = cut_lineage(labels.withColumnRenamed("label", "group_id"))
-    for frame in held:
-        frame.unpersist()
+    # The smallest domain of a group is no other node's neighbour in the result: it names itself.
+    result = domains.join(grouped, F.col("domain") == F.col("linked"), "left").select(
+        "domain", F.coalesce("group_id", "domain").alias("group_id")
+    )
     sizes = result.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return result.join(sizes, "group_id").select("domain", "group_id", "group_size")
 

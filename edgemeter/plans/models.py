@@ -206,8 +206,8 @@ def learned_traffic_anomalies(
     """Hours in which a registered domain's requests are far above its learned norm.
 
     The norm of (domain, hour of day) is the mean and standard deviation of its
-    hourly request counts over every day in the data, silent hours as 0, learned
-    from sums of counts and squares. An hour is flagged when its score
+    hourly request counts over all other days in the data, silent hours as 0,
+    learned from sums of counts and squares. An hour is flagged when its score
     ``(requests - mean) / max(std, sqrt(mean), 1)`` exceeds ``threshold`` and it
     has at least ``min_requests`` requests.
     """
@@ -218,21 +218,19 @@ def learned_traffic_anomalies(
     ).withColumn("hour_of_day", F.hour("hour_start"))
     first_hour, last_hour = hourly.agg(F.min("hour_start"), F.max("hour_start")).collect()[0]
     days = 1 if first_hour is None else (last_hour.date() - first_hour.date()).days + 1
-    norms = hourly.groupBy("domain", "hour_of_day").agg(
+    sums = hourly.groupBy("domain", "hour_of_day").agg(
         F.sum("requests").alias("_s"), F.sum(F.col("requests") * F.col("requests")).alias("_q")
-    ).select(
-        "domain",
-        "hour_of_day",
-        (F.col("_s") / days).alias("expected"),
-        F.sqrt(F.greatest(F.col("_q") / days - (F.col("_s") / days) ** 2, F.lit(0.0))).alias("spread"),
     )
-    scale = F.greatest(F.col("spread"), F.sqrt("expected"), F.lit(1.0))
-    scored = hourly.join(norms, ["domain", "hour_of_day"]).select(
+    others = max(1, days - 1)
+    expected = (F.col("_s") - F.col("requests")) / others
+    square = (F.col("_q") - F.col("requests") * F.col("requests")) / others
+    spread = F.sqrt(F.greatest(square - expected * expected, F.lit(0.0)))
+    scored = hourly.join(sums, ["domain", "hour_of_day"]).select(
         "domain",
         "hour_start",
         "requests",
-        "expected",
-        ((F.col("requests") - F.col("expected")) / scale).alias("score"),
+        expected.alias("expected"),
+        ((F.col("requests") - expected) / F.greatest(spread, F.sqrt(expected), F.lit(1.0))).alias("score"),
     )
     return scored.filter((F.col("score") > threshold) & (F.col("requests") >= min_requests))
 

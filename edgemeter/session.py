@@ -3,13 +3,12 @@
 Jobs that cut lineage or write outputs use the shared folder named by the
 session's ``spark.checkpoint.dir``. On a cluster this must be storage every
 executor can reach (HDFS, object storage), so the job refuses to invent a
-machine-local folder there. Only a local-mode session without the setting gets
-a private temporary folder, as in tests.
+folder there. Only a local-mode session without the setting gets one, beside its
+warehouse tables.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{_CONF_KEY} is not set; point it at a folder shared by all executors"
             )
-        configured = tempfile.mkdtemp(prefix="edgemeter-checkpoints-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/edgemeter-checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -43,7 +43,7 @@ def event_text(events: DataFrame) -> DataFrame:
 
 def sink_billing_events(events: DataFrame, path: str) -> None:
     """Write events as headerless 11-field TSV part files, replacing earlier output."""
-    event_text(events).write.mode("overwrite").text(path)
+    event_text(events).write.mode("overwrite").text(path, lineSep="\n")
 
 
 def read_billing_events(spark: SparkSession, path: str) -> DataFrame:
@@ -51,7 +51,7 @@ def read_billing_events(spark: SparkSession, path: str) -> DataFrame:
     t = F.split(F.col("value"), "\t", -1)
     cols = [F.get(t, i).alias(name) for i, name in enumerate(EVENT_COLUMNS[:-1])]
     quantity = F.get(t, len(EVENT_COLUMNS) - 1).try_cast("bigint").alias("quantity")
-    return spark.read.text(path).select(*cols, quantity)
+    return spark.read.text(path, lineSep="\n").select(*cols, quantity)
 
 
 def sink_rejects(rejects: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -23,7 +23,7 @@ def _lines_with_positions(spark: SparkSession, pattern: str, name_depth: int) ->
     whole = spark.read.text(pattern, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), "value"
     )
-    parts = F.split(F.col("value"), "\n", -1)
+    parts = F.split(F.col("value"), "\r?\n", -1)
     # A final newline ends the last line rather than starting an empty one; an empty
     # file has no lines at all.
     lines = (

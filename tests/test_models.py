@@ -71,8 +71,9 @@ def test_anomalies_match_brute_force(spark, data_root):
     flagged = set()
     for row in hourly.itertuples():
         s, q = stats.loc[(row.domain, row.hod)]
-        mean = s / n_days
-        std = np.sqrt(max(q / n_days - mean * mean, 0.0))
+        # The norm of the other days: the tested hour is left out.
+        mean = (s - row.requests) / (n_days - 1)
+        std = np.sqrt(max((q - row.requests**2) / (n_days - 1) - mean * mean, 0.0))
         score = (row.requests - mean) / max(std, np.sqrt(mean), 1.0)
         if score > 4.0 and row.requests >= 10:
             flagged.add((row.domain, row.hour_start.to_pydatetime()))

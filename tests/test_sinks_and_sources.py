@@ -6,10 +6,13 @@ import gzip
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from edgemeter import config as C
+from edgemeter.operators.usage import dense_usage_by_domain
 from edgemeter.plans import billing_steps
 from edgemeter.plans.billing import BillingPaths, run_billing
+from edgemeter.plans.common import seconds_between
 from edgemeter.sources import sinks
 from edgemeter.sources.tables import InvalidRegionError, NoLogInputError, scan_access_logs, scan_country_map
 from .compare import bag, spark_rows
@@ -53,62 +56,65 @@ def test_unknown_region_fails(spark):
         scan_country_map(cm)
 
 
-# Made-up golden file set: one gzip log with two headers and twenty requests, all
-# from one country, for five registered domains.
-GOLDEN_LOG = [
-    "#Version: 1.0",
-    "#Fields: date time cs-ip cs-method cs-uri sc-status sc-bytes time-taken cs(Referer) cs(User-Agent) cs(Cookie) x-custom",
-    '2015-03-30\t11:59:00\t192.0.2.1\tGET\t/early.test.cdn.example/a\t200\t21117\t1\t"-"\t"ua"\t"-"\t"US"',
-] + [
-    f'2015-03-30\t13:{i:02d}:00\t192.0.2.1\tGET\t/192.0.2.10.cdn.example/v\t200\t6971\t1\t"-"\t"ua"\t"-"\t"US"'
-    for i in range(13)
-] + [
-    f'2015-03-30\t14:{i:02d}:00\t192.0.2.2\tGET\t/shop.test.cdn.example/p\t200\t1548\t1\t"-"\t"ua"\t"-"\t"US"'
-    for i in range(6)
-]
-GOLDEN_REGISTRY = [
-    "early.test\t100001\tnull\tproj-a",
-    "192.0.2.10\t100002\tnull\tproj-b",
-    "shop.test\t100003\tnull\tproj-c",
-    "idle-a.test\t100003\tnull\tproj-c",
-    "idle-b.test\t100004\tshared\tproj-d",
-]
-
-
-def _golden_files(root):
-    os.makedirs(os.path.join(root, "logs", "edge-x1-0001"))
-    with gzip.open(os.path.join(root, "logs", "edge-x1-0001", "access_2015033000.log.gz"), "wt") as f:
-        f.write("\n".join(GOLDEN_LOG) + "\n")
-    with open(os.path.join(root, "domains_map.tsv"), "w") as f:
-        f.write("\n".join(GOLDEN_REGISTRY) + "\n")
-    with open(os.path.join(root, "country_map.tsv"), "w") as f:
-        f.write('"US"\tNorth America\n"CA"\tNorth America\n')
-
-
-def test_golden_files_through_text_sources_and_sinks(spark, scratch_dir):
-    _golden_files(scratch_dir)
+def _line(day, clock, domain, size, country):
+    # A made-up request for the test.
+    return f'{day}\t{clock}\t10.1.2.3\tGET\t/{domain}.cdn.example/x.bin\t206\t{size}\t9\t"-"\t"probe"\t"-"\t"{country}"'
+
+
+def _write_raw_inputs(root, line_end):
+    """Made-up raw files: two log files, three registered domains, three countries."""
+    night = ["#made for this test", _line("2026-05-02", "23:59:59", "video.test", 700, "JP"), _line("2026-05-03", "00:00:00", "video.test", 40, "JP")]
+    day = [_line("2026-05-03", "09:30:00", "video.test", 5, "BR"), "#end", _line("2026-05-03", "10:00:01", "music.test", 900, "DE")]
+    for name, lines in (("access_2026050223", night), ("access_2026050309", day)):
+        os.makedirs(os.path.join(root, "logs", "edge-q7-0002"), exist_ok=True)
+        with gzip.open(os.path.join(root, "logs", "edge-q7-0002", f"{name}.log.gz"), "wb") as f:
+            f.write("".join(x + line_end for x in lines).encode())
+    with open(os.path.join(root, "registry.tsv"), "w", newline="") as f:
+        f.write("".join(f"{d}\t{a}\tsni\t{p}{line_end}" for d, a, p in (("music.test", "7", "m"), ("quiet.test", "8", "q"), ("video.test", "7", "v"))))
+    with open(os.path.join(root, "countries.tsv"), "w", newline="") as f:
+        f.write("".join(f'"{c}"\t{r}{line_end}' for c, r in (("BR", "South America"), ("DE", "EMEA"), ("JP", "Japan"))))
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_raw_files_through_text_sources_and_sinks(spark, scratch_dir, line_end):
+    _write_raw_inputs(scratch_dir, line_end)
     lines = read_access_log_files(spark, os.path.join(scratch_dir, "logs"))
-    assert lines.count() == 22
-    first = lines.filter("line_no = 1").collect()[0]
-    assert first["file_name"] == "edge-x1-0001/access_2015033000.log.gz"
-    registry = read_domain_registry_file(spark, os.path.join(scratch_dir, "domains_map.tsv"))
-    country_map = read_country_map_file(spark, os.path.join(scratch_dir, "country_map.tsv"))
-    period = C.BillingPeriod("2015-03-30T12:00:00Z", "2015-03-31T12:00:00Z")
+    assert {(r["file_name"], r["line_no"]) for r in lines.collect()} == {
+        (f"edge-q7-0002/access_{stamp}.log.gz", n) for stamp in ("2026050223", "2026050309") for n in (1, 2, 3)
+    }
+    registry = read_domain_registry_file(spark, os.path.join(scratch_dir, "registry.tsv"))
+    country_map = read_country_map_file(spark, os.path.join(scratch_dir, "countries.tsv"))
+    period = C.BillingPeriod("2026-05-03T00:00:00Z", "2026-05-04T00:00:00Z")
     paths = BillingPaths.under(os.path.join(scratch_dir, "out"))
     assert run_billing(lines, registry, country_map, period, paths) == {}
     events = sinks.read_billing_events(spark, paths.events)
-    assert events.count() == 80
-    nonzero = {
-        (r["domain"], r["metric"], r["region"], r["quantity"])
-        for r in events.filter("quantity <> 0").collect()
+    assert events.count() == 3 * 16
+    assert {tuple(r) for r in events.filter("quantity <> 0").select("domain", "metric", "region", "quantity").collect()} == {
+        ("music.test", "bandwidthOut", "EMEA", 900),
+        ("music.test", "requestCount", "EMEA", 1),
+        ("video.test", "bandwidthOut", "Japan", 40),
+        ("video.test", "requestCount", "Japan", 1),
+        ("video.test", "bandwidthOut", "South America", 5),
+        ("video.test", "requestCount", "South America", 1),
     }
-    assert nonzero == {
-        ("192.0.2.10", "bandwidthOut", "North America", 90623),
-        ("192.0.2.10", "requestCount", "North America", 13),
-        ("shop.test", "bandwidthOut", "North America", 9288),
-        ("shop.test", "requestCount", "North America", 6),
-    }
-    assert sinks.read_usage_summary(spark, paths.summary).count() == 5
+
+
+def test_dense_usage_refuses_unknown_regions(spark):
+    # Made-up totals with a region outside the eight billing regions.
+    totals = spark.createDataFrame([("a.test", "Mars", 5, 1)], "domain string, region string, bytes bigint, requests bigint")
+    with pytest.raises(Exception, match="not a billing region: Mars"):
+        dense_usage_by_domain(totals).collect()
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_time_differences_ignore_the_session_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        row = spark.sql("SELECT timestamp_ntz'2026-03-08 01:50:00' AS a, timestamp_ntz'2026-03-08 03:05:00.9' AS b")
+        assert row.select(seconds_between(F.col("a"), F.col("b"))).first()[0] == 75 * 60
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
 
 
 def test_missing_log_glob_fails(spark, scratch_dir):
