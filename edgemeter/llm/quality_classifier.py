@@ -94,11 +94,17 @@ def fit_rules(
     """
     statistics = text_statistics(F.col(f"`{text_col}`"))
     names = list(statistics)
+    # Statistics first, so that no text travels to the task that picks the rows.
     sample = cut_lineage(
         labelled.where(F.col(f"`{label_col}`").isin(0, 1))
-        .orderBy(F.xxhash64(f"`{id_col}`"))
+        .select(
+            F.xxhash64(f"`{id_col}`").alias("place"),
+            F.col(f"`{label_col}`").cast("double").alias("label"),
+            *[c.alias(n) for n, c in statistics.items()],
+        )
+        .orderBy("place")
         .limit(max_rows)
-        .select(F.col(f"`{label_col}`").cast("double").alias("label"), *[c.alias(n) for n, c in statistics.items()])
+        .drop("place")
     )
     counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if len(counts) < 2:
@@ -121,10 +127,11 @@ def fit_rules(
 
 def score_quality(docs: DataFrame, ensemble: RuleEnsemble, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """``docs`` with the probability of label 1; a column of that name gives way."""
-    # Named first, so that each statistic is computed once however many rules use it.
-    statistics = text_statistics(F.col(f"`{text_col}`"))
-    packed = docs.withColumn("quality_statistics", F.array(*[c.cast("double") for c in statistics.values()]))
-    named = {n: F.get("quality_statistics", F.lit(i)) for i, n in enumerate(statistics)}
+    # Behind a generator each statistic is computed once per text: a filter on the
+    # score would otherwise be moved down with a copy of them for every rule.
+    statistics = F.struct(*[c.cast("double").alias(n) for n, c in text_statistics(F.col(f"`{text_col}`")).items()])
+    packed = docs.select("*", F.explode(F.array(statistics)).alias("quality_statistics"))
+    named = {n: F.col(f"quality_statistics.{n}") for n in text_statistics(F.lit(""))}
     return packed.withColumn(score_col, ensemble.score(named)).drop("quality_statistics")
 
 
