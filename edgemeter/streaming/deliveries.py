@@ -3,16 +3,16 @@
 Log files land in a folder as they are delivered; each landed file holds the
 lines of one or more deliveries with columns ``file_name``, ``line_no``,
 ``value``, ``delivery`` (1 for the first delivery of a file, 2 for a redelivery,
-...) and ``delivered_at``. A delivery is always read whole by one micro-batch.
+...) and ``delivered_at``. A delivery may span landed files and micro-batches;
+copies of one line position must share a landed file.
 
 ``DeliveryStream`` runs a Structured Streaming query whose ``foreachBatch`` sink
 
-1. keeps, per log file, only its first delivery: files committed by an earlier
-   micro-batch are skipped, and within a batch only the lowest delivery number
-   of each file stays;
+1. keeps, per log file, only one delivery: the one an earlier micro-batch chose,
+   else the lowest delivery number in this batch;
 2. removes repeated line positions inside that delivery;
 3. hands the lines to a job-specific function and stores its result as the
-   micro-batch's partial, together with the batch's file names.
+   micro-batch's partial, together with the deliveries it chose.
 
 Both writes overwrite the partition of the micro-batch id. Spark replays an
 unfinished micro-batch with the same id after a restart, so a replay replaces
@@ -54,11 +54,10 @@ def _overwrite_partition(df: DataFrame, path: str) -> None:
     )
 
 
-def first_deliveries(batch: DataFrame, seen_files: DataFrame | None) -> DataFrame:
-    """Lines of each file's first delivery that no earlier micro-batch committed."""
-    fresh = batch if seen_files is None else batch.join(seen_files, "file_name", "left_anti")
-    first = fresh.groupBy("file_name").agg(F.min("delivery").alias("delivery"))
-    return fresh.join(first, ["file_name", "delivery"], "left_semi")
+def newly_chosen(batch: DataFrame, chosen: DataFrame | None) -> DataFrame:
+    """(file_name, delivery) to keep for the batch's files that have no choice yet."""
+    fresh = batch if chosen is None else batch.join(chosen, "file_name", "left_anti")
+    return fresh.groupBy("file_name").agg(F.min("delivery").alias("delivery"))
 
 
 @dataclass(frozen=True)
@@ -67,7 +66,7 @@ class DeliveryStream:
 
     ``per_batch(lines)`` maps the micro-batch's first-delivery lines (copies of a
     position may still be present; the job removes them if it needs to) to the
-    rows to keep. ``state_dir`` holds the checkpoint, partials and seen files.
+    rows to keep. ``state_dir`` holds the checkpoint, partials and chosen deliveries.
     """
 
     state_dir: str
@@ -82,18 +81,19 @@ class DeliveryStream:
         return f"{self.state_dir}/partials"
 
     @property
-    def seen(self) -> str:
-        return f"{self.state_dir}/seen_files"
+    def chosen(self) -> str:
+        return f"{self.state_dir}/chosen_deliveries"
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = _read_or_none(spark, self.seen)
-        if seen is not None:
-            seen = seen.filter(F.col("batch_id") != batch_id).select("file_name")
-        lines = first_deliveries(batch, seen)
+        earlier = _read_or_none(spark, self.chosen)
+        if earlier is not None:
+            earlier = earlier.filter(F.col("batch_id") != batch_id).select("file_name", "delivery")
+        new = newly_chosen(batch, earlier)
+        kept = new if earlier is None else earlier.unionByName(new)
+        lines = batch.join(kept, ["file_name", "delivery"], "left_semi")
         _overwrite_partition(self.per_batch(lines).withColumn("batch_id", F.lit(batch_id)), self.partials)
-        files = lines.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id))
-        _overwrite_partition(files, self.seen)
+        _overwrite_partition(new.withColumn("batch_id", F.lit(batch_id)), self.chosen)
 
     def start(self, landed: DataFrame, trigger_available_now: bool = True) -> StreamingQuery:
         """Start the query on a streaming DataFrame of landed deliveries."""

@@ -43,3 +43,14 @@ def test_replayed_and_redelivered_batches_add_nothing(spark, scratch_dir):
         for r in stream.partial_rows(spark).groupBy("file_name").agg(F.sum("lines").alias("lines")).collect()
     }
     assert totals == {"a.log.gz": 2, "b.log.gz": 1, "c.log.gz": 1}
+
+
+def test_delivery_spanning_micro_batches_counts_whole(spark, scratch_dir):
+    t0 = dt.datetime(2026, 3, 10, 12, 0, 0)
+    # Made-up delivery of four lines in two parts, with a whole redelivery between them.
+    stream = DeliveryStream(scratch_dir, _count_lines)
+    parts = [[(n, 1) for n in (1, 2)], [(n, 2) for n in (1, 2, 3, 4)], [(n, 1) for n in (3, 4)]]
+    for batch_id, part in enumerate(parts):
+        rows = [("a.log.gz", line_no, "x", delivery, t0) for line_no, delivery in part]
+        stream._process(_landed(spark, rows), batch_id)
+    assert stream.partial_rows(spark).agg(F.sum("lines")).first()[0] == 4
