@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from edgemeter import config as C
 from edgemeter.operators.dimensions import country_map_last_wins, region_lookup
 from edgemeter.operators.events import event_ids, usage_events
-from edgemeter.operators.parse import classified_lines
+from edgemeter.operators.parse import classified_lines, rejected_records
 from edgemeter.operators.usage import all_domain_usage, dense_usage_by_domain
 from edgemeter.session import fresh_dir
-from edgemeter.sources.tables import Tables, distinct_positions
+from edgemeter.sources.tables import Tables, distinct_positions, require_log_lines
 
 _PERIOD_KEYS = ("period_name", "domain")
 
@@ -60,7 +60,7 @@ def period_usage_totals(
     A line inside a period has the same status there as with no period limit, so
     lines are classified once and only the billable ones are fanned out.
     """
-    classified = classified_lines(lines, None, domain_pattern)
+    classified = classified_lines(require_log_lines(lines), None, domain_pattern)
     status = F.col("line_status")
     ok = status == C.OK
     billable = classified.filter(status.isin(*C.BILLABLE_STATUSES)).select(
@@ -136,14 +136,28 @@ def backfill_events(
     return event_ids(envelope, carry=("period_name",))
 
 
+def backfill_rejects(lines: DataFrame, periods: list[tuple[str, C.BillingPeriod]]) -> DataFrame:
+    """Lines that a run of any of the periods would reject, each once, with reason and text."""
+    in_a_period = F.exists(
+        _period_array(periods), lambda p: (F.col("ts") >= p["start"]) & (F.col("ts") <= p["end"])
+    )
+    classified = classified_lines(lines, None).filter(F.col("ts").isNull() | in_a_period)
+    return distinct_positions(rejected_records(classified))
+
+
+def run_backfill(tables: Tables, output_dir: str) -> None:
+    """Bill every listed period; writes ``events`` and ``rejects`` under ``output_dir``."""
+    periods = load_periods(tables.billing_periods)
+    events = backfill_events(tables.log_lines, tables.domain_registry, tables.country_map, periods)
+    events.write.parquet(f"{output_dir}/events")
+    backfill_rejects(tables.log_lines, periods).write.parquet(f"{output_dir}/rejects")
+
+
 def billing_backfill_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bill every listed period in one run; events are written once and read back."""
-    t = Tables.of(spark, tables_dir)
-    periods = load_periods(t.billing_periods)
-    events = backfill_events(t.log_lines, t.domain_registry, t.country_map, periods)
-    path = fresh_dir(spark, "backfill-events")
-    events.write.parquet(path)
-    return spark.read.parquet(path)
+    """Bill every listed period in one run and return the written events, read back."""
+    output_dir = fresh_dir(spark, "backfill")
+    run_backfill(Tables.of(spark, tables_dir), output_dir)
+    return spark.read.parquet(f"{output_dir}/events")
 
 
 # -- ledger ------------------------------------------------------------------------------

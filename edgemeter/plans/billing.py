@@ -35,6 +35,7 @@ from edgemeter.operators.usage import all_domain_usage, dense_usage_by_domain
 from edgemeter.session import cut_lineage, fresh_dir
 from edgemeter.sources.sinks import (
     read_billing_events,
+    read_usage_summary,
     sink_billing_events,
     sink_rejects,
     sink_usage_summary,
@@ -222,10 +223,10 @@ def run_billing(
         fatal = {r["line_status"]: int(r["lines"]) for r in fatal_counts_of(outcomes).collect()}
         if fatal and on_error == "fail":
             raise FatalLinesError(fatal)
-        summary = usage_summary_of(outcomes, registry, country_regions)
-        sink_usage_summary(summary, paths.summary)
+        sink_usage_summary(usage_summary_of(outcomes, registry, country_regions), paths.summary)
         sink_rejects(rejects_of(outcomes), paths.rejects)
-        sink_billing_events(events_of(summary, period, offer_model), paths.events)
+        written = read_usage_summary(lines.sparkSession, paths.summary)
+        sink_billing_events(events_of(written, period, offer_model), paths.events)
     finally:
         outcomes.unpersist()
     return fatal

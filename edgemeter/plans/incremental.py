@@ -30,7 +30,7 @@ from edgemeter.plans.billing import (
 )
 from edgemeter.session import fresh_dir
 from edgemeter.sources import sinks
-from edgemeter.sources.tables import Tables, distinct_positions
+from edgemeter.sources.tables import Tables, distinct_positions, require_log_lines
 
 # Batch keys are 'd' and the arrival day (d20260305), which partition discovery
 # keeps as text; files with no recorded arrival get a key that sorts after them.
@@ -78,6 +78,10 @@ class BatchState:
     def plan(self) -> str:
         return f"{self.root}/file_batches"
 
+    @property
+    def lines(self) -> str:
+        return f"{self.root}/lines_by_batch"
+
     @property
     def results(self) -> str:
         return f"{self.root}/batch_results"
@@ -88,10 +92,16 @@ class BatchState:
 
 
 def _planned_batches(spark: SparkSession, state: BatchState, log_lines: DataFrame, log_files: DataFrame) -> DataFrame:
-    """The file-to-batch plan, fixed at the first start and reused on every restart."""
+    """The file-to-batch plan, fixed at the first start and reused on every restart.
+
+    The lines are stored by batch before it, so each batch reads only its own.
+    """
     plan = _read_or_none(spark, state.plan)
     if plan is None:
-        file_batches(log_lines, log_files).write.mode("overwrite").parquet(state.plan)
+        batches = file_batches(log_lines, log_files)
+        by_batch = log_lines.join(batches.select("file_name", "batch"), "file_name")
+        by_batch.write.mode("overwrite").partitionBy("batch").parquet(state.lines)
+        batches.write.mode("overwrite").parquet(state.plan)
         plan = spark.read.parquet(state.plan)
     return plan
 
@@ -124,12 +134,9 @@ def run_in_batches(
         if max_batches is not None and done_now >= max_batches:
             return False
         files = plan.filter(F.col("batch") == batch).select("file_name")
-        if committed is not None:
-            files = files.join(committed.select("file_name"), "file_name", "left_anti")
-        lines = log_lines.join(files, "file_name", "left_semi")
+        lines = spark.read.parquet(state.lines).filter(F.col("batch") == batch).drop("batch")
         process(lines, batch)
         _overwrite_partition(files.withColumn("batch", F.lit(batch)), state.committed, "batch")
-        committed = spark.read.parquet(state.committed)
         done_now += 1
     return True
 
@@ -162,6 +169,7 @@ def resume_billing(
     and writes summary, rejects and events, replacing any earlier partial output.
     """
     state = BatchState(state_dir)
+    require_log_lines(tables.log_lines)
 
     def keep_outcomes(lines: DataFrame, batch: str) -> None:
         rows = line_outcomes(lines, period).withColumn("batch", F.lit(batch))

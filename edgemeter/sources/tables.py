@@ -8,6 +8,9 @@ The five inputs are:
 * ``country_map``     line_no, country_code, region
 * ``billing_periods`` period_name, start_text, end_text
 
+``registry_snapshots``, for the report of registry changes, holds dated copies of the
+registry: its columns and snapshot_date.
+
 Readers only declare scans; Catalyst prunes columns and pushes filters into them.
 """
 
@@ -81,6 +84,10 @@ class Tables:
     def billing_periods(self) -> DataFrame:
         return read_table(self.spark, self.root, "billing_periods")
 
+    @property
+    def registry_snapshots(self) -> DataFrame:
+        return read_table(self.spark, self.root, "registry_snapshots")
+
 
 def store_bucketed_log_lines(
     lines: DataFrame, table: str, buckets: int, path: str | None = None

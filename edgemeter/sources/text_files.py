@@ -1,15 +1,14 @@
 """Readers for the raw text inputs: gzip access logs and headerless TSV dimensions.
 
 These produce the same shapes as the Parquet tables, so every operator runs on
-either. Files are read whole (``wholetext``) and split into lines with
-``posexplode``, which gives each line its exact 1-based position in its file with
-built-in expressions only. Access logs are hourly per edge node, so one file is a
-modest unit of work; gzip files are never split across tasks anyway.
+either. Files are read line by line, and a line's 1-based position is its rank among
+the lines of its file, so no file has to fit in memory. The shuffle by file that
+this takes also serves the later removal of repeated positions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgemeter.sources.tables import NoLogInputError
@@ -19,23 +18,24 @@ class MalformedDimensionError(ValueError):
     """Raised when a registry or country-map line has too few fields."""
 
 
+def _text_lines(spark: SparkSession, path: str, *extra: Column) -> DataFrame:
+    """``extra`` and each line's text; lines end in LF or CR LF."""
+    value = F.col("value")
+    text = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return spark.read.text(path, lineSep="\n").select(*extra, text.alias("value"))
+
+
 def _lines_with_positions(spark: SparkSession, pattern: str, name_depth: int) -> DataFrame:
-    whole = spark.read.text(pattern, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), "value"
-    )
-    parts = F.split(F.col("value"), "\r?\n", -1)
-    # A final newline ends the last line rather than starting an empty one; an empty
-    # file has no lines at all.
-    lines = (
-        F.when(F.col("value") == "", F.array().cast("array<string>"))
-        .when(F.col("value").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1))
-        .otherwise(parts)
-    )
-    path_parts = F.split(F.col("path"), "/")
-    file_name = F.array_join(F.slice(path_parts, -name_depth, name_depth), "/")
-    return whole.select(file_name.alias("file_name"), F.posexplode(lines)).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("col").alias("value")
+    path_parts = F.split(F.col("_metadata.file_path"), "/")
+    lines = _text_lines(
+        spark,
+        pattern,
+        F.array_join(F.slice(path_parts, -name_depth, name_depth), "/").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
     )
+    in_file = Window.partitionBy("file_name").orderBy("block", "row")
+    return lines.select("file_name", F.row_number().over(in_file).cast("bigint").alias("line_no"), "value")
 
 
 def read_access_log_files(
@@ -72,7 +72,7 @@ def read_domain_registry_file(spark: SparkSession, path: str) -> DataFrame:
     Extra fields are ignored; a line with fewer than four fields, blank lines
     included, fails the read. An empty SSL type becomes null, as in the table.
     """
-    raw = spark.read.text(path).select("value", F.split("value", "\t", -1).alias("t"))
+    raw = _text_lines(spark, path).select("value", F.split("value", "\t", -1).alias("t"))
     _require_fields(raw, 4, "domain registry")
     return raw.select(
         F.get("t", 0).alias("domain"),
