@@ -7,22 +7,6 @@ from pyspark.sql import functions as F
 
 from edgemeter import config as C
 
-# Largest lookup table that is shipped whole to every task. The country map holds a
-# few hundred codes; anything near this bound is not a country map any more and is
-# joined with a shuffle instead.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``small`` for a broadcast join only after checking its row count.
-
-    The count reads at most ``max_rows + 1`` rows. Beyond the bound the table is
-    returned unmarked, so the planner falls back to a shuffle join.
-    """
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return small
-
 
 def project_registry(domain_registry: DataFrame) -> DataFrame:
     """Registry fields in their billing roles; every row kept, values unchanged.
@@ -57,12 +41,10 @@ def country_map_last_wins(country_map: DataFrame) -> DataFrame:
 def region_lookup(df: DataFrame, country_regions: DataFrame) -> DataFrame:
     """Attach ``region`` from ``country_code``; an unknown or null code bills to 'None'.
 
-    Matching is exact text, quotes included. The map is broadcast when its size is
-    within bound, so the lookup is a map-side hash join with no shuffle of ``df``.
+    Matching is exact text, quotes included. Spark ships the map to every task while
+    it is below the session's broadcast threshold, so ``df`` isn't shuffled.
     """
-    lookup = bounded_broadcast(
-        country_regions.select("country_code", F.col("region").alias("_mapped_region"))
-    )
+    lookup = country_regions.select("country_code", F.col("region").alias("_mapped_region"))
     return df.join(lookup, "country_code", "left").select(
         *[c for c in df.columns],
         F.coalesce(F.col("_mapped_region"), F.lit(C.UNMAPPED_REGION)).alias("region"),

@@ -95,15 +95,6 @@ def classified_lines(
     return with_line_status(parse_lines(lines, domain_pattern), period)
 
 
-def usable_lines(
-    lines: DataFrame,
-    period: C.BillingPeriod | None,
-    domain_pattern: str = C.DEFAULT_DOMAIN_PATTERN,
-) -> DataFrame:
-    """Only the lines that bill real usage (status ``ok``) for the period or for all time."""
-    return classified_lines(lines, period, domain_pattern).filter(F.col("line_status") == C.OK)
-
-
 # -- operators with one row per line -------------------------------------------------
 
 

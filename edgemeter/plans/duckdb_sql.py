@@ -583,7 +583,33 @@ GROUP BY domain, region"""
 )
 
 # Statements by the name of the query they describe.
+# Silent hours, grouped into runs by their distance from their rank.
+EDGE_LOG_GAPS = f"""WITH {LINE_CTES},
+nodes AS (SELECT split_part(file_name, '/', 1) AS node FROM log_lines
+          UNION SELECT split_part(file_name, '/', 1) FROM log_files),
+hours AS (SELECT unnest(generate_series(TIMESTAMP '{_START}', TIMESTAMP '{_END}' - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS h),
+active AS (SELECT DISTINCT split_part(file_name, '/', 1) AS node, date_trunc('hour', ts) AS h
+           FROM typed WHERE ts IS NOT NULL AND NOT starts_with(value, '#')),
+silent AS (SELECT node, h, h - to_hours(row_number() OVER (PARTITION BY node ORDER BY h)) AS run
+           FROM nodes CROSS JOIN hours WHERE (node, h) NOT IN (SELECT (node, h) FROM active))
+SELECT node, min(h) AS gap_start, count(*) AS gap_hours FROM silent GROUP BY node, run"""
+
+REGISTRY_CHANGES = """WITH counts AS (
+  SELECT snapshot_date AS d, domain, account_id, project_id, count(*) AS n FROM registry_snapshots GROUP BY ALL),
+pairs AS (SELECT d, lag(d) OVER (ORDER BY d) AS p FROM (SELECT DISTINCT d FROM counts)),
+keys AS (SELECT DISTINCT pairs.d, p, domain, account_id, project_id
+         FROM pairs JOIN counts c ON c.d = pairs.d OR c.d = p WHERE p IS NOT NULL),
+sides AS (SELECT k.*, coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after FROM keys k
+  LEFT JOIN counts b ON b.d = k.p AND (b.domain, b.account_id, b.project_id) IS NOT DISTINCT FROM (k.domain, k.account_id, k.project_id)
+  LEFT JOIN counts a ON a.d = k.d AND (a.domain, a.account_id, a.project_id) IS NOT DISTINCT FROM (k.domain, k.account_id, k.project_id))
+SELECT d AS snapshot_date, p AS previous_date, domain, account_id, project_id,
+  CASE WHEN max(rows_after - rows_before) OVER w > 0 AND min(rows_after - rows_before) OVER w < 0 THEN 'reassigned'
+       WHEN rows_after > rows_before THEN 'added' ELSE 'removed' END AS change, rows_before, rows_after
+FROM sides WHERE rows_before <> rows_after WINDOW w AS (PARTITION BY d, domain)"""
+
 BY_QUERY: dict[str, str] = {
+    "edge_log_gaps": EDGE_LOG_GAPS,
+    "registry_changes": REGISTRY_CHANGES,
     "scan_access_logs": SCAN_ACCESS_LOGS,
     "scan_domain_registry": SCAN_DOMAIN_REGISTRY,
     "scan_country_map": SCAN_COUNTRY_MAP,

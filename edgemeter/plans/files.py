@@ -7,7 +7,7 @@ which lines a billing run would reject or stop on. Per-file aggregates are small
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgemeter import config as C
@@ -135,11 +135,13 @@ def late_usage_adjustments(
     """Usage a bill closed ``close_after_hours`` after the period end would miss.
 
     Late lines belong to files first delivered after the cut-off, or never
-    recorded as delivered. Lines are totalled per (file, domain, country) first,
-    so the join with the per-file arrivals sees one row per such group.
+    recorded as delivered. Lines of the other files go before anything is parsed.
     """
     t = Tables.of(spark, tables_dir)
-    outcomes = classified_lines(t.log_lines, period)
+    cutoff = F.lit(period.end.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    cutoff = F.timestamp_add("HOUR", F.lit(close_after_hours), cutoff)
+    in_time = first_arrivals(t.log_files).filter(F.col("first_arrived_at") <= cutoff).select("file_name")
+    outcomes = classified_lines(t.log_lines.join(in_time, "file_name", "left_anti"), period)
     status = F.col("line_status")
     ok = status == C.OK
     billable = outcomes.filter(status.isin(*C.BILLABLE_STATUSES)).select(
@@ -149,19 +151,8 @@ def late_usage_adjustments(
         F.when(ok, F.col("country_code")).alias("country_code"),
         F.when(ok, F.col("bytes")).otherwise(F.lit(0).cast("bigint")).alias("bytes"),
     )
-    per_file = (
-        distinct_positions(billable)
-        .groupBy("file_name", "domain", "country_code")
-        .agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("requests"))
-    )
-    cutoff = F.lit(period.end.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    cutoff = F.timestamp_add("HOUR", F.lit(close_after_hours), cutoff)
-    arrivals = first_arrivals(t.log_files).select("file_name", "first_arrived_at")
-    late = per_file.join(arrivals, "file_name", "left").filter(
-        F.col("first_arrived_at").isNull() | (F.col("first_arrived_at") > cutoff)
-    )
-    per_code = late.groupBy("domain", "country_code").agg(
-        F.sum("bytes").alias("bytes"), F.sum("requests").alias("requests")
+    per_code = distinct_positions(billable).groupBy("domain", "country_code").agg(
+        F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("requests")
     )
     per_region = (
         D.region_lookup(per_code, D.country_map_last_wins(t.country_map))
@@ -171,16 +162,6 @@ def late_usage_adjustments(
     return D.only_registered(per_region, t.domain_registry).select("domain", "region", "bytes", "requests")
 
 
-def reject_monitor_counts(lines: DataFrame, period: Period) -> DataFrame:
-    """Rejected and fatal lines per edge location and reason (batch form)."""
-    rejected = classified_lines(lines, period).filter(F.col("line_status").isin(*C.REJECT_STATUSES))
-    once = distinct_positions(rejected.select("file_name", "line_no", "line_status"))
-    return once.groupBy(pop_of(F.col("file_name")).alias("pop"), "line_status").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
-
-
-
 def rejects_by_file_and_reason(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
 ) -> DataFrame:
@@ -192,3 +173,37 @@ def rejects_by_file_and_reason(
     return once.groupBy("file_name", F.col("line_status").alias("reason")).agg(
         F.count(F.lit(1)).alias("lines")
     ).select("file_name", pop_of(F.col("file_name")).alias("pop"), "reason", "lines")
+
+
+def edge_log_gaps(
+    spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
+) -> DataFrame:
+    """Runs of whole hours of the period in which an edge node logged no request.
+
+    Such a gap hints at lost logs and unbilled traffic. A node is the folder of its
+    files; one that is only in the manifest, or has no line in the period, is silent
+    throughout. Lines shrink to (node, hour) before the shuffle, so the window that
+    looks for the next active hour sees at most one row per hour of the period.
+    """
+    t = Tables.of(spark, tables_dir)
+    start = F.lit(period.start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    hours = int((period.end - period.start).total_seconds() // 3600)
+    node = F.substring_index("file_name", "/", 1).alias("node")
+    hour = F.floor(seconds_between(start, F.col("ts")) / 3600)
+    request = ~F.col("value").startswith("#") & hour.between(0, hours - 1)
+    # Hour -1 stands for the period's start and gives every node a first row.
+    active = parse_lines(t.log_lines).select(
+        node, F.explode(F.array(F.lit(-1).cast("bigint"), F.when(request, hour))).alias("hour")
+    )
+    delivered = t.log_files.select(node, F.lit(-1).cast("bigint").alias("hour"))
+    seen = active.filter(F.col("hour").isNotNull()).unionByName(delivered).distinct()
+    following = F.lead("hour", 1, hours).over(Window.partitionBy("node").orderBy("hour"))
+    return (
+        seen.withColumn("gap_hours", following - F.col("hour") - 1)
+        .filter(F.col("gap_hours") > 0)
+        .select(
+            "node",
+            F.timestamp_add("HOUR", (F.col("hour") + 1).cast("int"), start).alias("gap_start"),
+            "gap_hours",
+        )
+    )

@@ -39,8 +39,11 @@ def registered_daily_bytes(t: Tables) -> DataFrame:
     """(domain, day, bytes) over every day from the first to the last day of data,
     silent days included as 0, for registered domains with traffic."""
     lines = ok_lines(t, None, "domain", F.to_date("ts").alias("day"), "bytes")
-    daily = D.only_registered(
-        lines.groupBy("domain", "day").agg(F.sum("bytes").alias("bytes")), t.domain_registry
+    # Checkpointed: the fit and the forecast go over these few rows many times.
+    daily = cut_lineage(
+        D.only_registered(
+            lines.groupBy("domain", "day").agg(F.sum("bytes").alias("bytes")), t.domain_registry
+        )
     )
     first_day, last_day = daily.agg(F.min("day"), F.max("day")).collect()[0]
     domains = daily.select("domain").distinct()

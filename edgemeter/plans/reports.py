@@ -7,6 +7,9 @@ joins see per-domain totals, not raw lines.
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +20,6 @@ from edgemeter.operators.events import usage_events
 from edgemeter.operators.usage import long_usage
 from edgemeter.plans.billing import line_outcomes, usage_summary_of
 from edgemeter.plans.common import ok_lines, run_seed, salted_top_k
-from edgemeter.session import cut_lineage
 from edgemeter.sources.tables import Tables
 
 Period = C.BillingPeriod
@@ -257,11 +259,11 @@ def top_uris_by_domain(
         .groupBy("domain", "uri")
         .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"))
     )
-    registered = D.only_registered(per_uri, t.domain_registry)
+    # Ranked before the registry join, which would put a busy domain's URIs in one task.
     ranked = salted_top_k(
-        registered, "domain", [F.col("requests").desc(), F.col("uri").asc()], k, spread_by="uri"
+        per_uri, "domain", [F.col("requests").desc(), F.col("uri").asc()], k, spread_by="uri"
     )
-    return ranked.select("domain", F.col("rank").cast("int"), "uri", "requests", "bytes")
+    return D.only_registered(ranked, t.domain_registry).select("domain", F.col("rank").cast("int"), "uri", "requests", "bytes")
 
 
 def referer_host(referer: str = "referer"):
@@ -288,11 +290,10 @@ def top_referer_hosts_by_domain(
         .groupBy("domain", "host")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
-    registered = D.only_registered(per_host, t.domain_registry)
     ranked = salted_top_k(
-        registered, "domain", [F.col("requests").desc(), F.col("host").asc()], k, spread_by="host"
+        per_host, "domain", [F.col("requests").desc(), F.col("host").asc()], k, spread_by="host"
     )
-    return ranked.select("domain", F.col("rank").cast("int"), "host", "requests")
+    return D.only_registered(ranked, t.domain_registry).select("domain", F.col("rank").cast("int"), "host", "requests")
 
 
 def audit_sample_lines(
@@ -412,10 +413,13 @@ def response_size_histogram(
 def repeated_request_lines(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
 ) -> DataFrame:
-    """Billed lines whose text repeats at another position of the same file."""
-    t = Tables.of(spark, tables_dir)
-    lines = ok_lines(t, period, "domain", "value", "bytes")
-    copies = lines.groupBy("file_name", "value", "domain", "bytes").agg(
+    """Billed lines whose text repeats at another position of the same file.
+
+    Texts are compared by SHA-256, so the shuffles carry digests, not lines.
+    """
+    t = replace(Tables.of(spark, tables_dir), requests=None)
+    lines = ok_lines(t, period, "domain", F.sha2("value", 256).alias("digest"), "bytes")
+    copies = lines.groupBy("file_name", "digest", "domain", "bytes").agg(
         F.count(F.lit(1)).alias("copies")
     )
     repeated = copies.filter(F.col("copies") > 1).groupBy("domain").agg(
@@ -523,16 +527,66 @@ def heavy_hitter_uris_approx(
     period: Period = C.DEFAULT_PERIOD,
     share: float = 0.001,
 ) -> DataFrame:
-    """URIs carrying at least ``share`` of all billed requests.
+    """URIs carrying at least ``share`` of all billed requests, with estimated counts.
 
-    Requests are counted per URI with a partial (map-side) aggregation, so each
-    task's memory is bounded by spilling rather than by the number of URIs, and
-    the threshold is applied to exact counts: every URI at or above the share is
-    listed and none below it. The per-URI counts are checkpointed once; the
-    total is their sum, so the logs are read once.
+    A frequent-items sketch tracks ``20 / share`` URIs, however many there are; its
+    counts are off by less than 0.15 ``share`` of all requests. Listing what it puts
+    at 0.75 ``share`` or more therefore misses no URI at or above ``share`` and lists
+    none below half of it.
     """
     t = Tables.of(spark, tables_dir)
-    lines = ok_lines(t, period, "uri")
-    per_uri = cut_lineage(lines.groupBy("uri").agg(F.count(F.lit(1)).alias("requests")))
-    total = per_uri.agg(F.sum("requests")).collect()[0][0] or 0
-    return per_uri.filter(F.col("requests") >= F.lit(total * share)).select("uri", "requests")
+    tracked, most = math.ceil(20 / share), math.ceil(2 / share)
+    sketch = ok_lines(t, period, "uri").agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(uri, {most}, {tracked})").alias("top")
+    )
+    return (
+        sketch.select("total", F.explode("top").alias("top"))
+        .filter(F.col("top.count") >= F.col("total") * (0.75 * share))
+        .select(F.col("top.item").alias("uri"), F.col("top.count").alias("requests"))
+    )
+
+
+def registry_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assignments of domains whose number of rows differs from one registry snapshot
+    to the next: added, removed, or reassigned if the domain both gained and lost some.
+
+    Every snapshot's counts are laid beside those of the snapshot before it by giving
+    each count to its own date and to the next one, then adding up: no self-join.
+    """
+    assignment = ["domain", "account_id", "project_id"]
+    snapshots = Tables.of(spark, tables_dir).registry_snapshots
+    counts = snapshots.groupBy("snapshot_date", *assignment).agg(F.count(F.lit(1)).alias("n"))
+    # One row per snapshot date, so the window over all of them stays small.
+    by_date = Window.orderBy("date")
+    dates = snapshots.select(F.col("snapshot_date").alias("date")).distinct().select(
+        "date", F.lag("date").over(by_date).alias("previous"), F.lead("date").over(by_date).alias("next")
+    )
+    zero = F.lit(0).cast("bigint")
+    sides = counts.join(dates, F.col("snapshot_date") == F.col("date")).select(
+        *assignment,
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("date").alias("snapshot_date"), F.col("previous").alias("previous_date"),
+                    zero.alias("before"), F.col("n").alias("after"),
+                ),
+                F.struct(
+                    F.col("next").alias("snapshot_date"), F.col("date").alias("previous_date"),
+                    F.col("n").alias("before"), zero.alias("after"),
+                ),
+            )
+        ),
+    )
+    changed = (
+        sides.filter(F.col("snapshot_date").isNotNull() & F.col("previous_date").isNotNull())
+        .groupBy("snapshot_date", "previous_date", *assignment)
+        .agg(F.sum("before").alias("rows_before"), F.sum("after").alias("rows_after"))
+        .filter("rows_before <> rows_after")
+    )
+    gained = F.col("rows_after") > F.col("rows_before")
+    of_domain = Window.partitionBy("snapshot_date", "domain")
+    moved = F.bool_or(gained).over(of_domain) & F.bool_or(~gained).over(of_domain)
+    change = F.when(moved, "reassigned").when(gained, "added").otherwise("removed")
+    return changed.select(
+        "snapshot_date", "previous_date", *assignment, change.alias("change"), "rows_before", "rows_after"
+    )

@@ -258,26 +258,29 @@ def client_sessions(
     period: Period = C.DEFAULT_PERIOD,
     gap_seconds: int = SESSION_GAP_SECONDS,
 ) -> DataFrame:
-    """Sessions of each client (address plus user agent) on each registered domain.
+    """Sessions of each client (address plus user agent) on each registered domain."""
+    t = Tables.of(spark, tables_dir)
+    return D.only_registered(all_client_sessions(t, period, gap_seconds), t.domain_registry).select(
+        "domain", "client_ip", "user_agent", "session_start", "session_end", "requests", "bytes"
+    )
 
-    Built in two steps so that one very busy client never lands in a single task:
 
-    1. Local sessions per client and hour of the line time, with Spark's
-       ``session_window`` on the zone-less time; a line joins the session when
-       it comes at most ``gap`` seconds after the session's last line.
-       The hour is part of the grouping key, which spreads a hot client over as
-       many tasks as it has active hours.
-    2. Stitching: per client, local sessions ordered by start join the previous
-       one when they begin at most ``gap`` seconds after it ended. This window
-       sees a handful of rows per active hour, not the client's lines.
+def all_client_sessions(t: Tables, period: Period, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions of each client on every domain, registered or not.
+
+    Built in two steps so that one very busy client never lands in a single task:
 
-    Sessions are built for every domain and then kept for registered domains.
+    1. Totals per client and slice of time as long as the gap. Lines of one slice
+       always share a session, so this is a plain aggregation that Spark starts
+       before the shuffle, however many lines the client has.
+    2. Stitching: per client, slices ordered by start join the previous one when
+       they begin at most ``gap`` seconds after it ended. This window sees one row
+       per active slice, not the client's lines.
     """
-    t = Tables.of(spark, tables_dir)
     lines = ok_lines(t, period, "domain", "client_ip", "user_agent", "ts", "bytes")
     client = ["domain", "client_ip", "user_agent"]
-    window = F.session_window(F.col("ts"), f"{gap_seconds} seconds")
-    local = lines.groupBy(*client, hour_start(F.col("ts")).alias("_hour"), window).agg(
+    time_slice = F.floor(seconds_between(_ntz("1970-01-01 00:00:00"), F.col("ts")) / max(gap_seconds, 1))
+    local = lines.groupBy(*client, time_slice.alias("_slice")).agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("requests"),
@@ -291,27 +294,25 @@ def client_sessions(
     numbered = local.withColumn("_new", starts_new).withColumn(
         "_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    sessions = numbered.groupBy(*client, "_session").agg(
+    return numbered.groupBy(*client, "_session").agg(
         F.min("first_ts").alias("session_start"),
         F.max("last_ts").alias("session_end"),
         F.sum("requests").alias("requests"),
         F.sum("bytes").alias("bytes"),
     )
-    return D.only_registered(sessions, t.domain_registry).select(
-        "domain", "client_ip", "user_agent", "session_start", "session_end", "requests", "bytes"
-    )
 
 
 def session_stats_by_domain(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
 ) -> DataFrame:
     """Number of sessions, mean requests and mean duration per registered domain."""
-    sessions = client_sessions(spark, tables_dir, period)
-    return sessions.groupBy("domain").agg(
+    t = Tables.of(spark, tables_dir)
+    per_domain = all_client_sessions(t, period).groupBy("domain").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.avg("requests").alias("avg_requests"),
         F.avg(seconds_between(F.col("session_start"), F.col("session_end"))).alias("avg_duration_s"),
     )
+    return D.only_registered(per_domain, t.domain_registry)
 
 
 # -- boundaries between billing periods ----------------------------------------------
@@ -320,9 +321,7 @@ def session_stats_by_domain(
 def boundary_second_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usage on seconds where one billing period ends and another starts.
 
-    Inclusive bounds bill such a second in both periods. The periods table is a
-    short parameter list, so the boundary set is small and size-checked before it
-    is broadcast against the lines.
+    Inclusive bounds bill such a second in both periods.
     """
     t = Tables.of(spark, tables_dir)
     periods = t.billing_periods.select(
@@ -342,9 +341,7 @@ def boundary_second_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     starting = periods.groupBy(F.col("start").alias("boundary")).agg(
         F.count(F.lit(1)).alias("periods_starting")
     )
-    bounds = D.bounded_broadcast(
-        shared.join(ending, "boundary", "left").join(starting, "boundary", "left")
-    )
+    bounds = shared.join(ending, "boundary", "left").join(starting, "boundary", "left")
     lines = ok_lines(t, None, F.col("ts").alias("boundary"), "bytes")
     at_bounds = (
         lines.join(bounds.select("boundary"), "boundary", "left_semi")

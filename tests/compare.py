@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("log_lines", "log_files", "domain_registry", "country_map", "billing_periods")
+TABLES = ("log_lines", "log_files", "domain_registry", "country_map", "billing_periods", "registry_snapshots")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

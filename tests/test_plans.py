@@ -67,3 +67,16 @@ def test_bucketed_log_table_removes_the_dedup_shuffle(spark, sf01, scratch_dir):
     assert text.count("Exchange hashpartitioning") == 1
     expected = sorted(map(tuple, line_outcomes(plain.log_lines, C.DEFAULT_PERIOD).collect()), key=repr)
     assert sorted(map(tuple, outcomes.collect()), key=repr) == expected
+
+
+@pytest.mark.parametrize("plan", [reports.top_uris_by_domain, reports.top_referer_hosts_by_domain])
+def test_busy_domains_are_ranked_in_slices(spark, sf01, plan):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(plan(spark, sf01))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The plan prints the last step first: below the first ranking comes its own exchange.
+    first_ranking = text[text.rindex("Window [row_number"):]
+    exchange = next(line for line in first_ranking.splitlines() if "Exchange" in line)
+    assert "domain" in exchange and "_slice" in exchange
