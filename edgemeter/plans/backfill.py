@@ -4,7 +4,7 @@ A backfill bills every period of a ``billing_periods`` table exactly as separate
 runs would, but reads the logs once: each line is classified without a period,
 then fanned out to every period whose bounds contain its time (a line on a
 shared boundary second goes to both periods). The periods table is a short
-parameter list; it is size-checked and shipped to the tasks as a literal array,
+parameter list; it is shipped to the tasks as a literal array,
 so the fan-out is a ``Generate`` with no join and no shuffle.
 """
 

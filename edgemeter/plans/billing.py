@@ -11,7 +11,7 @@ Plan (one scan of the logs):
    This aggregate is persisted: it is small and feeds every later step.
 4. Count fatal lines by reason **before writing anything**. In strict mode any
    fatal line aborts the run.
-5. Look up regions (broadcast of the size-checked country map), reshape to eight
+5. Look up regions of the per-country totals, reshape to eight
    regions per domain, left-join from the registry with zero fill, expand to 16
    events per registry row, stamp the envelope and identifiers, and write.
 
