@@ -1,19 +1,21 @@
-"""A word-pair language model of the whole corpus, and the score of every text under it.
+"""A language model of word triples over the whole corpus, and the score of every text under it.
 
 The model is an interpolated modified Kneser-Ney model. Spark counts words, then
-pairs of words; both end up as sorted arrays in files of the shared folder, which
-workers map into memory and search. The counts of a task travel as packed arrays
-with one entry per different pair, dealt by a hash of the pair, so neither a very
-common word nor a very common pair lands in one task.
+triples of words; from the different triples follow the counts of pairs, and from
+the different pairs those of words. All of them end up as sorted arrays in files of
+the shared folder, which workers map into memory and search. The counts of a task
+travel as packed arrays with one entry per different triple or pair, dealt by a hash
+of the whole of it, so no common word, pair or triple lands in one task.
 
 Words are numbered by their place in the sorted word hashes, so a pair is one
-64-bit key: the number of the first word, then that of the second.
+64-bit key: the number of the first word, then that of the second. A triple's key
+is a 64-bit hash of its pair and its last word.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,8 +30,11 @@ from edgemeter.session import fresh_dir
 
 #: Hash that stands for the end of a text; counted as a word.
 _END = 0x2545F4914F6CDD1D
-#: Word pairs, about, in one file of the model.
-_FILE_PAIRS = 2_000_000
+#: Tokens of the learning texts for each file of triples, and for each of pairs.
+_FILE_TOKENS = 1_000_000
+#: What a file of pairs holds behind its keys: different words before the pair; as
+#: context, its tokens and its triples seen once, twice, more often.
+_PAIR_COLUMNS = ("left", "total", "one", "two", "more")
 #: Entries that a task collects before it merges them.
 _COLLECTED = 1_000_000
 
@@ -96,7 +101,7 @@ class SortedFiles:
         """A column at row numbers; ``missing`` at -1."""
         values = np.full(len(rows), missing, np.float64)
         file = np.searchsorted([f[3] for f in self.files], rows, "right") - 1
-        for i in np.unique(file[rows >= 0]).tolist():
+        for i in np.unique(file[(rows >= 0) & (file >= 0)]).tolist():
             here = np.flatnonzero((file == i) & (rows >= 0))
             values[here] = self._columns(i)[column][rows[here] - self.files[i][3]]
         return values
@@ -115,6 +120,76 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, text
 
 
+def _contexts(word: np.ndarray, text: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pair keys of the two words before each token and of its last two words, itself included.
+
+    ``start`` stands for what precedes a text.
+    """
+    firsts = np.flatnonzero(np.diff(text, prepend=-1))
+
+    def shifted(words: np.ndarray) -> np.ndarray:
+        before = np.concatenate([[start], words[:-1]])[: len(words)]
+        before[firsts] = start
+        return before
+
+    last = shifted(word)
+    return _pair(shifted(last), last), _pair(last, word)
+
+
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Unknown words (-1) give keys that no known pair has."""
+    return (first.astype(np.uint64) << np.uint64(32)) | (second.astype(np.uint64) & np.uint64(0xFFFFFFFF))
+
+
+def _triple(context: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """Keys of triples, from the pairs of their first and of their last two words."""
+    return mix(mix(context) + (pair & np.uint64(0xFFFFFFFF)))
+
+
+def _by_file(keys: np.ndarray, files: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The files of the keys that are there, each with the places of its keys in their order."""
+    part = (mix(keys) % np.uint64(files)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    edges = np.searchsorted(part[order], np.arange(files + 1))
+    for i in np.flatnonzero(np.diff(edges)).tolist():
+        yield i, order[edges[i] : edges[i + 1]]
+
+
+@dataclass
+class HashedFiles:
+    """Whole numbers by 64-bit key, in files that each hold the keys of one hash value, sorted.
+
+    Nearly all numbers are small, so each takes a byte; those from 255 on stand in a list.
+    """
+
+    columns: int
+    files: list[tuple[str, int] | None]  # name, keys
+
+    @staticmethod
+    def write(uri: str, keys: np.ndarray, columns: list[np.ndarray]) -> None:
+        values = np.concatenate(columns)
+        large = np.flatnonzero(values >= 255)
+        write_parts(uri, [keys, large, values[large].astype("<i8"), np.minimum(values, 255).astype(np.uint8)])
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """One row per column, with zeros where a key is absent. ``keys`` are sorted."""
+        found = np.zeros((self.columns, len(keys)))
+        for i, here in _by_file(keys, len(self.files)):
+            if file := self.files[i]:
+                data, n = map_file(file[0]), file[1]
+                edge = len(data) - self.columns * n
+                known, (large, exact) = data[: 8 * n].view(np.uint64), data[8 * n : edge].view("<i8").reshape(2, -1)
+                at = np.minimum(np.searchsorted(known, keys[here]), n - 1)
+                same = known[at] == keys[here]
+                for column in range(self.columns):
+                    place = at[same] + column * n
+                    values = data[edge + place].astype(np.float64)
+                    full = values == 255
+                    values[full] = exact[np.searchsorted(large, place[full])]
+                    found[column, here[same]] = values
+        return found
+
+
 class _Counts:
     """Counts by key, merged whenever many have come together."""
 
@@ -146,38 +221,32 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield taken()
 
 
+def _kept(counts: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    """Counts less their discounts."""
+    return counts - np.where(counts > 0, taken[np.clip(counts, 1, 3).astype(np.int64) - 1], 0.0)
+
+
 @dataclass
 class LanguageModel:
     """Where the model lies, and its global numbers.
 
     ``words`` is sorted by word hash: the count of each word. ``shares`` has a
     row for each word in the same order and one more for the start of a text:
-    the probability of the word alone, how often it comes first in a pair, and
-    what it leaves to the word alone. ``pairs`` are files of pair keys and
-    counts, dealt by a hash of the key.
+    the probability of the word alone, how many different pairs with a word
+    before them it begins, and what it leaves to the word alone. ``pairs`` has
+    ``_PAIR_COLUMNS``, ``triples`` their count. ``taken`` are the discounts of
+    triples, ``pair_taken`` those of pairs.
     """
 
     words: SortedFiles
     shares: SortedFiles
-    pairs: list[tuple[str, int] | None]
+    pairs: HashedFiles
+    triples: HashedFiles
     taken: np.ndarray
+    pair_taken: np.ndarray
     unknown: float
     n_tokens: int
 
-    def _pair_counts(self, keys: np.ndarray) -> np.ndarray:
-        counts = np.zeros(len(keys))
-        part = (mix(keys.view(np.uint64)) % np.uint64(len(self.pairs))).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        edges = np.searchsorted(part[order], np.arange(len(self.pairs) + 1))
-        for i, file in enumerate(self.pairs):
-            here = order[edges[i] : edges[i + 1]]
-            if file and len(here):
-                data = map_file(file[0])
-                known, seen = data[: 8 * file[1]].view(np.int64), data[8 * file[1] :].view(np.uint32)
-                at = np.minimum(np.searchsorted(known, keys[here]), len(known) - 1)
-                counts[here] = np.where(known[at] == keys[here], seen[at], 0)
-        return counts
-
     def score(self, column: pa.Array) -> dict[str, np.ndarray]:
         """Per text: tokens, tokens known from the learning texts, both log10 probabilities."""
         hashes, text = _tokens(column)
@@ -187,17 +256,20 @@ class LanguageModel:
         seen = self.words.take("n", rows, 0.0)
         alone = self.shares.take("alone", rows, self.unknown)
         word = rows[back]
-        before = np.concatenate([[size], word[:-1]])
-        before[np.flatnonzero(np.diff(text, prepend=-1))] = size  # a text's first word follows its start
-        both = (word >= 0) & (before >= 0)
-        keys, pair = np.unique((before[both] << 32) | word[both], return_inverse=True)
-        count = self._pair_counts(keys)
-        off = np.where(count > 0, self.taken[np.minimum(count, 3).astype(np.int64) - 1], 0.0)
-        first = self.shares.take("first", keys >> 32, 0.0)
-        own = np.zeros(len(text))
-        own[both] = ((count - off) / np.maximum(first, 1))[pair]
-        heads, head = np.unique(before, return_inverse=True)
-        p = own + self.shares.take("rest", heads, 1.0)[head] * alone[back]
+        context, pair = _contexts(word, text, size)
+        keys, at = np.unique(np.concatenate([context, pair]), return_inverse=True)
+        left, total_seen, *kinds = self.pairs.find(keys)
+        head = (keys >> np.uint64(32)).astype(np.int64)
+        head[head > size] = -1
+        own = _kept(left, self.pair_taken) / np.maximum(self.shares.take("first", head, 0.0), 1)
+        rest = self.shares.take("rest", head, 1.0)
+        context_at, pair_at = at[: len(text)], at[len(text) :]
+        p = own[pair_at] + rest[pair_at] * alone[back]
+        # What was taken from a context's triples goes to pairs.
+        leaves = np.where(total_seen > 0, self.taken @ np.stack(kinds) / np.maximum(total_seen, 1), 1.0)
+        keys, at = np.unique(_triple(context, pair), return_inverse=True)
+        count = _kept(self.triples.find(keys)[0], self.taken)[at]
+        p = count / np.maximum(total_seen, 1)[context_at] + leaves[context_at] * p
         base = (seen + 1) / (self.n_tokens + size + 1)
 
         def total(values: np.ndarray) -> np.ndarray:
@@ -211,60 +283,126 @@ class LanguageModel:
         }
 
 
-def _pair_files(texts: DataFrame, words: SortedFiles, n_tokens: int, folder: str) -> tuple[DataFrame, int]:
-    """Count word pairs into files; returns what each file says about its words."""
-    files = max(1, -(-n_tokens // _FILE_PAIRS))
+def _packets(keys: np.ndarray, columns: list[np.ndarray], files: int) -> pa.Table:
+    """Rows of ``part, packed``: the columns of the keys of one file, as 32-bit numbers.
+
+    The first column is ascending. Bytes of equal weight lie together, as most high ones are zero.
+    """
+    parts, packed = [], []
+    for i, here in _by_file(keys, files):
+        parts.append(i)
+        steps = np.diff(columns[0][here].astype("<i8"), prepend=0)
+        values = np.stack([x.astype("<u4") for x in (steps, *(c[here] for c in columns[1:]))])
+        planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1))
+        packed.append(len(here).to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True))
+    return pa.table({"part": pa.array(parts, pa.int64()), "packed": pa.array(packed, pa.binary())})
+
+
+def _unpacked(rows: pa.Table, columns: int) -> np.ndarray:
+    parts = []
+    for packed in rows["packed"].to_pylist():
+        n = int.from_bytes(packed[:4], "little")
+        planes = np.frombuffer(pa.decompress(packed[4:], 4 * n * columns, "zstd"), np.uint8).reshape(columns, 4, n)
+        values = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[:, :, 0]
+        values[0] = np.cumsum(values[0], dtype=np.uint32)
+        parts.append(values)
+    return np.concatenate(parts, axis=1)
+
+
+def _halves(pairs: np.ndarray) -> list[np.ndarray]:
+    return [pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)]
+
+
+def _count_triples(words: SortedFiles, files: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Different triples of texts: their three words and their count, packed by file."""
     size = len(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = _Counts()
+        parts: list[tuple[np.ndarray, ...]] = []
 
         def taken() -> Iterator[pa.RecordBatch]:
-            keys, seen = counts.take()
-            part = (mix(keys.view(np.uint64)) % np.uint64(files)).astype(np.int64)
-            for i in np.unique(part).tolist():
-                k, n = keys[part == i], seen[part == i]
-                # High and low halves apart: the high ones repeat and shrink to little.
-                halves = (k >> 32).astype("<u4").tobytes() + (k & 0xFFFFFFFF).astype("<u4").tobytes()
-                yield pa.record_batch([[i], [halves + n.astype("<u4").tobytes()]], names=["part", "packed"])
+            context, pair, seen = (np.concatenate(x) for x in zip(*parts, strict=True))
+            parts.clear()
+            # Sorted by their words, which then repeat and shrink to little.
+            order = np.lexsort((pair, context))
+            context, pair, seen = context[order], pair[order], seen[order]
+            first = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (pair[1:] != pair[:-1])]))
+            seen, context, pair = np.add.reduceat(seen, first), context[first], pair[first]
+            yield from _packets(_triple(context, pair), [*_halves(context), _halves(pair)[1], seen], files).to_batches()
 
         for whole in batches:
             for batch in slices_by_bytes(whole, 0):
                 hashes, text = _tokens(batch.column(0))
                 different, back = np.unique(hashes, return_inverse=True)
-                word = words.find(different)[back]
-                before = np.concatenate([[size], word[:-1]])
-                before[np.flatnonzero(np.diff(text, prepend=-1))] = size
-                counts.add((before << 32) | word)
-                if counts.size > _COLLECTED:
+                context, pair = _contexts(words.find(different)[back], text, size)
+                _, at, seen = np.unique(_triple(context, pair), return_index=True, return_counts=True)
+                parts.append((context[at], pair[at], seen))
+                if sum(len(p[0]) for p in parts) > _COLLECTED:
                     yield from taken()
-        yield from taken()
-
-    def merge(key: tuple, rows: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x, "<u4").reshape(3, -1) for x in rows["packed"].to_pylist()]
-        high, low, seen = (np.concatenate([p[i] for p in parts]).astype(np.int64) for i in range(3))
-        del parts
-        keys, counts = merge_counts((high << 32) | low, seen)
+        if parts:
+            yield from taken()
+
+    return count
+
+
+def _gram_files(texts: DataFrame, words: SortedFiles, n_tokens: int, folder: str) -> tuple[DataFrame, int]:
+    """Count triples and pairs into files; returns what each file says of itself and of its words."""
+    files = max(1, -(-n_tokens // _FILE_TOKENS))
+    about = pa.schema([("level", pa.int64()), ("file", pa.string()), ("keys", pa.int64()), ("seen", pa.list_(pa.int64()))])
+
+    def described(table: pa.Table, row: list) -> pa.Table:
+        """The table with a row in front that has the file's own columns only."""
+        return pa.concat_tables([pa.table([[x] for x in row], schema=about), table], promote_options="default")
+
+    def merge_triples(key: tuple, rows: pa.Table) -> pa.Table:
+        first, second, third, seen = _unpacked(rows, 4)
+        context, pair = _pair(first, second), _pair(second, third)
+        del first, second, third
+        keys = _triple(context, pair)
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        counts = np.add.reduceat(seen[order].astype(np.int64), new)
+        keys, context, pair = keys[new], context[order[new]], pair[order[new]]
+        uri = f"{folder}/{uuid.uuid4().hex}.triples"
+        HashedFiles.write(uri, keys, [counts])
+        pairs, at = np.unique(np.concatenate([pair, context]), return_inverse=True)
+        columns = [np.bincount(at[: len(keys)], minlength=len(pairs))]
+        columns += [np.bincount(at[len(keys) :], weights=w, minlength=len(pairs)) for w in (counts, counts == 1, counts == 2, counts > 2)]
+        # The file's own row gets a part for itself, below those of pairs.
+        own = described(_packets(pairs, [*_halves(pairs), *columns], files), [3, uri, len(keys), count_of_counts(counts).tolist()])
+        part = own["part"].fill_null(-1 - key[0].as_py())
+        return own.set_column(own.column_names.index("part"), "part", part)
+
+    def merge_pairs(key: tuple, rows: pa.Table) -> pa.Table:
+        numbers = ("part", "word", "first", "one", "two", "more", "left")
+        if key[0].as_py() < 0:
+            empty = pa.table({c: pa.array([], pa.int64()) for c in numbers})
+            own = rows.select(["part", *about.names]).set_column(0, "part", pa.array([-1 - key[0].as_py()], pa.int64()))
+            return pa.concat_tables([empty, own], promote_options="default").select([*about.names, *numbers])
+        first, second, *columns = _unpacked(rows, 2 + len(_PAIR_COLUMNS))
+        pairs, at = np.unique(_pair(first, second), return_inverse=True)
+        left, *kinds = (np.bincount(at, weights=c, minlength=len(pairs)).astype("<u4") for c in columns)
+        del first, second, columns, at
         uri = f"{folder}/{uuid.uuid4().hex}.pairs"
-        write_parts(uri, [keys, counts.astype("<u4")])
-        # For each word: as first word, its tokens and its pairs seen once, twice, more
-        # often; as second word, the different words before it.
-        heads, head = np.unique(keys >> 32, return_inverse=True)
-        tails, left = np.unique(keys & 0xFFFFFFFF, return_counts=True)
-        kinds = [np.bincount(head, weights=w) for w in (counts, counts == 1, counts == 2, counts > 2)]
-        places = np.concatenate([heads, tails])
-        zeros = np.zeros(len(tails), np.int64)
-        columns = [np.concatenate([k.astype(np.int64), zeros]) for k in kinds]
-        columns.append(np.concatenate([np.zeros(len(heads), np.int64), left]))
-        table = pa.table([places, *columns], names=["word", "first", "one", "two", "more", "left"])
-        head_row = [key[0].as_py(), uri, len(keys), count_of_counts(counts).tolist()]
-        empty = pa.nulls(len(table))
-        for name, kind, value in zip(("part", "file", "pairs", "seen"), (pa.int64(), pa.string(), pa.int64(), pa.list_(pa.int64())), head_row, strict=True):
-            table = table.append_column(name, pa.concat_arrays([pa.array([value], kind), empty[1:].cast(kind)]))
-        return table
-
-    shape = "word long, first long, one long, two long, more long, left long, part long, file string, pairs long, seen array<long>"
-    merged = texts.mapInArrow(count, "part long, packed binary").groupBy("part").applyInArrow(merge, shape)
+        HashedFiles.write(uri, pairs, [left, *kinds])
+        # For each word: its part as first word, then the different words before it.
+        # Nothing precedes two starts of a text, so they are a context only.
+        size = len(pairs)
+        pairs, left = pairs[left > 0], left[left > 0].astype(np.int64)
+        heads, head = np.unique(pairs >> np.uint64(32), return_inverse=True)
+        tails, before = np.unique(pairs & np.uint64(0xFFFFFFFF), return_counts=True)
+        shares = [np.bincount(head, weights=w, minlength=len(heads)) for w in (left, left == 1, left == 2, left > 2)]
+        of_words = [np.concatenate([heads, tails]), *(np.concatenate([s, np.zeros(len(tails))]) for s in shares)]
+        of_words.append(np.concatenate([np.zeros(len(heads)), before]))
+        table = pa.table([c.astype(np.int64) for c in of_words], names=numbers[1:])
+        own = described(table, [2, uri, size, count_of_counts(left).tolist()])
+        return own.append_column("part", pa.array([key[0].as_py()] * len(own), pa.int64())).select([*about.names, *numbers])
+
+    of_file = "level long, file string, keys long, seen array<long>"
+    triples = texts.mapInArrow(_count_triples(words, files), "part long, packed binary").groupBy("part")
+    pairs = triples.applyInArrow(merge_triples, f"{of_file}, part long, packed binary").groupBy("part")
+    merged = pairs.applyInArrow(merge_pairs, f"{of_file}, part long, word long, first long, one long, two long, more long, left long")
     merged.write.parquet(f"{folder}/words-by-pairs")
     return texts.sparkSession.read.parquet(f"{folder}/words-by-pairs"), files
 
@@ -278,17 +416,17 @@ def train_language_model(texts: DataFrame) -> LanguageModel:
     counted = texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     words = SortedFiles.write(counted, "word", {"word": "<i8", "n": "<i8"}, folder)
     n_tokens = sum(int(words._columns(i)["n"].sum()) for i in range(len(words.files)))
-    about, parts = _pair_files(texts, words, n_tokens, folder)
-    pairs: list[tuple[str, int] | None] = [None] * parts
-    seen = np.zeros(4, np.int64)
-    for row in about.where("file is not null").select("part", "file", "pairs", "seen").collect():  # one per file
-        pairs[row["part"]] = (row["file"], row["pairs"])
-        seen += np.array(row["seen"])
-    by_word = about.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("first", "one", "two", "more", "left")])
+    about, parts = _gram_files(texts, words, n_tokens, folder)
+    grams = {2: HashedFiles(len(_PAIR_COLUMNS), [None] * parts), 3: HashedFiles(1, [None] * parts)}
+    seen = {2: np.zeros(4, np.int64), 3: np.zeros(4, np.int64)}
+    for row in about.where("file is not null").select("level", "part", "file", "keys", "seen").collect():  # one per file
+        grams[row["level"]].files[row["part"]] = (row["file"], row["keys"])
+        seen[row["level"]] += np.array(row["seen"])
+    by_word = about.where("word is not null").groupBy("word").agg(*[F.sum(c).alias(c) for c in ("first", "one", "two", "more", "left")])
     by_word.write.parquet(f"{folder}/by-word")
     by_word = texts.sparkSession.read.parquet(f"{folder}/by-word")
     left = {r["k"]: (r["words"], r["total"]) for r in by_word.groupBy(F.least("left", F.lit(5)).alias("k")).agg(F.count(F.lit(1)).alias("words"), F.sum("left").alias("total")).collect()}
-    taken, alone = discounts(seen), discounts(np.array([left.get(k, (0, 0))[0] for k in range(1, 5)]))
+    taken, alone = discounts(seen[2]), discounts(np.array([left.get(k, (0, 0))[0] for k in range(1, 5)]))
     every = sum(total for _, total in left.values())
     more = sum(n for k, (n, _) in left.items() if k > 2)
     rest = (sum(left.get(k, (0, 0))[0] * alone[k - 1] for k in (1, 2)) + more * alone[2]) / every if every else 1.0
@@ -309,7 +447,7 @@ def train_language_model(texts: DataFrame) -> LanguageModel:
         .alias("rest"),
     )
     kinds = {"word": "<i8", "alone": "<f8", "first": "<f8", "rest": "<f8"}
-    return LanguageModel(words, SortedFiles.write(shares, "word", kinds, folder), pairs, taken, unknown, n_tokens)
+    return LanguageModel(words, SortedFiles.write(shares, "word", kinds, folder), grams[2], grams[3], discounts(seen[3]), taken, unknown, n_tokens)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

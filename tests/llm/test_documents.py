@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from edgemeter.llm import language_model, packing, quality_rules, shared_lines, simhash, source_mix, token_files
 from edgemeter.llm.elias_fano import EliasFano
+from edgemeter.llm.kneser_ney import discounts
 from edgemeter.llm.quality_classifier import fit_rules, score_quality
 from edgemeter.llm.tokens import TextEncoder, tokenizer_path
 
@@ -188,6 +189,45 @@ def test_language_model_counts_and_beats_single_words(spark):
     assert rows[1].score > rows[1].base_score / 3 and rows[2].score < -3
 
 
+def _kneser_ney(texts):
+    """log10 probability of a text by a plain model of word triples with dictionaries."""
+    def triples(text):
+        words = ["<", "<", *text.split(), ">"]
+        return [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+
+    levels = [Counter(t for text in texts for t in triples(text))]
+    levels += [Counter(g[1:] for g in levels[0])]
+    levels += [Counter(g[1:] for g in levels[1])]
+    taken = [discounts(np.array([sum(c == k for c in level.values()) for k in range(1, 5)])) for level in levels]
+
+    def p(gram):
+        if not gram:
+            return 1 / (len(levels[2]) + 1)
+        level, off = levels[3 - len(gram)], taken[3 - len(gram)]
+        same = {g: c for g, c in level.items() if g[:-1] == gram[:-1]}
+        if not same:
+            return p(gram[1:])
+        lost = {g: off[min(c, 3) - 1] for g, c in same.items()}
+        return (same.get(gram, 0) - lost.get(gram, 0) + sum(lost.values()) * p(gram[1:])) / sum(same.values())
+
+    return lambda text: sum(math.log10(p(t)) for t in triples(text))
+
+
+def test_language_model_knows_word_triples(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_FILE_TOKENS", 300)  # several files
+    random = np.random.default_rng(6)
+    texts = [" ".join(random.choice(list("abcdefghij"), 9, p=np.arange(1, 11) / 55)) for _ in range(150)]
+    # Made-up phrases: "red sun rises" never occurs, though both of its pairs do.
+    texts += ["red sun sets", "old sun rises"] * 5 + ["often said"] * 300
+    model = language_model.train_language_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    asked = ["often said", "red sun sets", "red sun rises", "a b c d", "j j new j i", "", "sun"]
+    rows = language_model.score_texts(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model).collect()
+    scores = {asked[r.doc_id]: r.score for r in rows}
+    plain = _kneser_ney(texts)
+    assert scores == pytest.approx({t: plain(t) for t in asked})
+    assert scores["red sun sets"] > scores["red sun rises"] + 0.5
+
+
 def test_classifier_learns_and_has_a_value_for_every_text(spark):
     good = [(i, f"The clerk wrote number {i} down, and then he left the room. It was late.", 1) for i in range(60)]
     bad = [(100 + i, f"BUY {i} | NOW | CHEAP | {i} | !!! | ###", 0) for i in range(60)]
