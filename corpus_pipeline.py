@@ -43,8 +43,13 @@ def order_by_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of token sequences that hold every document."""
-    return pack_documents(docs, tokenizer_path())
+    """Pieces of token sequences that hold every document, in the order in which ``docs`` was written.
+
+    A scan takes large files first, so the order comes from the files' numbers and their rows.
+    """
+    file = F.col("_metadata.file_name")
+    written = [F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("long"), file, F.col("_metadata.row_index")]
+    return pack_documents(docs.orderBy(*written), tokenizer_path())
 
 
 STAGES = [
