@@ -45,16 +45,17 @@ class SortedFiles:
 
     files: list[tuple[str, int, int, int]]  # name, first key, rows, rows before
     types: dict[str, str]
+    total: int = 0  # of the summed column
 
     def __post_init__(self) -> None:
         self._open: dict[str, dict[str, np.ndarray]] = {}
 
     def __getstate__(self) -> dict:
-        return {"files": self.files, "types": self.types, "_open": {}}
+        return {"files": self.files, "types": self.types, "total": self.total, "_open": {}}
 
     @classmethod
-    def write(cls, table: DataFrame, key: str, types: dict[str, str], folder: str) -> SortedFiles:
-        """``types`` gives the NumPy type of every column, the key included."""
+    def write(cls, table: DataFrame, key: str, types: dict[str, str], folder: str, summed: str | None = None) -> SortedFiles:
+        """``types`` gives the NumPy type of every column, the key included; ``summed`` names one of whole numbers."""
 
         def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             whole = [b for b in batches if len(b)]
@@ -62,15 +63,16 @@ class SortedFiles:
                 columns = [np.concatenate([b.column(i).to_numpy() for b in whole]).astype(t) for i, t in enumerate(types.values())]
                 uri = f"{folder}/{uuid.uuid4().hex}.sorted"
                 write_parts(uri, columns)
-                yield pa.record_batch([[uri], [int(columns[0][0])], [len(columns[0])]], names=["file", "first", "n"])
+                total = int(columns[list(types).index(summed)].sum()) if summed else 0
+                yield pa.record_batch([[uri], [int(columns[0][0])], [len(columns[0])], [total]], names=["file", "first", "n", "total"])
 
         assert next(iter(types)) == key
         listed = f"{folder}/{uuid.uuid4().hex}-list"
         ordered = table.select(*types).repartitionByRange(key).sortWithinPartitions(key)
-        ordered.mapInArrow(save, "file string, first long, n long").write.parquet(listed)
+        ordered.mapInArrow(save, "file string, first long, n long, total long").write.parquet(listed)
         rows = sorted(table.sparkSession.read.parquet(listed).collect(), key=lambda r: r["first"])
         before = np.cumsum([0, *(r["n"] for r in rows)]).tolist()
-        return cls([(r["file"], r["first"], r["n"], b) for r, b in zip(rows, before, strict=False)], types)
+        return cls([(r["file"], r["first"], r["n"], b) for r, b in zip(rows, before, strict=False)], types, sum(r["total"] for r in rows))
 
     def __len__(self) -> int:
         return self.files[-1][2] + self.files[-1][3] if self.files else 0
@@ -414,8 +416,8 @@ def train_language_model(texts: DataFrame) -> LanguageModel:
     """
     folder = fresh_dir(texts.sparkSession, "language-model")
     counted = texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = SortedFiles.write(counted, "word", {"word": "<i8", "n": "<i8"}, folder)
-    n_tokens = sum(int(words._columns(i)["n"].sum()) for i in range(len(words.files)))
+    words = SortedFiles.write(counted, "word", {"word": "<i8", "n": "<i8"}, folder, summed="n")
+    n_tokens = words.total
     about, parts = _gram_files(texts, words, n_tokens, folder)
     grams = {2: HashedFiles(len(_PAIR_COLUMNS), [None] * parts), 3: HashedFiles(1, [None] * parts)}
     seen = {2: np.zeros(4, np.int64), 3: np.zeros(4, np.int64)}

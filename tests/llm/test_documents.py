@@ -228,6 +228,15 @@ def test_language_model_knows_word_triples(spark, monkeypatch):
     assert scores["red sun sets"] > scores["red sun rises"] + 0.5
 
 
+def test_language_model_is_learnt_without_reading_its_files_here(spark, monkeypatch):
+    def refuse(uri):
+        raise AssertionError(f"{uri} was opened outside a task")
+
+    monkeypatch.setattr(language_model, "map_file", refuse)
+    texts = spark.createDataFrame([("one two two",), ("two",)], "text string")
+    assert language_model.train_language_model(texts).n_tokens == 6
+
+
 def test_classifier_learns_and_has_a_value_for_every_text(spark):
     good = [(i, f"The clerk wrote number {i} down, and then he left the room. It was late.", 1) for i in range(60)]
     bad = [(100 + i, f"BUY {i} | NOW | CHEAP | {i} | !!! | ###", 0) for i in range(60)]
