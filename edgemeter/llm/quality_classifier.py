@@ -130,9 +130,10 @@ def score_quality(docs: DataFrame, ensemble: RuleEnsemble, text_col: str = "text
     # Behind a generator each statistic is computed once per text: a filter on the
     # score would otherwise be moved down with a copy of them for every rule.
     statistics = F.struct(*[c.cast("double").alias(n) for n, c in text_statistics(F.col(f"`{text_col}`")).items()])
-    packed = docs.select("*", F.explode(F.array(statistics)).alias("quality_statistics"))
-    named = {n: F.col(f"quality_statistics.{n}") for n in text_statistics(F.lit(""))}
-    return packed.withColumn(score_col, ensemble.score(named)).drop("quality_statistics")
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.explode(F.array(statistics)).alias("of_text"))
+    named = {n: F.col(f"of_text.{n}") for n in text_statistics(F.lit(""))}
+    kept = [F.col(f"doc.`{c}`").alias(c) for c in docs.columns if c.lower() != score_col.lower()]
+    return packed.select(*kept, ensemble.score(named).alias(score_col))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -140,10 +141,19 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def learned_quality_rules(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
-    """Rules learned from the documents that have a quality label, without the held-out ones."""
-    labels = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    return fit_rules(docs.select("doc_id", "text").join(labels, "doc_id"))
+def learned_quality_rules(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> RuleEnsemble:
+    """Rules learned from documents that have a quality label, without the held-out ones.
+
+    The ``max_rows`` labels are picked before the documents are read, by a hash of the
+    id. They are few enough to go to every task, so no text is shuffled.
+    """
+    picked = (
+        labels.where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1))
+        .select("doc_id", "quality")
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(max_rows)
+    )
+    return fit_rules(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), max_rows=max_rows)
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
