@@ -10,7 +10,8 @@
 ``bill`` writes the usage summary, rejects and events under ``--out`` and exits
 with status 2 when a strict run meets fatal lines (nothing is written then). With
 ``--raw`` it reads a folder of ``<node>/*.log.gz`` logs, ``domain_registry*.tsv`` files
-and ``country_map.tsv``.
+and ``country_map.tsv``; with ``--raw-files`` a Parquet table of such files with their
+contents, of which the latest write of each path counts.
 ``backfill`` writes events and rejects of all ``billing_periods`` rows as Parquet.
 ``ingest`` writes the typed request table, partitioned by event date.
 """
@@ -27,6 +28,7 @@ from edgemeter.config import DEFAULT_DOMAIN_PATTERN
 from edgemeter.plans.backfill import run_backfill
 from edgemeter.plans.billing import BillingPaths, FatalLinesError, run_billing
 from edgemeter.plans.billing_steps import ingest_request_table
+from edgemeter.sources.raw_files import country_map_of, domain_registry_of, latest_writes, log_lines_of
 from edgemeter.sources.tables import Tables
 from edgemeter.sources.text_files import (
     read_access_log_files,
@@ -42,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     inputs = bill.add_mutually_exclusive_group(required=True)
     inputs.add_argument("--tables")
     inputs.add_argument("--raw")
+    inputs.add_argument("--raw-files")
     bill.add_argument("--domain-pattern", default=DEFAULT_DOMAIN_PATTERN)
     bill.add_argument("--start", required=True)
     bill.add_argument("--end", required=True)
@@ -58,7 +61,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"edgemeter-{args.command}").getOrCreate()
     if args.command == "bill":
         period = BillingPeriod(args.start, args.end)
-        if args.raw:
+        if args.raw_files:
+            files = latest_writes(spark.read.parquet(args.raw_files))
+            lines, registry, country_map = log_lines_of(files), domain_registry_of(files), country_map_of(files)
+        elif args.raw:
             lines = read_access_log_files(spark, args.raw, "*/*.log.gz")
             registry = read_domain_registry_file(spark, f"{args.raw}/domain_registry*.tsv")
             country_map = read_country_map_file(spark, f"{args.raw}/country_map.tsv")

@@ -607,7 +607,34 @@ SELECT d AS snapshot_date, p AS previous_date, domain, account_id, project_id,
        WHEN rows_after > rows_before THEN 'added' ELSE 'removed' END AS change, rows_before, rows_after
 FROM sides WHERE rows_before <> rows_after WINDOW w AS (PARTITION BY d, domain)"""
 
+BILLING_ACROSS_REGISTRY_CHANGES = _with(
+    """, dates AS (SELECT DISTINCT snapshot_date FROM registry_snapshots),
+dated AS (
+  SELECT r.domain, r.region, r.bytes,
+         coalesce((SELECT max(snapshot_date) FROM dates WHERE snapshot_date <= CAST(c.ts AS DATE)),
+                  (SELECT min(snapshot_date) FROM dates)) AS snapshot_date
+  FROM records r JOIN classified c USING (file_name, line_no)
+)
+SELECT d.domain, s.account_id, s.project_id, d.region, CAST(sum(d.bytes) AS BIGINT) AS bytes, count(*) AS requests
+FROM dated d JOIN registry_snapshots s ON s.snapshot_date = d.snapshot_date AND s.domain = d.domain
+GROUP BY ALL"""
+)
+CUSTOMER_LOG_DELIVERY = _with(
+    """SELECT r.account_id, CAST(u.ts AS DATE) AS day, u.domain, u.file_name, u.line_no, u.value
+FROM usable u JOIN (SELECT DISTINCT domain, account_id FROM domain_registry) r ON r.domain = u.domain"""
+)
+RENAMED_LOG_COPIES = """WITH requests AS (
+  SELECT DISTINCT file_name, value FROM log_lines WHERE value <> '' AND NOT starts_with(value, '#')
+), sizes AS (SELECT file_name, count(*) AS n FROM requests GROUP BY file_name)
+SELECT a.file_name, b.file_name AS other_file, count(*) AS shared_requests, count(*) / any_value(s.n) AS share
+FROM requests a JOIN requests b ON a.value = b.value AND a.file_name <> b.file_name
+JOIN sizes s ON s.file_name = a.file_name
+GROUP BY a.file_name, b.file_name HAVING count(*) >= 0.5 * any_value(s.n)"""
+
 BY_QUERY: dict[str, str] = {
+    "billing_across_registry_changes": BILLING_ACROSS_REGISTRY_CHANGES,
+    "customer_log_delivery": CUSTOMER_LOG_DELIVERY,
+    "renamed_log_copies": RENAMED_LOG_COPIES,
     "edge_log_gaps": EDGE_LOG_GAPS,
     "registry_changes": REGISTRY_CHANGES,
     "scan_access_logs": SCAN_ACCESS_LOGS,

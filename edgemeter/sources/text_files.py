@@ -57,7 +57,7 @@ def read_access_log_files(
     return lines
 
 
-def _require_fields(tokens_df: DataFrame, n: int, what: str) -> None:
+def require_fields(tokens_df: DataFrame, n: int, what: str) -> None:
     short = tokens_df.filter(F.size("t") < n).limit(5).collect()
     if short:
         raise MalformedDimensionError(
@@ -73,7 +73,7 @@ def read_domain_registry_file(spark: SparkSession, path: str) -> DataFrame:
     included, fails the read. An empty SSL type becomes null, as in the table.
     """
     raw = _text_lines(spark, path).select("value", F.split("value", "\t", -1).alias("t"))
-    _require_fields(raw, 4, "domain registry")
+    require_fields(raw, 4, "domain registry")
     return raw.select(
         F.get("t", 0).alias("domain"),
         F.get("t", 1).alias("account_id"),
@@ -87,7 +87,7 @@ def read_country_map_file(spark: SparkSession, path: str) -> DataFrame:
     lines = _lines_with_positions(spark, path, 1).select(
         "line_no", "value", F.split("value", "\t", -1).alias("t")
     )
-    _require_fields(lines, 2, "country map")
+    require_fields(lines, 2, "country map")
     return lines.select(
         "line_no", F.get("t", 0).alias("country_code"), F.get("t", 1).alias("region")
     )

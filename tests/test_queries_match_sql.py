@@ -4,13 +4,24 @@ from __future__ import annotations
 
 import pytest
 
-from edgemeter.plans import backfill, billing, billing_steps, files, graph, incremental, reports, traffic
+from edgemeter.plans import (
+    accounts,
+    backfill,
+    billing,
+    billing_steps,
+    copies,
+    files,
+    graph,
+    incremental,
+    reports,
+    traffic,
+)
 from edgemeter.plans.duckdb_sql import BY_QUERY
 
 from .compare import assert_same, duck
 
 PLANS = {}
-for module in (billing_steps, billing, reports, traffic, files, graph, backfill, incremental):
+for module in (billing_steps, billing, reports, traffic, files, graph, backfill, incremental, accounts, copies):
     for name in BY_QUERY:
         if hasattr(module, name) and name not in PLANS:
             PLANS[name] = getattr(module, name)
