@@ -61,10 +61,11 @@ def _with_fingerprints(docs: DataFrame, shingle_words: int, id_col: str, text_co
         for batch in batches:
             found = [fingerprint(t.as_py() or "", shingle_words) for t in batch.column(1)]
             signed = np.array(found, np.uint64).view(np.int64)
-            yield pa.record_batch([batch.column(0), pa.array(signed)], names=["id", "bits"])
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(signed)], names=["id", "version", "bits"])
 
-    return docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text")).mapInArrow(
-        hashed, "id long, bits long"
+    text = F.col(f"`{text_col}`")
+    return docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("version")).mapInArrow(
+        hashed, "id long, version long, bits long"
     )
 
 
@@ -182,10 +183,7 @@ def simhash_groups(
     """
     hashed = cut_lineage(_with_fingerprints(docs, shingle_words, id_col, text_col))
     classes = hashed.groupBy("bits").agg(F.min("id").alias("first_id"))
-    linked = connected_components(_links(classes.select("bits"), max_bits))
-    placed = classes.join(linked, classes["bits"] == linked["node"], "left").select(
-        "bits", "first_id", F.coalesce("component", "bits").alias("component")
-    )
+    placed = _components(classes, max_bits)
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = placed.join(smallest, "component").select(F.col("bits").alias("class"), "component_id")
     return hashed.join(groups, F.col("bits") == F.col("class")).select(
@@ -193,6 +191,14 @@ def simhash_groups(
     )
 
 
+def _components(classes: DataFrame, max_bits: int) -> DataFrame:
+    """``classes``, which have a row per fingerprint ``bits``, with the ``component`` that each belongs to."""
+    linked = connected_components(_links(classes.select("bits"), max_bits))
+    return classes.join(linked, classes["bits"] == linked["node"], "left").select(
+        *classes.columns, F.coalesce("component", "bits").alias("component")
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return simhash_groups(spark.read.parquet(f"{tables}/documents.parquet"))
@@ -201,13 +207,21 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, max_bits: int = 3, shingle_words: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Repeated ids keep one row. Rows without an id cannot stand for a group and
-    all stay.
+    Of several texts with that id one stays, and of equal rows one. A document
+    without an id stays only if its group has no other. Columns keep their names and
+    order, whatever they are called. An empty table stays empty.
     """
-    groups = simhash_groups(docs, max_bits, shingle_words)
-    keepers = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("keeper")).distinct()
-    kept = docs.join(keepers, F.col("doc_id") == F.col("keeper")).drop("keeper")
-    # The join has left equal ids side by side, so this needs no further shuffle.
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    kept = kept.withColumn("simhash_row", first).where("simhash_row = 1").drop("simhash_row")
-    return kept.union(docs.where(F.col("doc_id").isNull()))
+    hashed = cut_lineage(_with_fingerprints(docs, shingle_words, "doc_id", "text"))
+    one = F.struct(F.col("id").isNull().alias("without_id"), "id", "version")
+    classes = hashed.groupBy("bits").agg(F.min(one).alias("one"))
+    keepers = _components(classes, max_bits).groupBy("component").agg(F.min("one").alias("one"))
+    keepers = keepers.select(F.col("one.id").alias("keeper"), F.col("one.version").alias("keeper_version"))
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+        F.col("doc_id").cast("long").alias("id"),
+        F.xxhash64("text").alias("version"),
+    )
+    kept = rows.join(keepers, F.col("id").eqNullSafe(F.col("keeper")) & (F.col("version") == F.col("keeper_version")))
+    # The join has left equal rows side by side, so this needs no further shuffle.
+    first = F.row_number().over(Window.partitionBy("id", "version").orderBy("id"))
+    return kept.withColumn("copy", first).where("copy = 1").select("doc.*")
