@@ -20,10 +20,19 @@ from edgemeter.llm.tokens import tokenizer_path
 from edgemeter.session import fresh_dir
 
 
+def _unused(name: str, docs: DataFrame) -> str:
+    """A column name that ``docs`` doesn't have yet."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, learned from the labels in ``sf_dir``, doesn't reject."""
     rules = learned_quality_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, rules, score_col="quality_score").where("quality_score >= 0.3").select(docs.columns)
+    score = _unused("quality_score", docs)
+    return score_quality(docs, rules, score_col=score).where(F.col(score) >= 0.3).drop(score)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +47,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def order_by_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, in an order that holds the sources at their target weights throughout."""
-    sized = docs.withColumn("mix_bytes", F.octet_length("text"))
-    return mix_sources(sized, size_col="mix_bytes").orderBy("mix_slot", "mix_start").select(docs.columns)
+    size = _unused("bytes", docs)
+    sized = docs.withColumn(size, F.octet_length("text"))
+    return mix_sources(sized, size_col=size).orderBy("mix_slot", "mix_start").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
