@@ -38,8 +38,12 @@ def period_bounds(period: C.BillingPeriod) -> tuple[Column, Column]:
     return start, end
 
 
-def parse_lines(lines: DataFrame, domain_pattern: str = C.DEFAULT_DOMAIN_PATTERN) -> DataFrame:
-    """Add every parsed attribute of a line: its fields, time, bytes and domain.
+def parse_lines(
+    lines: DataFrame, domain_pattern: str = C.DEFAULT_DOMAIN_PATTERN, only: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Add the parsed attributes of a line: its fields, time, bytes and domain.
+
+    ``only`` names the attributes to add; the others are then not computed.
 
     Adds ``n_fields``, the twelve named fields (null when absent), ``ts``,
     ``bytes`` and ``domain``, each computed once per line (see ``evaluated_once``).
@@ -53,7 +57,7 @@ def parse_lines(lines: DataFrame, domain_pattern: str = C.DEFAULT_DOMAIN_PATTERN
         LF.signed_bigint(F.col("bytes_raw")).alias("bytes"),
         F.when(F.col("n_fields") >= 5, LF.domain_of(F.col("uri"), domain_pattern)).alias("domain"),
     )
-    return evaluated_once(parsed)
+    return evaluated_once(parsed if only is None else parsed.select(*lines.columns, *only))
 
 
 def evaluated_once(df: DataFrame) -> DataFrame:
@@ -116,7 +120,7 @@ def parse_log_fields(lines: DataFrame) -> DataFrame:
 
 def parse_event_time(lines: DataFrame) -> DataFrame:
     """Zone-less time of each non-empty, non-header line; null when invalid."""
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines, only=("ts",))
     return parsed.filter((F.col("value") != "") & ~F.col("value").startswith("#")).select(
         "file_name", "line_no", "ts"
     )
@@ -125,7 +129,7 @@ def parse_event_time(lines: DataFrame) -> DataFrame:
 def filter_billing_period(lines: DataFrame, period: C.BillingPeriod) -> DataFrame:
     """Lines with a valid time inside the period, both boundary seconds included."""
     start, end = period_bounds(period)
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines, only=("ts",))
     return parsed.filter(
         ~F.col("value").startswith("#") & F.col("ts").isNotNull() & F.col("ts").between(start, end)
     ).select("file_name", "line_no", "ts", "value")
@@ -133,7 +137,7 @@ def filter_billing_period(lines: DataFrame, period: C.BillingPeriod) -> DataFram
 
 def extract_domain(lines: DataFrame, domain_pattern: str = C.DEFAULT_DOMAIN_PATTERN) -> DataFrame:
     """Customer domain named in the URI (field 5) of lines with at least 5 fields."""
-    parsed = parse_lines(lines, domain_pattern)
+    parsed = parse_lines(lines, domain_pattern, only=("n_fields", "uri", "domain"))
     return parsed.filter(~F.col("value").startswith("#") & (F.col("n_fields") >= 5)).select(
         "file_name", "line_no", "uri", "domain"
     )
@@ -141,7 +145,7 @@ def extract_domain(lines: DataFrame, domain_pattern: str = C.DEFAULT_DOMAIN_PATT
 
 def parse_bytes(lines: DataFrame) -> DataFrame:
     """Byte count (field 7) as a signed 64-bit integer, null when not a whole number."""
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines, only=("n_fields", "bytes_raw", "bytes"))
     return parsed.filter(~F.col("value").startswith("#") & (F.col("n_fields") >= 7)).select(
         "file_name", "line_no", "bytes_raw", "bytes"
     )

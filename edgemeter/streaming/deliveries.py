@@ -3,22 +3,24 @@
 Log files land in a folder as they are delivered; each landed file holds the
 lines of one or more deliveries with columns ``file_name``, ``line_no``,
 ``value``, ``delivery`` (1 for the first delivery of a file, 2 for a redelivery,
-...) and ``delivered_at``. A delivery may span landed files and micro-batches;
-copies of one line position must share a landed file.
+...) and ``delivered_at``. A delivery may span landed files and micro-batches, but
+each block of ``BLOCK_LINES`` lines of it lands whole.
 
 ``DeliveryStream`` runs a Structured Streaming query whose ``foreachBatch`` sink
 
-1. keeps, per log file, only one delivery: the one an earlier micro-batch chose,
-   else the lowest delivery number in this batch;
-2. removes repeated line positions inside that delivery;
-3. hands the lines to a job-specific function and stores its result as the
-   micro-batch's partial, together with the deliveries it chose.
+1. keeps the line positions that no earlier micro-batch and no lower delivery in
+   this one has held: a redelivery adds what a delivery that broke off lacked;
+2. hands these lines to a job-specific function, which removes repeated positions,
+   and stores its result as the micro-batch's partial, together with how far each
+   block of a file has been counted.
+
+A line that was itself cut short stays as it first came.
 
 Both writes overwrite the partition of the micro-batch id. Spark replays an
 unfinished micro-batch with the same id after a restart, so a replay replaces
 its earlier partial output instead of adding to it, and the checkpoint keeps
-every landed file to exactly one micro-batch. State is one row per file name,
-not per line. Results are the sum of the partials, read at any time.
+every landed file to exactly one micro-batch. State is one row per block of a
+file, not per line. Results are the sum of the partials, read at any time.
 """
 
 from __future__ import annotations
@@ -26,15 +28,26 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from edgemeter.session import cut_lineage
+
 LANDED_SCHEMA = (
     "file_name string, line_no bigint, value string, delivery int, delivered_at timestamp_ntz"
 )
 
 
+#: Lines of a delivery that always land together, so a huge file can spread over landed files.
+BLOCK_LINES = 1_000_000
+
+
+def line_block(line_no: Column) -> Column:
+    """The block of its file that a line position belongs to."""
+    return F.floor((line_no - 1) / BLOCK_LINES)
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -54,19 +67,30 @@ def _overwrite_partition(df: DataFrame, path: str) -> None:
     )
 
 
-def newly_chosen(batch: DataFrame, chosen: DataFrame | None) -> DataFrame:
-    """(file_name, delivery) to keep for the batch's files that have no choice yet."""
-    fresh = batch if chosen is None else batch.join(chosen, "file_name", "left_anti")
-    return fresh.groupBy("file_name").agg(F.min("delivery").alias("delivery"))
+def new_stretches(batch: DataFrame, counted: DataFrame | None) -> DataFrame:
+    """``file_name, block, delivery, after, last_line``: which positions of each delivery are new.
+
+    Those behind ``after`` are, up to ``last_line``. ``counted`` says how far each block
+    was counted before.
+    """
+    stretches = batch.groupBy("file_name", line_block(F.col("line_no")).alias("block"), "delivery").agg(
+        F.max("line_no").alias("last_line")
+    )
+    lower = Window.partitionBy("file_name", "block").orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = stretches.withColumn("after", F.coalesce(F.max("last_line").over(lower), F.lit(0)))
+    if counted is not None:
+        before = counted.groupBy("file_name", "block").agg(F.max("last_line").alias("before"))
+        stretches = stretches.join(before, ["file_name", "block"], "left").withColumn("after", F.greatest("after", "before")).drop("before")
+    return stretches.where("last_line > after")
 
 
 @dataclass(frozen=True)
 class DeliveryStream:
     """A streaming job over landed deliveries, keeping per-micro-batch partials.
 
-    ``per_batch(lines)`` maps the micro-batch's first-delivery lines (copies of a
-    position may still be present; the job removes them if it needs to) to the
-    rows to keep. ``state_dir`` holds the checkpoint, partials and chosen deliveries.
+    ``per_batch(lines)`` maps the micro-batch's new lines (copies of a position may
+    still be present; the job removes them if it needs to) to the rows to keep.
+    ``state_dir`` holds the checkpoint, the partials and how far files are counted.
     """
 
     state_dir: str
@@ -81,19 +105,19 @@ class DeliveryStream:
         return f"{self.state_dir}/partials"
 
     @property
-    def chosen(self) -> str:
-        return f"{self.state_dir}/chosen_deliveries"
+    def counted(self) -> str:
+        return f"{self.state_dir}/counted_lines"
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = _read_or_none(spark, self.chosen)
+        earlier = _read_or_none(batch.sparkSession, self.counted)
         if earlier is not None:
-            earlier = earlier.filter(F.col("batch_id") != batch_id).select("file_name", "delivery")
-        new = newly_chosen(batch, earlier)
-        kept = new if earlier is None else earlier.unionByName(new)
-        lines = batch.join(kept, ["file_name", "delivery"], "left_semi")
+            earlier = earlier.filter(F.col("batch_id") != batch_id)
+        new = cut_lineage(new_stretches(batch, earlier))
+        blocks = batch.withColumn("block", line_block(F.col("line_no")))
+        lines = blocks.join(new, ["file_name", "block", "delivery"]).where("line_no > after").select(batch.columns)
         _overwrite_partition(self.per_batch(lines).withColumn("batch_id", F.lit(batch_id)), self.partials)
-        _overwrite_partition(new.withColumn("batch_id", F.lit(batch_id)), self.chosen)
+        reached = new.select("file_name", "block", "last_line", F.lit(batch_id).alias("batch_id"))
+        _overwrite_partition(reached, self.counted)
 
     def start(self, landed: DataFrame, trigger_available_now: bool = True) -> StreamingQuery:
         """Start the query on a streaming DataFrame of landed deliveries."""

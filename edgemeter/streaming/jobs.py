@@ -76,9 +76,8 @@ def usage_totals_so_far(
 def hourly_usage_cutoff_stream(state_dir: str, grace_hours: int = ARRIVAL_GRACE_HOURS) -> DeliveryStream:
     """Per micro-batch: hourly bytes and requests per domain of lines that arrived in time.
 
-    A line counts only if its file's first delivery came at most ``grace_hours``
+    A line counts only if the first delivery that held it came at most ``grace_hours``
     after the start of the line's hour; a delivery with no recorded time is late.
-    The first delivery is the one a stream keeps, so its time is the earliest.
     """
 
     def per_batch(lines: DataFrame) -> DataFrame:

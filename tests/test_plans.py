@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from edgemeter import config as C
+from edgemeter.operators import parse
 from edgemeter.operators.dimensions import country_map_last_wins
 from edgemeter.plans import billing_steps, reports, traffic
 from edgemeter.plans.billing import line_outcomes, usage_summary_of
@@ -80,3 +81,9 @@ def test_busy_domains_are_ranked_in_slices(spark, sf01, plan):
     first_ranking = text[text.rindex("Window [row_number"):]
     exchange = next(line for line in first_ranking.splitlines() if "Exchange" in line)
     assert "domain" in exchange and "_slice" in exchange
+
+
+def test_single_attributes_are_parsed_alone(spark, sf001):
+    lines = Tables(spark, sf001).log_lines
+    plan = parse.parse_event_time(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert "user_agent" not in plan and "cdn.example" not in plan

@@ -1,4 +1,4 @@
-"""The streaming sink counts each file once: replays and redeliveries add nothing."""
+"""The streaming sink counts each line position once, whatever is replayed or delivered again."""
 
 from __future__ import annotations
 
@@ -54,3 +54,15 @@ def test_delivery_spanning_micro_batches_counts_whole(spark, scratch_dir):
         rows = [("a.log.gz", line_no, "x", delivery, t0) for line_no, delivery in part]
         stream._process(_landed(spark, rows), batch_id)
     assert stream.partial_rows(spark).agg(F.sum("lines")).first()[0] == 4
+
+
+def test_redelivery_adds_what_a_broken_delivery_lacked(spark, scratch_dir):
+    t0 = dt.datetime(2026, 3, 10, 12, 0, 0)
+    # Made-up deliveries: file a breaks off after two of four lines, file b within one micro-batch.
+    batches = [[("a", 2, 1), ("b", 1, 1), ("b", 3, 2)], [("a", 4, 2)], [("a", 4, 3), ("b", 3, 3)]]
+    stream = DeliveryStream(scratch_dir, _count_lines)
+    for batch_id, batch in enumerate(batches):
+        rows = [(name, i, "x", delivery, t0) for name, size, delivery in batch for i in range(1, size + 1)]
+        stream._process(_landed(spark, rows), batch_id)
+    found = stream.partial_rows(spark).groupBy("file_name").agg(F.sum("lines").alias("n")).collect()
+    assert {r["file_name"]: r["n"] for r in found} == {"a": 4, "b": 3}
