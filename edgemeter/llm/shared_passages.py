@@ -222,7 +222,9 @@ def drop_repeated_passages(
     _segment_places(texts, window).write.parquet(f"{folder}/places")
     places = read(f"{folder}/places")
     again = places.groupBy("anchor").agg(F.count(F.lit(1)).alias("all")).where(F.col("all") > 1).select("anchor")
-    places.join(again, "anchor", "left_semi").write.parquet(f"{folder}/suspects")
+    # Written first: Spark splits a crowded anchor only in a join of two plain tables.
+    again.write.parquet(f"{folder}/anchors")
+    places.join(read(f"{folder}/anchors"), "anchor", "left_semi").write.parquet(f"{folder}/suspects")
     suspects = read(f"{folder}/suspects")
     place = F.struct("id", "version", "start", "length")
     suspects.groupBy("anchor", "content").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n")).select(
