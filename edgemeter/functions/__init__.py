@@ -10,6 +10,7 @@ from edgemeter.functions.lines import (
     line_status,
     period_bound,
     pop_of,
+    seconds_between,
     signed_bigint,
     tokens,
     unsigned_bigint,
@@ -26,6 +27,7 @@ __all__ = [
     "line_status",
     "period_bound",
     "pop_of",
+    "seconds_between",
     "signed_bigint",
     "tokens",
     "unsigned_bigint",

@@ -102,9 +102,3 @@ def salted_top_k(
 def run_seed() -> int:
     """A fresh seed for random sampling, drawn once per plan."""
     return random.SystemRandom().randrange(1, 2**31 - 1)
-
-
-def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end``, both zone-less timestamps."""
-    # Their plain difference: timestamp_diff would go through the session time zone.
-    return (end - start).cast("interval second").cast("bigint")

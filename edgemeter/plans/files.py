@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgemeter import config as C
-from edgemeter.functions import file_window_start, pop_of
+from edgemeter.functions import file_window_start, pop_of, seconds_between
 from edgemeter.operators import dimensions as D
 from edgemeter.operators.parse import classified_lines, parse_lines
-from edgemeter.plans.common import seconds_between
 from edgemeter.sources.tables import Tables, distinct_positions
 
 Period = C.BillingPeriod

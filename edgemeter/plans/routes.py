@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgemeter import config as C
+from edgemeter.functions import seconds_between
 from edgemeter.operators.dimensions import only_registered
-from edgemeter.plans.common import ok_lines, seconds_between
-from edgemeter.plans.traffic import SESSION_GAP_SECONDS
+from edgemeter.operators.sessions import SESSION_GAP_SECONDS
+from edgemeter.plans.common import ok_lines
 from edgemeter.session import cut_lineage
 from edgemeter.sources.tables import Tables
 

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgemeter import config as C
-from edgemeter.functions import hour_start, is_status_class, period_bound, pop_of, week_start
+from edgemeter.functions import hour_start, is_status_class, period_bound, pop_of, seconds_between, week_start
 from edgemeter.operators import dimensions as D
 from edgemeter.operators.parse import period_bounds
-from edgemeter.plans.common import ok_lines, ok_lines_any_copy, seconds_between
+from edgemeter.operators.sessions import CLIENT, SESSION_GAP_SECONDS, client_slices, stitched_sessions
+from edgemeter.plans.common import ok_lines, ok_lines_any_copy
 from edgemeter.sources.tables import Tables
 
 Period = C.BillingPeriod
@@ -248,10 +249,6 @@ def daily_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- client sessions -------------------------------------------------------------------
 
-# Inactivity that ends a session: a gap longer than this starts a new one.
-SESSION_GAP_SECONDS = 1800
-
-
 def client_sessions(
     spark: SparkSession,
     tables_dir: str,
@@ -266,40 +263,9 @@ def client_sessions(
 
 
 def all_client_sessions(t: Tables, period: Period, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sessions of each client on every domain, registered or not.
-
-    Built in two steps so that one very busy client never lands in a single task:
-
-    1. Totals per client and slice of time as long as the gap. Lines of one slice
-       always share a session, so this is a plain aggregation that Spark starts
-       before the shuffle, however many lines the client has.
-    2. Stitching: per client, slices ordered by start join the previous one when
-       they begin at most ``gap`` seconds after it ended. This window sees one row
-       per active slice, not the client's lines.
-    """
-    lines = ok_lines(t, period, "domain", "client_ip", "user_agent", "ts", "bytes")
-    client = ["domain", "client_ip", "user_agent"]
-    time_slice = F.floor(seconds_between(_ntz("1970-01-01 00:00:00"), F.col("ts")) / max(gap_seconds, 1))
-    local = lines.groupBy(*client, time_slice.alias("_slice")).agg(
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("requests"),
-        F.sum("bytes").alias("bytes"),
-    )
-    order = Window.partitionBy(*client).orderBy("first_ts", "last_ts")
-    previous_end = F.max("last_ts").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    starts_new = (
-        previous_end.isNull() | (seconds_between(previous_end, F.col("first_ts")) > gap_seconds)
-    ).cast("int")
-    numbered = local.withColumn("_new", starts_new).withColumn(
-        "_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    return numbered.groupBy(*client, "_session").agg(
-        F.min("first_ts").alias("session_start"),
-        F.max("last_ts").alias("session_end"),
-        F.sum("requests").alias("requests"),
-        F.sum("bytes").alias("bytes"),
-    )
+    """Sessions of each client on every domain, registered or not."""
+    lines = ok_lines(t, period, *CLIENT, "ts", "bytes")
+    return stitched_sessions(client_slices(lines, gap_seconds), gap_seconds)
 
 
 def session_stats_by_domain(

@@ -48,7 +48,8 @@ def line_block(line_no: Column) -> Column:
     return F.floor((line_no - 1) / BLOCK_LINES)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None while nothing has been written to it."""
     try:
         return spark.read.parquet(path)
     except Exception as exc:
@@ -58,7 +59,8 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _overwrite_partition(df: DataFrame, path: str) -> None:
+def overwrite_partition(df: DataFrame, path: str) -> None:
+    """Store the rows of a micro-batch in place of an unfinished attempt's."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -67,6 +69,14 @@ def _overwrite_partition(df: DataFrame, path: str) -> None:
     )
 
 
+def start_batches(
+    rows: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    """Hand the stream's micro-batches to ``process``: what is there now, or on and on each minute."""
+    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
 def new_stretches(batch: DataFrame, counted: DataFrame | None) -> DataFrame:
     """``file_name, block, delivery, after, last_line``: which positions of each delivery are new.
 
@@ -109,29 +119,23 @@ class DeliveryStream:
         return f"{self.state_dir}/counted_lines"
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = _read_or_none(batch.sparkSession, self.counted)
+        earlier = read_or_none(batch.sparkSession, self.counted)
         if earlier is not None:
             earlier = earlier.filter(F.col("batch_id") != batch_id)
         new = cut_lineage(new_stretches(batch, earlier))
         blocks = batch.withColumn("block", line_block(F.col("line_no")))
         lines = blocks.join(new, ["file_name", "block", "delivery"]).where("line_no > after").select(batch.columns)
-        _overwrite_partition(self.per_batch(lines).withColumn("batch_id", F.lit(batch_id)), self.partials)
+        overwrite_partition(self.per_batch(lines).withColumn("batch_id", F.lit(batch_id)), self.partials)
         reached = new.select("file_name", "block", "last_line", F.lit(batch_id).alias("batch_id"))
-        _overwrite_partition(reached, self.counted)
+        overwrite_partition(reached, self.counted)
 
     def start(self, landed: DataFrame, trigger_available_now: bool = True) -> StreamingQuery:
         """Start the query on a streaming DataFrame of landed deliveries."""
-        writer = landed.writeStream.foreachBatch(self._process).option(
-            "checkpointLocation", self.checkpoint
-        )
-        writer = writer.trigger(availableNow=True) if trigger_available_now else writer.trigger(
-            processingTime="1 minute"
-        )
-        return writer.start()
+        return start_batches(landed, self._process, self.checkpoint, trigger_available_now)
 
     def partial_rows(self, spark: SparkSession) -> DataFrame | None:
         """All committed partial rows, or None before the first micro-batch."""
-        partials = _read_or_none(spark, self.partials)
+        partials = read_or_none(spark, self.partials)
         return None if partials is None else partials.drop("batch_id")
 
 

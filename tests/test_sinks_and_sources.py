@@ -12,7 +12,7 @@ from edgemeter import config as C
 from edgemeter.operators.usage import dense_usage_by_domain
 from edgemeter.plans import billing_steps
 from edgemeter.plans.billing import BillingPaths, run_billing
-from edgemeter.plans.common import seconds_between
+from edgemeter.functions import seconds_between
 from edgemeter.sources import sinks
 from edgemeter.sources.tables import InvalidRegionError, NoLogInputError, scan_access_logs, scan_country_map
 from .compare import bag, spark_rows
