@@ -286,27 +286,28 @@ class LanguageModel:
 
 
 def _packets(keys: np.ndarray, columns: list[np.ndarray], files: int) -> pa.Table:
-    """Rows of ``part, packed``: the columns of the keys of one file, as 32-bit numbers.
+    """Rows of ``part, packed``: the columns of the keys of one file, as 32-bit or, for large counts, 64-bit numbers.
 
     The first column is ascending. Bytes of equal weight lie together, as most high ones are zero.
     """
+    kind = np.dtype("<u8" if any(len(c) and c.max() >= 1 << 32 for c in columns) else "<u4")
     parts, packed = [], []
     for i, here in _by_file(keys, files):
         parts.append(i)
         steps = np.diff(columns[0][here].astype("<i8"), prepend=0)
-        values = np.stack([x.astype("<u4") for x in (steps, *(c[here] for c in columns[1:]))])
-        planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1))
-        packed.append(len(here).to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True))
+        values = np.stack([x.astype(kind) for x in (steps, *(c[here] for c in columns[1:]))])
+        planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(columns), -1, kind.itemsize).transpose(0, 2, 1))
+        packed.append(len(here).to_bytes(4, "little") + bytes([kind.itemsize]) + pa.compress(planes.tobytes(), "zstd", asbytes=True))
     return pa.table({"part": pa.array(parts, pa.int64()), "packed": pa.array(packed, pa.binary())})
 
 
 def _unpacked(rows: pa.Table, columns: int) -> np.ndarray:
     parts = []
     for packed in rows["packed"].to_pylist():
-        n = int.from_bytes(packed[:4], "little")
-        planes = np.frombuffer(pa.decompress(packed[4:], 4 * n * columns, "zstd"), np.uint8).reshape(columns, 4, n)
-        values = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[:, :, 0]
-        values[0] = np.cumsum(values[0], dtype=np.uint32)
+        n, width = int.from_bytes(packed[:4], "little"), packed[4]
+        planes = np.frombuffer(pa.decompress(packed[5:], width * n * columns, "zstd"), np.uint8).reshape(columns, width, n)
+        values = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(f"<u{width}")[:, :, 0]
+        values[0] = np.cumsum(values[0], dtype=values.dtype)
         parts.append(values)
     return np.concatenate(parts, axis=1)
 
@@ -384,7 +385,7 @@ def _gram_files(texts: DataFrame, words: SortedFiles, n_tokens: int, folder: str
             return pa.concat_tables([empty, own], promote_options="default").select([*about.names, *numbers])
         first, second, *columns = _unpacked(rows, 2 + len(_PAIR_COLUMNS))
         pairs, at = np.unique(_pair(first, second), return_inverse=True)
-        left, *kinds = (np.bincount(at, weights=c, minlength=len(pairs)).astype("<u4") for c in columns)
+        left, *kinds = (np.bincount(at, weights=c, minlength=len(pairs)).astype("<i8") for c in columns)
         del first, second, columns, at
         uri = f"{folder}/{uuid.uuid4().hex}.pairs"
         HashedFiles.write(uri, pairs, [left, *kinds])

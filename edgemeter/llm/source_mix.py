@@ -7,9 +7,15 @@ Block ``i`` of a source may start once the ideal flow has reached its beginning
 one slot after another with the released block of the earliest deadline meets
 every deadline, so at any slot each source is less than one block from its ideal.
 
-The number of blocks is a parameter, so the schedule is small however large the
-sources are. Documents find their block by a running total, which is summed in
-slices: a source that holds a third of all rows is spread over all tasks.
+Blocks have a fixed size, so a larger corpus has more of them and is mixed as finely
+as a small one. The weights are rounded to whole blocks of a cycle, about 1,000 in all.
+After each cycle every source has exactly its share, so equal cycles have equal
+schedules: only those in which another source runs dry, and those behind them, need
+one of their own. The schedules stay small and are made in parallel, whatever the
+number of blocks. They suit some hundred sources.
+
+Documents find their block by a running total, which is summed in slices: a source
+that holds a third of all rows is spread over all tasks.
 """
 
 from __future__ import annotations
@@ -23,7 +29,7 @@ from edgemeter.session import cut_lineage
 
 _SLICES = 1024
 
-#: One row of sources -> the order of their blocks. ``flow`` is the number of
+#: One row of sources -> the order of their blocks in one cycle. ``flow`` is the number of
 #: blocks that the ideal mix has served when a source of weight w is at i / w.
 _SCHEDULE = """
 aggregate(
@@ -46,17 +52,40 @@ transform(sources, s -> transform(sequence(0, cast(s.blocks as int) - 1), i -> n
 """
 
 
-def block_schedule(sources: DataFrame) -> DataFrame:
-    """Slots of all blocks, from one row per source: ``source, blocks, weight`` (all positive)."""
+#: What the sources still have to give in a cycle, by their shares.
+_LIVE = """
+filter(transform(every, s -> named_struct(
+  'source', s.source, 'blocks', least(s.share, s.blocks - cycle * s.share), 'weight', cast(s.share as double))), s -> s.blocks > 0)
+"""
+#: Cycles from which on the schedule may differ from that of the cycle before.
+_CHANGES = "array_sort(array_distinct(flatten(transform(every, s -> array(0L, s.blocks div s.share, s.blocks div s.share + 1)))))"
+
+
+def cycle_schedules(sources: DataFrame) -> DataFrame:
+    """The places of blocks in each kind of cycle, from one row per source: ``source, blocks, share``.
+
+    ``cycle`` is the first cycle of its kind, ``before`` the number of slots that
+    precede it, ``length`` that of its own. In it the source's block number ``place``
+    takes ``slot``. The same holds for all cycles up to the next kind.
+    """
     return (
         sources.groupBy()
-        .agg(F.sort_array(F.collect_list(F.struct("source", "blocks", "weight"))).alias("sources"))
+        .agg(F.sort_array(F.collect_list(F.struct("source", "blocks", "share"))).alias("every"))
+        .select("every", F.explode(F.expr(_CHANGES)).alias("cycle"))
+        .withColumn("sources", F.expr(_LIVE))
         .where(F.size("sources") > 0)
+        .withColumn("before", F.expr("aggregate(every, 0L, (n, s) -> n + least(s.blocks, cycle * s.share))"))
+        .withColumn("length", F.expr("aggregate(sources, 0L, (n, s) -> n + s.blocks)"))
+        .select("cycle", "before", "length", "sources")
+        .repartition(64, "cycle")
         .withColumn("windows", F.expr(_WINDOWS))
-        .select("sources", F.posexplode(F.expr(_SCHEDULE)).alias("slot", "pick"))
+        .select("cycle", "before", "length", "sources", F.posexplode(F.expr(_SCHEDULE)).alias("slot", "pick"))
         .select(
+            "cycle",
+            "before",
+            "length",
             F.expr("sources[pick.source].source").alias("source"),
-            F.col("pick.block").cast("long").alias("block"),
+            F.col("pick.block").cast("long").alias("place"),
             F.col("slot").cast("long").alias("slot"),
         )
     )
@@ -66,14 +95,16 @@ def mix_sources(
     docs: DataFrame,
     weights: Mapping[str, float] | None = None,
     size_col: str = "n_bytes",
-    blocks: int = 1000,
+    block_size: int = 1 << 16,
+    cycle_blocks: int = 1000,
     id_col: str = "doc_id",
     source_col: str = "source",
 ) -> DataFrame:
     """``docs`` plus ``mix_block``, ``mix_start`` and ``mix_slot``; ordered by slot and start they are the mix.
 
     ``mix_start`` is the size of what precedes a document in its source,
-    ``mix_block`` the block where it starts. Every row stays, once. ``weights``
+    ``mix_block`` the block of ``block_size`` where it starts. Weights are rounded to
+    whole blocks in ``cycle_blocks``, at least one. Every row stays, once. ``weights``
     gives positive target weights by source; sources without one get the square
     root of their size, scaled to the given weights' mean, which lifts small
     sources without drowning the large ones. Rows without a source form a source
@@ -108,25 +139,24 @@ def mix_sources(
     totals = (
         slices.groupBy("source")
         .agg(F.sum("size").alias("size"))
-        .withColumn("block_size", F.ceil(F.sum("size").over(every) / blocks))
         .withColumn("given", given)
         .withColumn("natural", F.sqrt("size"))
         .withColumn(
             "scale", F.coalesce(F.avg("given").over(every) / F.avg("natural").over(every), F.lit(1.0))
         )
+        .withColumn("weight", F.coalesce("given", F.col("natural") * F.col("scale")))
         .select(
             "source",
-            "block_size",
-            F.ceil(F.col("size") / F.col("block_size")).alias("blocks"),
-            F.coalesce("given", F.col("natural") * F.col("scale")).alias("weight"),
+            F.ceil(F.col("size") / block_size).alias("blocks"),
+            F.greatest(F.round(F.col("weight") * cycle_blocks / F.sum("weight").over(every)), F.lit(1)).cast("long").alias("share"),
         )
     )
-    schedule = (
-        block_schedule(totals)
-        .join(totals.select(F.col("source").alias("s"), "block_size"), F.col("source").eqNullSafe(F.col("s")))
-        .select(F.col("source").alias("slot_source"), F.col("block").alias("slot_block"), "slot")
-    )
-    sizes = totals.select(F.col("source").alias("size_source"), "block_size")
+    schedule = cycle_schedules(totals).withColumnsRenamed({"source": "slot_source", "place": "slot_place"})
+    shares = totals.select(
+        F.col("source").alias("share_source"),
+        "share",
+        F.collect_list(F.struct("blocks", "share")).over(every).alias("every"),
+    ).select("share_source", "share", F.expr(_CHANGES).alias("changes"))
     in_slice = (
         Window.partitionBy("source", "slice")
         .orderBy(F.xxhash64("size", "id"), "id")
@@ -135,17 +165,24 @@ def mix_sources(
     placed = (
         rows.withColumn("inside", F.coalesce(F.sum("size").over(in_slice), F.lit(0)))
         .join(offsets, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("slice") == F.col("of_slice")))
-        .join(sizes, F.col("source").eqNullSafe(F.col("size_source")))
+        .join(shares, F.col("source").eqNullSafe(F.col("share_source")))
         .withColumn("start", F.col("before") + F.col("inside"))
-        .withColumn("block", F.floor(F.col("start") / F.col("block_size")))
-        .join(schedule, F.col("source").eqNullSafe(F.col("slot_source")) & (F.col("block") == F.col("slot_block")))
+        .withColumn("block", F.floor(F.col("start") / block_size))
+        .withColumn("turn", F.expr("block div share"))
+        .withColumn("kind", F.expr("array_max(filter(changes, c -> c <= turn))"))
+        .withColumn("place", F.col("block") % F.col("share"))
+        .drop("before", "changes")
+        .join(
+            schedule,
+            F.col("source").eqNullSafe(F.col("slot_source")) & (F.col("kind") == F.col("cycle")) & (F.col("place") == F.col("slot_place")),
+        )
     )
     columns = [c for c in docs.columns if c.lower() not in ("mix_block", "mix_start", "mix_slot")]
     return placed.select(
         *[F.col(f"doc.`{c}`").alias(c) for c in columns],
         F.col("block").alias("mix_block"),
         F.col("start").alias("mix_start"),
-        F.col("slot").alias("mix_slot"),
+        (F.col("before") + (F.col("turn") - F.col("cycle")) * F.col("length") + F.col("slot")).alias("mix_slot"),
     )
 
 

@@ -3,7 +3,8 @@
 Such a tokenizer never joins bytes across the places where it splits a text
 first. The parts used here are unions of its own splits, so a text's tokens are
 those of its parts in a row. Each different part is encoded once and remembered,
-which spares most of the work on natural text.
+which spares most of the work on natural text. Only texts that hold the string of one
+of the tokenizer's added tokens, which it looks for first, are encoded whole.
 """
 
 from __future__ import annotations
@@ -30,14 +31,14 @@ _REMEMBERED = 800_000
 
 
 class TextEncoder:
-    """Encodes texts; strings that look like special tokens count as ordinary text."""
+    """Encodes texts as the tokenizer does by itself: an added token's string gives that token."""
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
         with open(tokenizer_file, encoding="utf-8") as f:
             spec = json.load(f)
+        self._added = [t["content"] for t in spec.get("added_tokens") or []]
         first = spec.get("pre_tokenizer") or {}
         self._in_parts = (
             first.get("type") == "ByteLevel"
@@ -51,7 +52,7 @@ class TextEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The token numbers of one text, as unsigned 32-bit integers."""
-        if not self._in_parts:
+        if not self._in_parts or any(added in text for added in self._added):
             return np.frombuffer(self._raw([text])[0], dtype="<u4")
         if " ".join(text.split()) != text.replace("\n", " "):
             return np.frombuffer(self._by_parts([text])[0], dtype="<u4")

@@ -9,6 +9,7 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -62,11 +63,18 @@ def test_shared_lines_match_sql(spark, sf01):
 def test_mix_holds_every_row_and_stays_within_a_block(spark, docs):
     rows = source_mix.mix_sources(docs.withColumn("n_bytes", docs["component"])).collect()
     assert bag([(r.doc_id, r.text) for r in rows]) == bag([r[:2] for r in ROWS])
+    # Made-up documents that each fill one block; the sources run dry in different cycles.
     weights = {"a": 0.5, "b": 0.3, "c": 0.2}
-    blocks = {"a": 40, "b": 31, "c": 7}
-    sources = spark.createDataFrame([(s, blocks[s], weights[s]) for s in weights], "source string, blocks long, weight double")
-    order = [r.source for r in source_mix.block_schedule(sources).orderBy("slot").collect()]
-    assert Counter(order) == blocks
+    blocks = {"a": 140, "b": 31, "c": 7}
+    full = [(i, s, 99) for s in blocks for i in range(blocks[s])]
+    mixed = source_mix.mix_sources(
+        spark.createDataFrame(full, "doc_id long, source string, n_bytes long"), weights, block_size=100, cycle_blocks=20
+    ).collect()
+    mixed.sort(key=lambda r: r.mix_slot)
+    order = [r.source for r in mixed]
+    assert Counter(order) == blocks and [r.mix_slot for r in mixed] == list(range(len(full)))
+    for s in blocks:
+        assert [r.mix_block for r in mixed if r.source == s] == list(range(blocks[s]))
     # The ideal mix: all sources flow at their weights until they run dry.
     for slots in range(len(order) + 1):
         low, high = 0.0, 1e4
@@ -114,14 +122,13 @@ def test_trie_join_finds_all_near_pairs():
 
 def _tokens(text, end):
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
 
 
 def test_encoder_equals_the_tokenizer():
     encoder = TextEncoder(tokenizer_path())
     # Made-up text with odd blanks, contractions and a special token's string.
-    for text in ["", " ", "a  b", "I'll go.\n\nNow \n there\t!", "x\x1cy　z ", "<|endoftext|> don't", "日本 ß!!\r\n"]:
+    for text in ["", " ", "a  b", "I'll go.\n\nNow \n there\t!", "x\x1cy　z ", "<|endoftext|> don't", "two words<|endoftext|>\n and more", "日本 ß!!\r\n"]:
         assert encoder.encode(text).tolist() == _tokens(text, 0)[:-1]
 
 
@@ -228,6 +235,18 @@ def test_language_model_knows_word_triples(spark, monkeypatch):
     assert scores["red sun sets"] > scores["red sun rises"] + 0.5
 
 
+def test_counts_beyond_32_bits_travel_whole():
+    keys = np.arange(1, 6, dtype=np.uint64)
+    seen = np.array([1, 2**32 + 7, 3, 2**40, 5])
+    packed = language_model._packets(keys, [keys, seen], 3)
+    more = language_model._packets(keys, [keys, np.ones(5)], 3)
+    first, counts = language_model._unpacked(pa.concat_tables([packed, more]), 2)
+    found = Counter()
+    for key, n in zip(first.tolist(), counts.tolist(), strict=True):
+        found[key] += n
+    assert found == {k: n + 1 for k, n in zip(keys.tolist(), seen.tolist(), strict=True)}
+
+
 def test_language_model_is_learnt_without_reading_its_files_here(spark, monkeypatch):
     def refuse(uri):
         raise AssertionError(f"{uri} was opened outside a task")
