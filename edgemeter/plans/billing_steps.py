@@ -110,11 +110,11 @@ def write_request_table(requests: DataFrame, path: str) -> None:
     """Store the typed request table as Parquet partitioned by event date.
 
     Lines whose time did not parse go to the ``event_date=__HIVE_DEFAULT_PARTITION__``
-    partition, so no line is lost.
+    partition, so no line is lost. Dates are brought together first, and busy ones split,
+    so that a date gets a few large files instead of one from every task.
     """
-    requests.withColumn("event_date", F.to_date("ts")).write.mode("overwrite").partitionBy(
-        "event_date"
-    ).parquet(path)
+    dated = requests.withColumn("event_date", F.to_date("ts")).hint("rebalance", F.col("event_date"))
+    dated.write.mode("overwrite").partitionBy("event_date").parquet(path)
 
 
 def ingest_access_logs_written(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from edgemeter.plans.billing import (
     rejects_of,
     usage_summary_of,
 )
-from edgemeter.session import fresh_dir
+from edgemeter.session import cut_lineage, fresh_dir
 from edgemeter.sources import sinks
 from edgemeter.sources.tables import Tables, distinct_positions, require_log_lines
 
@@ -141,11 +141,6 @@ def run_in_batches(
     return True
 
 
-def last_committed_batch(spark: SparkSession, state: BatchState) -> str | None:
-    committed = _read_or_none(spark, state.committed)
-    return None if committed is None else committed.agg(F.max("batch")).collect()[0][0]
-
-
 def _committed_results(spark: SparkSession, state: BatchState) -> DataFrame:
     committed = spark.read.parquet(state.committed).select("batch").distinct()
     return spark.read.parquet(state.results).join(committed, "batch", "left_semi").drop("batch")
@@ -246,23 +241,39 @@ def merge_daily_usage(
 ) -> DataFrame | None:
     """Advance the incremental daily table; returns it once every batch is merged.
 
-    Each batch writes the merged table as a new version named after the batch,
-    then commits its files. The current table is always the version of the last
-    committed batch, so a batch redone after a stop merges into the same base and
-    nothing is added twice.
+    A batch merges with the days it has usage for and writes only these, as new
+    versions of whole days, then commits its files. The table is the last committed
+    version of every day, so a batch redone after a stop merges into the same rows
+    and nothing is added twice.
     """
     state = BatchState(state_dir)
-    versions = f"{state_dir}/daily_versions"
+    versions = f"{state_dir}/day_versions"
 
     def merge_batch(lines: DataFrame, batch: str) -> None:
-        last = last_committed_batch(spark, state)
-        base = None if last is None else spark.read.parquet(f"{versions}/batch={last}")
-        merged = merge_daily(base, daily_usage_of(lines, tables.domain_registry))
-        merged.write.mode("overwrite").parquet(f"{versions}/batch={batch}")
+        usage = cut_lineage(daily_usage_of(lines, tables.domain_registry))
+        current = committed_days(spark, state, versions)
+        if current is not None:
+            current = current.join(usage.select("day").distinct(), "day", "left_semi")
+        merged = merge_daily(current, usage).hint("rebalance", F.col("day"))
+        merged.write.mode("overwrite").partitionBy("day").parquet(f"{versions}/batch={batch}")
 
     if not run_in_batches(spark, state, tables.log_lines, tables.log_files, merge_batch, max_batches):
         return None
-    return spark.read.parquet(f"{versions}/batch={last_committed_batch(spark, state)}")
+    return committed_days(spark, state, versions)
+
+
+def committed_days(spark: SparkSession, state: BatchState, versions: str) -> DataFrame | None:
+    """The last committed version of every day; None before there is one.
+
+    Batch and day are folders, so only those of the wanted versions are read.
+    """
+    committed = _read_or_none(spark, state.committed)
+    stored = None if committed is None else _read_or_none(spark, versions)
+    if stored is None:
+        return None
+    held = stored.select("batch", "day").distinct().join(committed.select("batch"), "batch", "left_semi")
+    last = held.groupBy("day").agg(F.max("batch").alias("batch"))
+    return stored.join(last, ["batch", "day"], "left_semi").drop("batch")
 
 
 def daily_usage_incremental_merge(

@@ -20,7 +20,7 @@ from edgemeter.operators.events import usage_events
 from edgemeter.operators.usage import long_usage
 from edgemeter.plans.billing import line_outcomes, usage_summary_of
 from edgemeter.plans.common import ok_lines, run_seed, salted_top_k
-from edgemeter.sources.tables import Tables
+from edgemeter.sources.tables import Tables, distinct_positions
 
 Period = C.BillingPeriod
 
@@ -309,14 +309,17 @@ def audit_sample_lines(
     seed; the lines with the smallest keys form a uniform sample without
     replacement. The key is a function of the data, so a recomputed task draws
     the same lines, and the two-step ranking keeps a hot domain out of one task.
-    Samples are drawn for every domain and only then matched to the registry.
+    Positions are drawn for every domain and matched to the registry; only then is
+    the text of the drawn lines fetched, so that no other text is shuffled.
     """
     t = Tables.of(spark, tables_dir)
     seed = run_seed() if seed is None else seed
-    lines = ok_lines(t, period, "domain", "value")
+    lines = ok_lines(t, period, "domain")
     keyed = lines.withColumn("_key", F.xxhash64("file_name", "line_no", F.lit(seed)))
     sample = salted_top_k(keyed, "domain", [F.col("_key").asc()], per_domain, spread_by="_key")
-    return D.only_registered(sample, t.domain_registry).select("domain", "file_name", "line_no", "value")
+    drawn = D.only_registered(sample, t.domain_registry).select("domain", "file_name", "line_no")
+    texts = t.log_lines.join(drawn, ["file_name", "line_no"])
+    return distinct_positions(texts.select("domain", "file_name", "line_no", "value"))
 
 
 # -- request mix -------------------------------------------------------------------------

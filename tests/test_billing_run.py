@@ -153,3 +153,14 @@ def test_command_line_bill(spark, sf01, scratch_dir):
     assert main(args) == 2 and not os.path.exists(out)
     assert main(args + ["--on-error", "quarantine"]) == 0
     assert read_billing_events(spark, os.path.join(out, "events")).count() == 16 * Tables(spark, sf01).domain_registry.count()
+
+
+def test_daily_merge_writes_only_the_days_of_a_batch(spark, sf01, scratch_dir):
+    from edgemeter.plans import incremental
+
+    state = os.path.join(scratch_dir, "daily")
+    while incremental.merge_daily_usage(spark, Tables(spark, sf01), state) is None:
+        pass
+    folders = [set(os.listdir(e)) for e in os.scandir(os.path.join(state, "day_versions"))]
+    days = {d for f in folders for d in f if d.startswith("day=")}
+    assert max(len(f & days) for f in folders) < len(days)
