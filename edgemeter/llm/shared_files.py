@@ -9,9 +9,25 @@ import numpy as np
 from pyarrow import fs
 
 
+def native_address(uri: str) -> str:
+    """The address under which Arrow knows a folder that Spark names by a Hadoop connector.
+
+    S3 connectors (``s3a``, ``s3n``) and Azure's older one (``wasb``, ``wasbs``) have names
+    of their own. Arrow takes credentials and regions from the environment of the
+    workers, not from Spark's settings.
+    """
+    scheme, mark, rest = uri.partition("://")
+    if scheme in ("s3a", "s3n"):
+        return f"s3{mark}{rest}"
+    if scheme in ("wasb", "wasbs"):
+        host, slash, path = rest.partition("/")
+        return f"{scheme.replace('wasb', 'abfs')}{mark}{host.replace('.blob.', '.dfs.')}{slash}{path}"
+    return uri
+
+
 def write_parts(uri: str, parts: list[np.ndarray]) -> None:
     """One file of the arrays' bytes, one after another. ``uri`` is a path or a file-system address."""
-    store, path = fs.FileSystem.from_uri(uri)
+    store, path = fs.FileSystem.from_uri(native_address(uri))
     store.create_dir(os.path.dirname(path), recursive=True)
     with store.open_output_stream(path) as out:
         for part in parts:
@@ -24,7 +40,7 @@ def map_file(uri: str) -> np.ndarray:
     A file outside mounted folders is first copied to an unnamed local file,
     which goes when the map does.
     """
-    store, path = fs.FileSystem.from_uri(uri)
+    store, path = fs.FileSystem.from_uri(native_address(uri))
     if isinstance(store, fs.LocalFileSystem):
         return np.memmap(path, np.uint8, "r") if os.path.getsize(path) else np.zeros(0, np.uint8)
     with tempfile.TemporaryFile() as local, store.open_input_stream(path) as source:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from edgemeter.llm import language_model, packing, quality_rules, shared_lines, simhash, source_mix, token_files
+from edgemeter.llm import language_model, packing, quality_rules, shared_files, shared_lines, simhash, source_mix, token_files
 from edgemeter.llm.elias_fano import EliasFano
 from edgemeter.llm.kneser_ney import discounts
 from edgemeter.llm.quality_classifier import fit_rules, score_quality
@@ -235,6 +235,20 @@ def test_language_model_knows_word_triples(spark, monkeypatch):
     assert scores["red sun sets"] > scores["red sun rises"] + 0.5
 
 
+@pytest.mark.parametrize(
+    "spark_name,native",
+    [
+        ("s3a://bucket/a b/c", "s3://bucket/a b/c"),
+        ("wasbs://box@name.blob.core.windows.net/a", "abfss://box@name.dfs.core.windows.net/a"),
+        ("hdfs://host:8020/s3a://a", "hdfs://host:8020/s3a://a"),
+        ("/local/folder", "/local/folder"),
+        ("file:/local/folder", "file:/local/folder"),
+    ],
+)
+def test_shared_folders_of_hadoop_connectors(spark_name, native):
+    assert shared_files.native_address(spark_name) == native
+
+
 def test_counts_beyond_32_bits_travel_whole():
     keys = np.arange(1, 6, dtype=np.uint64)
     seen = np.array([1, 2**32 + 7, 3, 2**40, 5])
