@@ -1,15 +1,17 @@
 """Pack tokenised documents into training sequences of a fixed length with little padding.
 
-Full windows of a document become sequences of their own. What is left of it is
-cut into short pieces, and the pieces of a group of documents are dealt to
-windows by Karmarkar-Karp differencing: the two partial partitions with the
-largest imbalance are merged so that their imbalances oppose, until one
-partition with near-equal windows remains.
+Full windows of a document become sequences of their own. What is left of the
+documents of a group is dealt whole to windows by Karmarkar-Karp differencing: the
+two partial partitions with the largest imbalance are merged so that their
+imbalances oppose, until one partition with near-equal windows remains. A window
+over its capacity gives the end of one document to windows with room; what finds
+none raises the number of windows. So most documents that fit a window stay whole.
 """
 
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from operator import itemgetter
@@ -22,12 +24,13 @@ from pyspark.sql import functions as F
 
 from edgemeter.llm.tokens import encoded_texts, tokenizer_path
 
-#: Windows' worth of tokens that are balanced together. Near-equal windows need
-#: one or two more than that, so larger groups pad less.
+#: Windows' worth of tokens that are balanced together.
 _GROUP = 256
 
 
 _Window = tuple[int, list[int]]
+#: A stretch of an item: its number, where it starts, how long it is.
+_Cut = tuple[int, int, int]
 
 
 def difference(sizes: list[int], windows: int) -> list[list[int]]:
@@ -56,14 +59,55 @@ def difference(sizes: list[int], windows: int) -> list[list[int]]:
     return [items for _, items in heap[0][2]] if heap else []
 
 
-def balanced_windows(sizes: list[int], capacity: int) -> list[list[int]]:
-    """As few near-equal windows as hold all items; one more whenever a window overflows."""
-    windows = -(-sum(sizes) // capacity)
-    while True:
-        dealt = difference(sizes, windows) if windows else []
-        if all(sum(sizes[i] for i in w) <= capacity for w in dealt):
-            return [w for w in dealt if w]
-        windows += 1
+def _trimmed(window: list[_Cut], over: int) -> list[_Cut]:
+    """Take ``over`` tokens out of a window: the end of the shortest item that has as many, after whole items if none has."""
+    taken = []
+    window.sort(key=itemgetter(2))
+    while over:
+        at = min(bisect_left(window, over, key=itemgetter(2)), len(window) - 1)
+        item, start, size = window.pop(at)
+        part = min(over, size)
+        if part < size:
+            window.append((item, start, size - part))
+        taken.append((item, start + size - part, part))
+        over -= part
+    return taken
+
+
+def full_windows(sizes: list[int], capacity: int) -> tuple[list[list[_Cut]], list[_Cut]]:
+    """As many full windows as the items give, and what is left: less than one window.
+
+    Every item is at most ``capacity`` long. Few are cut, as windows are near-equal
+    before any is.
+    """
+    count = sum(sizes) // capacity
+    if not count:
+        return [], [(i, 0, size) for i, size in enumerate(sizes)]
+    windows = [[(i, 0, sizes[i]) for i in dealt] for dealt in difference(sizes, count)]
+    windows += [[] for _ in range(count - len(windows))]
+    spare, rooms = [], []
+    for at, window in enumerate(windows):
+        over = sum(size for _, _, size in window) - capacity
+        if over > 0:
+            spare += _trimmed(window, over)
+        elif over < 0:
+            rooms.append((-over, at))
+    rooms.sort()
+    spare.sort(key=itemgetter(2))
+    left = []
+    while spare:
+        item, start, size = spare.pop()
+        while size and rooms:
+            # The smallest room that holds all of it, else the largest.
+            room, at = rooms.pop(min(bisect_left(rooms, (size, 0)), len(rooms) - 1))
+            part = min(room, size)
+            windows[at].append((item, start, part))
+            start, size = start + part, size - part
+            if room > part:
+                insort(rooms, (room - part, at))
+        if size:
+            left.append((item, start, size))
+    return windows, left
 
 
 @dataclass
@@ -89,19 +133,29 @@ class _Pieces:
         full = len(ids) - len(ids) % self.capacity
         for start in range(0, full, self.capacity):
             self.emit([(doc, start, ids[start : start + self.capacity], len(ids))])
-        step = max(1, self.capacity // 4)
-        room = _GROUP * self.capacity
-        while full < len(ids):
-            piece = ids[full : full + min(step, room - self.waiting_tokens)]
-            self.waiting.append((doc, full, piece, len(ids)))
-            self.waiting_tokens += len(piece)
-            full += len(piece)
-            if self.waiting_tokens == room:
-                self.close()
+        if full < len(ids):
+            self.waiting.append((doc, full, ids[full:], len(ids)))
+            self.waiting_tokens += len(ids) - full
+            if self.waiting_tokens >= _GROUP * self.capacity:
+                self.deal()
+
+    def deal(self) -> None:
+        """Emit full windows; less than one window's tokens wait on."""
+
+        def pieces(cuts: list[_Cut]) -> list[tuple[int, int, np.ndarray, int]]:
+            rows = [(self.waiting[i], at, size) for i, at, size in sorted(cuts)]
+            return [(doc, start + at, ids[at : at + size], tokens) for (doc, start, ids, tokens), at, size in rows]
+
+        windows, left = full_windows([len(p[2]) for p in self.waiting], self.capacity)
+        for window in windows:
+            self.emit(pieces(window))
+        self.waiting = pieces(left)
+        self.waiting_tokens = sum(len(p[2]) for p in self.waiting)
 
     def close(self) -> None:
-        for window in balanced_windows([len(p[2]) for p in self.waiting], self.capacity):
-            self.emit([self.waiting[i] for i in sorted(window)])
+        self.deal()
+        if self.waiting:
+            self.emit(self.waiting)
         self.waiting, self.waiting_tokens = [], 0
 
     def take(self, schema: pa.Schema) -> pa.RecordBatch:
@@ -128,7 +182,7 @@ def pack_documents(
 
     A task packs its own rows while it reads them, so nothing is shuffled, and
     memory is bounded by the longest text and one group of windows. Only the last
-    group of a task can hold a part-filled window. Sequence numbers are unique,
+    window of a task can be part-filled. Sequence numbers are unique,
     not gapless: the task's number stands in their upper bits.
     """
     schema = pa.schema(

@@ -147,10 +147,25 @@ def test_packing_holds_every_token_once(docs):
 
 def test_differencing_is_near_equal():
     sizes = np.random.default_rng(5).integers(1, 257, 2000).tolist()
-    windows = packing.balanced_windows(sizes, 1024)
+    windows = packing.difference(sizes, 256)
     assert sorted(i for w in windows for i in w) == list(range(2000))
-    assert len(windows) <= math.ceil(sum(sizes) / 1024) + 2
-    assert max(sum(sizes[i] for i in w) for w in windows) <= 1024
+    sums = [sum(sizes[i] for i in w) for w in windows]
+    assert max(sums) - min(sums) <= 10  # a hundredth of a window
+
+
+@pytest.mark.parametrize("low,high,n", [(1, 257, 2000), (1, 1024, 600), (600, 1024, 400), (1024, 1025, 3), (5, 6, 1), (1, 2, 0)])
+def test_windows_are_full_and_few_items_are_cut(low, high, n):
+    sizes = np.random.default_rng(n).integers(low, high, n).tolist()
+    windows, left = packing.full_windows(sizes, 1024)
+    assert len(windows) == sum(sizes) // 1024 and all(sum(size for *_, size in w) == 1024 for w in windows)
+    cuts = sorted(c for w in [*windows, left] for c in w)
+    # Every item from its start to its end, without gaps.
+    for i, size in enumerate(sizes):
+        own = [c for c in cuts if c[0] == i]
+        assert [at for _, at, _ in own] == np.cumsum([0, *(s for *_, s in own)]).tolist()[:-1]
+        assert sum(s for *_, s in own) == size
+    if high <= 1024 and low == 1 and n:
+        assert len(cuts) - n < len(windows)  # less than one cut for each window
 
 
 def test_token_files_round_trip(docs, scratch_dir):
