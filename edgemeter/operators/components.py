@@ -3,8 +3,7 @@
 Edges are rewritten in rounds until every node hangs on the smallest node of its
 component: each node first tells its larger neighbours of its smallest one, then
 its smaller ones. The number of rounds grows with the logarithm of the longest
-chain. A node with very many edges is an ordinary skewed join key, which
-adaptive execution splits.
+chain. Adaptive execution splits a node with very many edges over several tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgemeter.operators.joins import join_uneven
 from edgemeter.session import cut_lineage
 
 
@@ -33,13 +33,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = now.union(now.select("low", "node"))
         least = both.groupBy("node").agg(F.min("low").alias("least"))
         larger = (
-            both.join(least, "node")
+            join_uneven(both, least, "node")
             .where(F.col("low") > F.col("node"))
             .select(F.col("low").alias("node"), F.least("node", "least").alias("low"))
             .distinct()
         )
         least = larger.groupBy("node").agg(F.min("low").alias("least"))
-        smaller = larger.join(least, "node").select(F.col("low").alias("node"), F.col("least").alias("low"))
+        smaller = join_uneven(larger, least, "node").select(F.col("low").alias("node"), F.col("least").alias("low"))
         now = cut_lineage(
             smaller.union(least.select("node", F.col("least").alias("low")))
             .where(F.col("node") != F.col("low"))
