@@ -5,8 +5,9 @@ and with A-Z lower-cased. A key that is long enough and stands in enough
 documents loses all its lines, except in the document with the largest id.
 
 Only slim rows are shuffled to find the lines (two hashes, the id, a position);
-a line that a third of all documents hold is one partial count per task. The
-texts move once, to meet the positions that they lose.
+a line that a third of all documents hold is one partial count per task, and
+several tasks look up its places. The texts move once, to meet the positions that
+they lose.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgemeter.operators.joins import join_uneven
+
 _BLANKS = " \t\n\x0b\x0c\r"
 
 
@@ -60,7 +63,7 @@ def drop_shared_lines(
         .drop("n_docs")
     )
     lost = (
-        lines.join(shared, ["h1", "h2"])
+        join_uneven(lines, shared, "h1", "h2")
         .where(~F.col("id").eqNullSafe(F.col("keeper")))
         .groupBy(F.col("id").alias("lost_id"), F.col("version").alias("lost_version"))
         .agg(F.collect_set("pos").alias("lost"))
