@@ -380,16 +380,18 @@ def approx_distinct_clients_by_domain(
     period: Period = C.DEFAULT_PERIOD,
     relative_sd: float = 0.01,
 ) -> DataFrame:
-    """Distinct client addresses per registered domain estimated with HyperLogLog++.
+    """Distinct client addresses per registered domain estimated with HyperLogLog sketches.
 
-    The sketch is a fixed-size, mergeable aggregation buffer, so memory per domain
-    is constant however many clients it has. ``relative_sd=0.01`` keeps estimates
-    well inside a 5% error. Requests are counted exactly.
+    A sketch grows with its clients up to a fixed size, so that many small domains need
+    little memory and a busy one no more than the rest. ``relative_sd=0.01`` keeps
+    estimates well inside a 5% error. Requests are counted exactly.
     """
     t = Tables.of(spark, tables_dir)
     lines = ok_lines(t, period, "domain", "client_ip")
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / relative_sd))))  # as a binary logarithm
+    address = F.concat(F.lit("="), "client_ip")  # sketches leave out empty texts
     per_domain = lines.groupBy("domain").agg(
-        F.approx_count_distinct("client_ip", rsd=relative_sd).alias("clients"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(address, F.lit(registers))).alias("clients"),
         F.count(F.lit(1)).alias("requests"),
     )
     return D.only_registered(per_domain, t.domain_registry).select("domain", "clients", "requests")

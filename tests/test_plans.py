@@ -87,3 +87,10 @@ def test_single_attributes_are_parsed_alone(spark, sf001):
     lines = Tables(spark, sf001).log_lines
     plan = parse.parse_event_time(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert "user_agent" not in plan and "cdn.example" not in plan
+
+
+def test_client_estimates_use_sketches_that_grow(spark, sf001):
+    # A buffer of full size for each domain would make a task's memory grow with the domains.
+    text = plan_text(reports.approx_distinct_clients_by_domain(spark, sf001))
+    assert "hll_sketch_agg" in text
+    assert "approx_count_distinct" not in text
