@@ -22,6 +22,7 @@ from edgemeter.session import fresh_dir
 from edgemeter.sources import sinks as K
 from edgemeter.sources.tables import (
     Tables,
+    dealt_by_position,
     distinct_positions,
     scan_access_logs as _scan_access_logs,
     scan_country_map as _scan_country_map,
@@ -52,14 +53,20 @@ def scan_country_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- line-level steps ------------------------------------------------------------------
 
 
+def _dealt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log lines with all copies of a position in one task; a bucketed table has them so."""
+    t = Tables.of(spark, tables_dir)
+    return t.log_lines if t.log_table is not None else dealt_by_position(t.log_lines)
+
+
 def drop_comment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log lines without '#' headers, wherever the headers sit."""
-    return distinct_positions(P.drop_comment_lines(Tables.of(spark, tables_dir).log_lines))
+    return distinct_positions(P.drop_comment_lines(_dealt_lines(spark, tables_dir)))
 
 
 def parse_log_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field count and fields f1..f12 of each non-header line."""
-    return distinct_positions(P.parse_log_fields(Tables.of(spark, tables_dir).log_lines))
+    return distinct_positions(P.parse_log_fields(_dealt_lines(spark, tables_dir)))
 
 
 def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +78,7 @@ def filter_billing_period(
     spark: SparkSession, tables_dir: str, period: Period = C.DEFAULT_PERIOD
 ) -> DataFrame:
     """Lines whose valid time lies within the period, bounds included."""
-    return distinct_positions(P.filter_billing_period(Tables.of(spark, tables_dir).log_lines, period))
+    return distinct_positions(P.filter_billing_period(_dealt_lines(spark, tables_dir), period))
 
 
 def extract_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +100,7 @@ def classify_log_lines(
 
 def ingest_access_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed request table of every request line, in any period."""
-    return distinct_positions(P.ingest_access_logs(Tables.of(spark, tables_dir).log_lines))
+    return distinct_positions(P.ingest_access_logs(_dealt_lines(spark, tables_dir)))
 
 
 def ingest_request_table(lines: DataFrame, path: str) -> None:

@@ -123,6 +123,16 @@ def distinct_positions(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
+def dealt_by_position(lines: DataFrame) -> DataFrame:
+    """Bring the copies of each line position together before any work on the lines.
+
+    For steps that keep whole lines and then call ``distinct_positions``: it would
+    otherwise hold all of a task's input in memory to look for copies ahead of its
+    shuffle. Now there is just one shuffle, and then each task holds its share of it.
+    """
+    return lines.repartition("file_name", "line_no")
+
+
 def require_log_lines(lines: DataFrame) -> DataFrame:
     """Fail fast when there is no log input; reads at most one row."""
     if lines.isEmpty():
@@ -136,7 +146,7 @@ def scan_access_logs(log_lines: DataFrame) -> DataFrame:
     Headers and blank lines are kept. No input at all raises ``NoLogInputError``.
     """
     require_log_lines(log_lines)
-    return distinct_positions(log_lines.select("file_name", "line_no", "value"))
+    return distinct_positions(dealt_by_position(log_lines.select("file_name", "line_no", "value")))
 
 
 def scan_domain_registry(domain_registry: DataFrame) -> DataFrame:

@@ -94,3 +94,10 @@ def test_client_estimates_use_sketches_that_grow(spark, sf001):
     text = plan_text(reports.approx_distinct_clients_by_domain(spark, sf001))
     assert "hll_sketch_agg" in text
     assert "approx_count_distinct" not in text
+
+
+def test_whole_lines_are_shuffled_before_they_are_compared(spark, sf001):
+    # A comparison ahead of the shuffle would hold all of a task's input in memory.
+    text = plan_text(billing_steps.parse_log_fields(spark, sf001))
+    assert text.count("Exchange") == 1
+    assert text.rindex("HashAggregate") < text.index("Exchange")
