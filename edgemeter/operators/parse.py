@@ -94,9 +94,15 @@ def classified_lines(
     lines: DataFrame,
     period: C.BillingPeriod | None,
     domain_pattern: str = C.DEFAULT_DOMAIN_PATTERN,
+    fields: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """Parse lines and give each its status; the common first step of most plans."""
-    return with_line_status(parse_lines(lines, domain_pattern), period)
+    """Parse lines and give each its status; the common first step of most plans.
+
+    ``fields`` names the only fields to add besides what the status is decided by
+    (``n_fields``, ``ts``, ``domain``, ``bytes``); by default all are there.
+    """
+    only = None if fields is None else ("n_fields", "ts", "domain", "bytes", *fields)
+    return with_line_status(parse_lines(lines, domain_pattern, only), period)
 
 
 # -- operators with one row per line -------------------------------------------------

@@ -66,21 +66,19 @@ class BillingPaths:
         return BillingPaths(f"{root}/usage_summary", f"{root}/rejects", f"{root}/events")
 
 
-def line_outcomes(
+def lines_in_outcomes(
     lines: DataFrame, period: C.BillingPeriod, domain_pattern: str = C.DEFAULT_DOMAIN_PATTERN
 ) -> DataFrame:
-    """Steps 1-3: per (status, domain, country) totals, plus one row per rejected line.
+    """What a bill needs of each line of the period; only rejected lines keep their text.
 
-    Columns: line_status, domain, country_code, file_name, line_no, raw_line, bytes,
-    lines. ``file_name``/``line_no``/``raw_line`` are set only for rejected lines.
+    Copies of redelivered lines are still there.
     """
-    classified = classified_lines(lines, period, domain_pattern).filter(
+    classified = classified_lines(lines, period, domain_pattern, fields=("country_code",)).filter(
         ~F.col("line_status").isin(C.COMMENT, C.OUT_OF_PERIOD)
     )
     status = F.col("line_status")
     ok = status == C.OK
-    rejected = status.isin(*C.REJECT_STATUSES)
-    projected = classified.select(
+    return classified.select(
         "file_name",
         "line_no",
         "line_status",
@@ -89,9 +87,13 @@ def line_outcomes(
         .alias("domain"),
         F.when(ok, F.col("country_code")).alias("country_code"),
         F.when(ok, F.col("bytes")).otherwise(F.lit(0).cast("bigint")).alias("bytes"),
-        F.when(rejected, F.col("value")).alias("raw_line"),
+        F.when(status.isin(*C.REJECT_STATUSES), F.col("value")).alias("raw_line"),
     )
-    once = distinct_positions(projected)
+
+
+def outcomes_of(once: DataFrame) -> DataFrame:
+    """Sum the rows of ``lines_in_outcomes``, each line given once."""
+    rejected = F.col("line_status").isin(*C.REJECT_STATUSES)
     return once.groupBy(
         "line_status",
         "domain",
@@ -102,6 +104,17 @@ def line_outcomes(
     ).agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("lines"))
 
 
+def line_outcomes(
+    lines: DataFrame, period: C.BillingPeriod, domain_pattern: str = C.DEFAULT_DOMAIN_PATTERN
+) -> DataFrame:
+    """Steps 1-3: per (status, domain, country) totals, plus one row per rejected line.
+
+    Columns: line_status, domain, country_code, file_name, line_no, raw_line, bytes,
+    lines. ``file_name``/``line_no``/``raw_line`` are set only for rejected lines.
+    """
+    return outcomes_of(distinct_positions(lines_in_outcomes(lines, period, domain_pattern)))
+
+
 def fatal_counts_of(outcomes: DataFrame) -> DataFrame:
     """Number of lines per fatal status that occurs."""
     return (

@@ -13,7 +13,11 @@ there by line position.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +28,8 @@ from edgemeter.operators.parse import classified_lines
 from edgemeter.plans.billing import (
     BillingPaths,
     events_of,
-    line_outcomes,
+    lines_in_outcomes,
+    outcomes_of,
     rejects_of,
     usage_summary_of,
 )
@@ -91,15 +96,22 @@ class BatchState:
         return f"{self.root}/committed_files"
 
 
-def _planned_batches(spark: SparkSession, state: BatchState, log_lines: DataFrame, log_files: DataFrame) -> DataFrame:
+def _planned_batches(
+    spark: SparkSession,
+    state: BatchState,
+    log_lines: DataFrame,
+    log_files: DataFrame,
+    needed: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """The file-to-batch plan, fixed at the first start and reused on every restart.
 
-    The lines are stored by batch before it, so each batch reads only its own.
+    What is needed of the lines is stored by batch before it, so each batch reads only
+    its own, and whole lines are neither shuffled nor stored.
     """
     plan = _read_or_none(spark, state.plan)
     if plan is None:
         batches = file_batches(log_lines, log_files)
-        by_batch = log_lines.join(batches.select("file_name", "batch"), "file_name")
+        by_batch = needed(log_lines).join(batches.select("file_name", "batch"), "file_name")
         by_batch.write.mode("overwrite").partitionBy("batch").parquet(state.lines)
         batches.write.mode("overwrite").parquet(state.plan)
         plan = spark.read.parquet(state.plan)
@@ -111,17 +123,19 @@ def run_in_batches(
     state: BatchState,
     log_lines: DataFrame,
     log_files: DataFrame,
-    process,
+    needed: Callable[[DataFrame], DataFrame],
+    process: Callable[[DataFrame, str], None],
     max_batches: int | None = None,
 ) -> bool:
     """Process pending batches in order; returns True once every batch is committed.
 
-    ``process(lines, batch)`` writes whatever the job keeps for one batch, as an
+    ``needed(log_lines)`` picks and parses what the job needs of each line, with
+    ``file_name`` and ``line_no``. ``process(lines, batch)`` gets these rows and writes whatever the job keeps for one batch, as an
     overwrite of that batch's own output. The batch's files are committed after
     it returns. With ``max_batches`` the job stops after that many batches, as a
     stopped run would; calling again resumes after the last committed batch.
     """
-    plan = _planned_batches(spark, state, log_lines, log_files)
+    plan = _planned_batches(spark, state, log_lines, log_files, needed)
     batches = sorted(r["batch"] for r in plan.select("batch").distinct().collect())
     committed = _read_or_none(spark, state.committed)
     done_batches = set() if committed is None else {
@@ -167,11 +181,17 @@ def resume_billing(
     require_log_lines(tables.log_lines)
 
     def keep_outcomes(lines: DataFrame, batch: str) -> None:
-        rows = line_outcomes(lines, period).withColumn("batch", F.lit(batch))
+        rows = outcomes_of(distinct_positions(lines)).withColumn("batch", F.lit(batch))
         _overwrite_partition(rows, state.results, "batch")
 
     finished = run_in_batches(
-        spark, state, tables.log_lines, tables.log_files, keep_outcomes, max_batches
+        spark,
+        state,
+        tables.log_lines,
+        tables.log_files,
+        lambda lines: lines_in_outcomes(lines, period),
+        keep_outcomes,
+        max_batches,
     )
     if not finished:
         return False
@@ -207,13 +227,15 @@ def billing_run_resume(
 # -- incremental daily usage ---------------------------------------------------------
 
 
+def dated_usage_lines(lines: DataFrame) -> DataFrame:
+    """Domain, day and bytes of each usable line."""
+    usable = classified_lines(lines, None, fields=()).filter(F.col("line_status") == C.OK)
+    return usable.select("file_name", "line_no", "domain", F.to_date("ts").alias("day"), "bytes")
+
+
 def daily_usage_of(lines: DataFrame, registry: DataFrame) -> DataFrame:
-    """Bytes and requests per registered domain and day over usable lines."""
-    usable = classified_lines(lines, None).filter(F.col("line_status") == C.OK)
-    once = distinct_positions(
-        usable.select("file_name", "line_no", "domain", F.to_date("ts").alias("day"), "bytes")
-    )
-    daily = once.groupBy("domain", "day").agg(
+    """Bytes and requests per registered domain and day over ``dated_usage_lines``."""
+    daily = distinct_positions(lines).groupBy("domain", "day").agg(
         F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("requests")
     )
     return only_registered(daily, registry)
@@ -251,29 +273,36 @@ def merge_daily_usage(
 
     def merge_batch(lines: DataFrame, batch: str) -> None:
         usage = cut_lineage(daily_usage_of(lines, tables.domain_registry))
-        current = committed_days(spark, state, versions)
-        if current is not None:
-            current = current.join(usage.select("day").distinct(), "day", "left_semi")
+        days = [r["day"] for r in usage.select("day").distinct().collect()]
+        current = committed_days(spark, state, versions, days)
         merged = merge_daily(current, usage).hint("rebalance", F.col("day"))
         merged.write.mode("overwrite").partitionBy("day").parquet(f"{versions}/batch={batch}")
 
-    if not run_in_batches(spark, state, tables.log_lines, tables.log_files, merge_batch, max_batches):
+    if not run_in_batches(spark, state, tables.log_lines, tables.log_files, dated_usage_lines, merge_batch, max_batches):
         return None
     return committed_days(spark, state, versions)
 
 
-def committed_days(spark: SparkSession, state: BatchState, versions: str) -> DataFrame | None:
-    """The last committed version of every day; None before there is one.
+def committed_days(
+    spark: SparkSession, state: BatchState, versions: str, days: list[date] | None = None
+) -> DataFrame | None:
+    """The last committed version of every day, or only of ``days``; None before there is one.
 
-    Batch and day are folders, so only those of the wanted versions are read.
+    Batch and day are folders. The wanted ones, one per day, are named in the filter, so
+    only these are read, and the table isn't shuffled to pick them.
     """
     committed = _read_or_none(spark, state.committed)
     stored = None if committed is None else _read_or_none(spark, versions)
     if stored is None:
         return None
     held = stored.select("batch", "day").distinct().join(committed.select("batch"), "batch", "left_semi")
-    last = held.groupBy("day").agg(F.max("batch").alias("batch"))
-    return stored.join(last, ["batch", "day"], "left_semi").drop("batch")
+    if days is not None:
+        held = held.filter(F.col("day").isin(days))
+    days_of: dict[str, list[date]] = {}
+    for row in held.groupBy("day").agg(F.max("batch").alias("batch")).collect():
+        days_of.setdefault(row["batch"], []).append(row["day"])
+    wanted = [(F.col("batch") == batch) & F.col("day").isin(found) for batch, found in days_of.items()]
+    return stored.filter(reduce(or_, wanted, F.lit(False))).drop("batch")
 
 
 def daily_usage_incremental_merge(
