@@ -35,7 +35,7 @@ def usage_totals_stream(
     country_regions = country_map_last_wins(country_map)
 
     def per_batch(lines: DataFrame) -> DataFrame:
-        classified = classified_lines(lines, period)
+        classified = classified_lines(lines, period, fields=("country_code",))
         status = F.col("line_status")
         ok = status == C.OK
         billable = classified.filter(status.isin(*C.BILLABLE_STATUSES)).select(
@@ -81,7 +81,7 @@ def hourly_usage_cutoff_stream(state_dir: str, grace_hours: int = ARRIVAL_GRACE_
     """
 
     def per_batch(lines: DataFrame) -> DataFrame:
-        usable = classified_lines(lines, None).filter(F.col("line_status") == C.OK)
+        usable = classified_lines(lines, None, fields=()).filter(F.col("line_status") == C.OK)
         hour = hour_start(F.col("ts"))
         in_time = usable.filter(
             F.col("delivered_at").isNotNull()
@@ -115,7 +115,7 @@ def reject_monitor_stream(state_dir: str, period: C.BillingPeriod = C.DEFAULT_PE
     """Per micro-batch: rejected and fatal lines per edge location and reason."""
 
     def per_batch(lines: DataFrame) -> DataFrame:
-        rejected = classified_lines(lines, period).filter(
+        rejected = classified_lines(lines, period, fields=()).filter(
             F.col("line_status").isin(*C.REJECT_STATUSES)
         )
         once = distinct_positions(rejected.select("file_name", "line_no", "line_status"))
