@@ -8,21 +8,7 @@ import tempfile
 import numpy as np
 from pyarrow import fs
 
-
-def native_address(uri: str) -> str:
-    """The address under which Arrow knows a folder that Spark names by a Hadoop connector.
-
-    S3 connectors (``s3a``, ``s3n``) and Azure's older one (``wasb``, ``wasbs``) have names
-    of their own. Arrow takes credentials and regions from the environment of the
-    workers, not from Spark's settings.
-    """
-    scheme, mark, rest = uri.partition("://")
-    if scheme in ("s3a", "s3n"):
-        return f"s3{mark}{rest}"
-    if scheme in ("wasb", "wasbs"):
-        host, slash, path = rest.partition("/")
-        return f"{scheme.replace('wasb', 'abfs')}{mark}{host.replace('.blob.', '.dfs.')}{slash}{path}"
-    return uri
+from edgemeter.session import native_address
 
 
 def write_parts(uri: str, parts: list[np.ndarray]) -> None:

@@ -10,6 +10,7 @@ from edgemeter.operators.dimensions import country_map_last_wins, region_lookup
 from edgemeter.operators.parse import billable_projection, classified_lines
 from edgemeter.plans.common import ok_lines
 from edgemeter.session import fresh_dir
+from edgemeter.sources.sinks import sink_text_by_group
 from edgemeter.sources.tables import Tables, distinct_positions
 
 
@@ -64,16 +65,6 @@ def customer_lines(t: Tables) -> DataFrame:
     return lines.join(accounts, "domain").select("account_id", "day", "domain", "file_name", "line_no", "value")
 
 
-def write_customer_logs(lines: DataFrame, path: str) -> None:
-    """Gzip text files under ``account_id=.../day=...``, one line each; fails if ``path`` exists.
-
-    Rows of an account and day are brought together, so that few files arise, and
-    large groups are split over several tasks and files.
-    """
-    together = lines.select("account_id", "day", "value").hint("rebalance", "account_id", "day")
-    together.write.partitionBy("account_id", "day").option("compression", "gzip").text(path, lineSep="\n")
-
-
 def customer_log_delivery(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Deliver the logs to ``path`` (default: a fresh folder) and return the delivered lines.
 
@@ -83,5 +74,7 @@ def customer_log_delivery(spark: SparkSession, tables_dir: str, path: str | None
     path = path or fresh_dir(spark, "customer-logs")
     customer_lines(Tables.of(spark, tables_dir)).write.parquet(f"{path}/index")
     index = spark.read.parquet(f"{path}/index")
-    write_customer_logs(index, f"{path}/files")
+    # Spark's full address of the folder, however ``path`` names it.
+    address = index.inputFiles()[0].rsplit("/index/", 1)[0]
+    sink_text_by_group(index, f"{address}/files", "account_id", "day")
     return index

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import ipaddress
 import random
+import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -18,6 +20,7 @@ from edgemeter.plans.duckdb_sql import LINE_CTES, RENAMED_LOG_COPIES
 from edgemeter.plans.networks import heavy_client_networks
 from edgemeter.plans.routes import common_routes, common_session_paths, session_steps
 from edgemeter.plans.visitors import anonymized_request_archive, visitors_by_day_range
+from edgemeter.sources.sinks import sink_text_by_group
 
 from .compare import assert_same, bag, duck
 
@@ -30,6 +33,27 @@ def test_delivered_files_hold_the_returned_lines(spark, sf001, scratch_dir):
     assert all(r[0].endswith(".gz") for r in written.select("_metadata.file_name").distinct().collect())
 
 
+def test_customer_folders_hold_only_whole_log_files(spark, scratch_dir):
+    # Made-up accounts, with characters that folder names can't hold as they are.
+    rows = [("a/b=c %41", "x"), ("a/b=c %41", "x"), ("", "y"), (None, "z"), ("Ünal:[1]", "tab\there"), ("q", "")]
+    lines = spark.createDataFrame(rows, "account string, value string")
+    sink_text_by_group(lines.repartition(3), f"file://{scratch_dir}/logs", "account")
+    lines.write.partitionBy("account").text(f"{scratch_dir}/expected")
+    written, expected = (spark.read.text(f"{scratch_dir}/{name}") for name in ("logs", "expected"))
+    assert bag(written.select("account", "value").collect()) == bag(expected.select("account", "value").collect())
+    folders = [f for f in Path(scratch_dir, "logs").iterdir() if f.name.startswith("account=")]
+    assert sorted(f.name for f in folders) == sorted(f.name for f in Path(scratch_dir, "expected").iterdir() if f.is_dir())
+    assert all(re.fullmatch(r"part-\d+\.txt\.gz", f.name) for folder in folders for f in folder.iterdir())
+    with pytest.raises(FileExistsError):
+        sink_text_by_group(lines, f"file://{scratch_dir}/logs", "account")
+
+
+def test_delivery_leaves_no_side_files(spark, sf001, scratch_dir):
+    customer_log_delivery(spark, sf001, f"{scratch_dir}/out put")
+    files = [f for f in Path(scratch_dir, "out put", "files").glob("account_id=*/day=*/*") if f.is_file()]
+    assert files and all(f.name.endswith(".gz") for f in files)
+
+
 def test_archive_keeps_visitors_apart_by_day(spark, sf01, scratch_dir):
     archive = anonymized_request_archive(spark, sf01, f"{scratch_dir}/archive")
     con = duck(sf01)
