@@ -17,8 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from edgemeter.llm.word_scan import slices_by_bytes
+
 #: Unicode white space.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -52,23 +55,53 @@ class TextEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The token numbers of one text, as unsigned 32-bit integers."""
-        if not self._in_parts or any(added in text for added in self._added):
-            return np.frombuffer(self._raw([text])[0], dtype="<u4")
-        if " ".join(text.split()) != text.replace("\n", " "):
-            return np.frombuffer(self._by_parts([text])[0], dtype="<u4")
-        # Single blanks and line breaks only: each word with what precedes it is a
-        # whole number of parts. The line break put in front is cut off again.
-        words = f"\n{text}".replace("\n", " \n").split(" ")[1:]
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The token numbers of each text. Takes memory for all words of the texts."""
+        plain = [self._single_blanks(text) for text in texts]
+        found = iter(self._by_words([text for text, p in zip(texts, plain, strict=True) if p]))
+        return [next(found) if p else self._encode_other(text) for text, p in zip(texts, plain, strict=True)]
+
+    def _has_added(self, text: str) -> bool:
+        return any(added in text for added in self._added)
+
+    def _single_blanks(self, text: str) -> bool:
+        """Whether only single blanks and line breaks lie between the text's words."""
+        return self._in_parts and not self._has_added(text) and " ".join(text.split()) == text.replace("\n", " ")
+
+    def _encode_other(self, text: str) -> np.ndarray:
+        in_parts = self._in_parts and not self._has_added(text)
+        return np.frombuffer((self._by_parts if in_parts else self._raw)([text])[0], dtype="<u4")
+
+    def _by_words(self, texts: list[str]) -> list[np.ndarray]:
+        """Token numbers of texts with single blanks: each different word is looked up once.
+
+        A word with what precedes it is a whole number of parts. The line break put in
+        front of each text is cut off again.
+        """
+        if not texts:
+            return []
+        lines = pa.array(["\n" + text.replace("\n", " \n") for text in texts], pa.large_string())
+        split = pc.split_pattern(lines, " ")
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         known = self._words
-        try:
-            found = b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > _REMEMBERED:
-                known.clear()
-            new = [w for w in set(words) if w not in known]
+        if len(known) > _REMEMBERED:
+            known.clear()
+        found = list(map(known.get, different))
+        if new := [w for w, ids in zip(different, found, strict=True) if ids is None]:
             known.update(zip(new, self._by_parts([w if w[:1] == "\n" else f" {w}" for w in new]), strict=True))
-            found = b"".join([known[w] for w in words])
-        return np.frombuffer(found, dtype="<u4", offset=len(self._line_break))
+            found = list(map(known.get, different))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        word = words.indices.to_numpy()
+        ends = np.cumsum(sizes[word])
+        # From a token's place in the texts to its place among the different words' tokens.
+        shift = (np.cumsum(sizes) - sizes)[word] - (ends - sizes[word])
+        ids = np.frombuffer(b"".join(found), "<u4")[np.arange(ends[-1]) + np.repeat(shift, sizes[word])]
+        stops = ends[split.offsets.to_numpy()[1:] - 1].tolist()
+        skipped = len(self._line_break) // 4
+        return [ids[start + skipped : stop] for start, stop in zip([0, *stops], stops, strict=False)]
 
     def _by_parts(self, texts: list[str]) -> list[bytes]:
         split = [_PART.findall(t) for t in texts]
@@ -105,9 +138,10 @@ def encoder(tokenizer_file: str) -> TextEncoder:
 
 def encoded_texts(texts: pa.Array, tokenizer_file: str, end: int) -> Iterator[np.ndarray]:
     """Token numbers of each text (null: empty) with the end token behind them."""
-    encode = encoder(tokenizer_file).encode
-    for text in texts:
-        yield np.append(encode(text.as_py() or ""), np.uint32(end)).astype("<u4")
+    encode_all = encoder(tokenizer_file).encode_all
+    for part in slices_by_bytes(pa.record_batch([texts], names=["text"]), 0, 8 << 20):
+        for ids in encode_all([text or "" for text in part.column(0).to_pylist()]):
+            yield np.append(ids, np.uint32(end)).astype("<u4", copy=False)
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:

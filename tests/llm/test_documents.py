@@ -132,6 +132,12 @@ def test_encoder_equals_the_tokenizer():
         assert encoder.encode(text).tolist() == _tokens(text, 0)[:-1]
 
 
+def test_texts_encoded_together_keep_their_own_tokens():
+    texts = ["one two\nthree", "", "two  blanks", "\n", "one", "<s> one", " one two", "one\n\ntwo ", "one two\nthree"]
+    found = TextEncoder(tokenizer_path()).encode_all(texts)
+    assert [ids.tolist() for ids in found] == [_tokens(text, 0)[:-1] for text in texts]
+
+
 def test_packing_holds_every_token_once(docs):
     pieces = packing.pack_documents(docs.where("doc_id is null or doc_id <> 9"), tokenizer_path()).collect()
     texts = {i: t for i, t, _ in ROWS if i != 9}
