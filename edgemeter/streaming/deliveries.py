@@ -10,9 +10,9 @@ each block of ``BLOCK_LINES`` lines of it lands whole.
 
 1. keeps the line positions that no earlier micro-batch and no lower delivery in
    this one has held: a redelivery adds what a delivery that broke off lacked;
-2. hands these lines to a job-specific function, which removes repeated positions,
-   and stores its result as the micro-batch's partial, together with how far each
-   block of a file has been counted.
+2. stores how far each block of a file is counted with them, then hands the lines to
+   a job-specific function, which removes repeated positions, and stores its result
+   as the micro-batch's partial.
 
 A line that was itself cut short stays as it first came.
 
@@ -32,8 +32,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edgemeter.session import cut_lineage
-
 LANDED_SCHEMA = (
     "file_name string, line_no bigint, value string, delivery int, delivered_at timestamp_ntz"
 )
@@ -119,15 +117,19 @@ class DeliveryStream:
         return f"{self.state_dir}/counted_lines"
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = read_or_none(batch.sparkSession, self.counted)
+        spark = batch.sparkSession
+        earlier = read_or_none(spark, self.counted)
         if earlier is not None:
             earlier = earlier.filter(F.col("batch_id") != batch_id)
-        new = cut_lineage(new_stretches(batch, earlier))
+        overwrite_partition(new_stretches(batch, earlier).withColumn("batch_id", F.lit(batch_id)), self.counted)
+        # Spark knows the size of a stored table: it sends a small one to the tasks that
+        # read the lines, which then needn't be shuffled before they are parsed.
+        new = read_or_none(spark, f"{self.counted}/batch_id={batch_id}")
+        if new is None:
+            return
         blocks = batch.withColumn("block", line_block(F.col("line_no")))
         lines = blocks.join(new, ["file_name", "block", "delivery"]).where("line_no > after").select(batch.columns)
         overwrite_partition(self.per_batch(lines).withColumn("batch_id", F.lit(batch_id)), self.partials)
-        reached = new.select("file_name", "block", "last_line", F.lit(batch_id).alias("batch_id"))
-        overwrite_partition(reached, self.counted)
 
     def start(self, landed: DataFrame, trigger_available_now: bool = True) -> StreamingQuery:
         """Start the query on a streaming DataFrame of landed deliveries."""

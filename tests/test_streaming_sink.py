@@ -66,3 +66,15 @@ def test_redelivery_adds_what_a_broken_delivery_lacked(spark, scratch_dir):
         stream._process(_landed(spark, rows), batch_id)
     found = stream.partial_rows(spark).groupBy("file_name").agg(F.sum("lines").alias("n")).collect()
     assert {r["file_name"]: r["n"] for r in found} == {"a": 4, "b": 3}
+
+
+def test_lines_are_not_shuffled_before_the_job_parses_them(spark, scratch_dir):
+    plans = []
+
+    def per_batch(lines):
+        plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        return _count_lines(lines)
+
+    # A made-up delivery.
+    DeliveryStream(scratch_dir, per_batch)._process(_landed(spark, [("a.log.gz", i, "x", 1, None) for i in range(1, 9)]), 0)
+    assert "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
