@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 import re
@@ -18,6 +19,7 @@ from edgemeter.llm.elias_fano import EliasFano
 from edgemeter.llm.kneser_ney import discounts
 from edgemeter.llm.quality_classifier import fit_rules, score_quality
 from edgemeter.llm.tokens import TextEncoder, tokenizer_path
+from edgemeter.session import shared_dir
 
 from ..compare import bag
 
@@ -256,6 +258,17 @@ def test_language_model_knows_word_triples(spark, monkeypatch):
     assert scores["red sun sets"] > scores["red sun rises"] + 0.5
 
 
+def test_language_model_takes_little_disk(spark):
+    random = np.random.default_rng(8)
+    words = [f"w{i}" for i in (random.pareto(0.7, 200_000) * 20).astype(int).clip(max=20_000)]
+    texts = [(" ".join(words[i : i + 100]),) for i in range(0, len(words), 100)]
+    known = set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/language-model-*"))
+    model = language_model.train_language_model(spark.createDataFrame(texts, "text string"))
+    (folder,) = set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/language-model-*")) - known
+    size = sum(os.path.getsize(f) for f in glob.glob(f"{folder}/**", recursive=True) if os.path.isfile(f))
+    assert size < 13 * model.n_tokens
+
+
 @pytest.mark.parametrize(
     "spark_name,native",
     [
